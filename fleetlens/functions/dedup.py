@@ -26,9 +26,18 @@ def top_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Col
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+def null_count(df: DataFrame) -> Column:
+    """How many of the row's columns are NULL."""
+    total = F.lit(0)
+    for c in df.columns:
+        total = total + F.col(c).isNull().cast("int")
+    return total
+
+
 def earliest_copy(df: DataFrame, key: str, ingested: str = "ingested_at") -> DataFrame:
-    """One row per ``key``: the copy ingested first (redeliveries arrive later)."""
-    return first_per_key(df, [key], [F.col(ingested).asc_nulls_last()])
+    """One row per ``key``: the copy ingested first (redeliveries arrive later);
+    among copies ingested at the same time, the most complete one."""
+    return first_per_key(df, [key], [F.col(ingested).asc_nulls_last(), null_count(df).asc()])
 
 
 def app_key(name: Column | str = "name") -> Column:

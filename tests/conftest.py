@@ -26,3 +26,31 @@ def spark():
 def scratch():
     """A fresh folder for one test's files."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+KEYED = {"pod_usage": "sample_id", "llm_calls": "call_id", "probe_results": "probe_id",
+         "queue_samples": "sample_id"}
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The odd tables, less redelivered copies that tie on ingestion time but
+    differ in content: for those no copy is the earliest, so exact
+    comparison would depend on an arbitrary choice."""
+    import duckdb
+    from tests.helpers import TABLES, data_dir
+    src = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(src, f"{t}.parquet")
+        if not os.path.exists(path):
+            continue
+        query = f"SELECT * FROM read_parquet('{path}')"
+        if t in KEYED:
+            k = KEYED[t]
+            query = (f"SELECT * FROM read_parquet('{path}') t WHERE ({k}, ingested_at) NOT IN ("
+                     f"SELECT ({k}, ingested_at) FROM read_parquet('{path}') u GROUP BY ALL "
+                     f"HAVING count(DISTINCT u::VARCHAR) > 1)")
+        con.execute(f"COPY ({query}) TO '{out}/{t}.parquet' (FORMAT parquet)")
+    return out

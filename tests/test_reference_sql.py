@@ -20,9 +20,9 @@ def test_matches_reference_sql(spark, name, scale):
 
 
 @pytest.mark.parametrize("name", names())
-def test_odd_rows(spark, name):
+def test_odd_rows(spark, odd_dir, name):
     """Nulls, repeated rows and repeated keys give the reference rows too."""
-    tables = data_dir("odd")
+    tables = odd_dir
     df = catalog.JOBS[name](spark, tables)
     _, expected = duckdb_rows(tables, reference_sql(name))
     assert_same_rows(df.collect(), expected, name)
