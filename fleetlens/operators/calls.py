@@ -102,7 +102,7 @@ def agent_run_summary(calls: DataFrame) -> DataFrame:
     """
     c = (distinct_calls(calls, "ts", "cluster_id", "app", "run_id", "step", "step_index")
          .filter(F.col("run_id").isNotNull()))
-    order = F.struct("step_index", "ts", "call_id")
+    order = F.struct(F.col("step_index").isNull().alias("unindexed"), "step_index", "ts", "call_id")
     tokens = F.coalesce("prompt_tokens", F.lit(0)) + F.coalesce("completion_tokens", F.lit(0))
     g = c.groupBy("run_id").agg(
         F.max("cluster_id").alias("cluster_id"), F.max("app").alias("app"),

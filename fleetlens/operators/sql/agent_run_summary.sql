@@ -7,7 +7,7 @@ WITH calls AS (
   FROM llm_calls
   QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY ingested_at) = 1
 ), o AS (
-  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY step_index NULLS FIRST, ts, call_id) AS pos
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY step_index NULLS LAST, ts, call_id) AS pos
   FROM calls WHERE run_id IS NOT NULL
 )
 SELECT run_id, max(cluster_id) AS cluster_id, max(app) AS app, list(step ORDER BY pos) AS steps,
