@@ -53,6 +53,26 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder the cluster names in
+    ``spark.checkpoint.dir``. Only a local session without that setting gets a
+    fresh private folder of its own; a cluster session without it is an error,
+    since a machine-local folder would not survive the loss of an executor."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set on this cluster session")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
