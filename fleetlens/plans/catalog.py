@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from fleetlens.plans import call_jobs, config_jobs, cost_jobs, reliability_jobs
+from fleetlens.plans import call_jobs, config_jobs, cost_jobs, reliability_jobs, values_jobs
 
 JOBS = {
     name: getattr(module, name)
-    for module in (cost_jobs, call_jobs, reliability_jobs, config_jobs)
+    for module in (cost_jobs, call_jobs, reliability_jobs, config_jobs, values_jobs)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
