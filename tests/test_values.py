@@ -155,7 +155,7 @@ def test_manifest_ingest(spark, scale):
 def test_manifest_split_keeps_bad_documents(spark):
     content = ("---\nkind: Deployment\nmetadata:\n  name: a\n---\n   \n---\nkind: [unclosed\n"
                "---\nmetadata:\n  name: no-kind\n---\n- a\n- list\n---\nkind: Service\n"
-               "metadata:\n  name: b\n  namespace: Prod \n")
+               "metadata:\n  name: b\n  namespace: \"Prod \"\n")
     df = spark.createDataFrame([(1, "r", "p", 1, None, content)],
                                "file_id bigint, repo string, path string, revision bigint, "
                                "committed_at timestamp, content string")
