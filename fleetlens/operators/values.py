@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.dedup import app_key, first_per_key
 from fleetlens.functions.quantity import cpu_millicores, memory_bytes
+from fleetlens.session import ship_package
 from fleetlens.sources.yaml_docs import flatten_batches, manifest_batches
 
 LEAF_SCHEMA = ("cluster_id bigint, app string, observed_at timestamp, path string, "
@@ -31,6 +32,7 @@ def _value_docs(applications: DataFrame) -> DataFrame:
 
 
 def _flatten(docs: DataFrame) -> DataFrame:
+    ship_package(docs.sparkSession)
     keys = ["cluster_id", "app", "observed_at"]
     return docs.mapInPandas(lambda it: flatten_batches(it, "helm_values", keys), LEAF_SCHEMA)
 
@@ -88,6 +90,7 @@ def diff_values(applications: DataFrame) -> DataFrame:
 def manifest_documents(manifest_files: DataFrame) -> DataFrame:
     """One row per non-blank document of every manifest file; malformed and
     kind-less documents are kept as rows with ok false and an error."""
+    ship_package(manifest_files.sparkSession)
     return manifest_files.select("file_id", "content").mapInPandas(manifest_batches, MANIFEST_SCHEMA)
 
 
