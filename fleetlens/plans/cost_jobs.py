@@ -79,3 +79,10 @@ def node_overcommit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested CPU and memory per node and hour against capacity."""
     return usage.node_overcommit(read_table(spark, tables_dir, "pod_usage"),
                                  read_table(spark, tables_dir, "clusters"))
+
+
+def cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's daily cost per cluster and namespace from the history trend."""
+    from fleetlens.operators.forecast import cost_forecast as forecast
+    return forecast(read_table(spark, tables_dir, "pod_usage"),
+                    read_table(spark, tables_dir, "clusters"))
