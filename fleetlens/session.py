@@ -71,7 +71,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set on this cluster session")
         import tempfile
         root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 

@@ -11,12 +11,12 @@ time.tzset()
 @pytest.fixture(scope="session")
 def spark():
     from fleetlens.session import build_session
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark = build_session(master="local[8]", app_name="fleetlens-tests", shuffle_partitions=8,
-                          extra_conf={"spark.driver.memory": "8g"})
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+                          extra_conf={"spark.driver.memory": "8g",
+                                      "spark.checkpoint.dir": folder})
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     spark.sparkContext.setLogLevel("ERROR")
     yield spark
     spark.stop()
