@@ -128,9 +128,11 @@ def heavy_token_runs(calls: DataFrame, k: int = 20) -> DataFrame:
     c = (distinct_calls(calls, "cluster_id", "app", "run_id")
          .filter(F.col("run_id").isNotNull()))
     tokens = F.coalesce("prompt_tokens", F.lit(0)) + F.coalesce("completion_tokens", F.lit(0))
-    runs = c.groupBy("run_id").agg(F.max("cluster_id").alias("cluster_id"),
-                                   F.max("app").alias("app"),
-                                   F.count(F.lit(1)).alias("calls"), F.sum(tokens).alias("tokens"))
+    per_key = c.groupBy("run_id", "cluster_id", "app").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum(tokens).alias("tokens"))
+    runs = per_key.groupBy("run_id").agg(F.max("cluster_id").alias("cluster_id"),
+                                         F.max("app").alias("app"),
+                                         F.sum("calls").alias("calls"), F.sum("tokens").alias("tokens"))
     top = runs.orderBy(F.col("tokens").desc(), F.col("run_id").asc()).limit(k)
     w = Window.orderBy(F.col("tokens").desc(), F.col("run_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "run_id", "cluster_id",

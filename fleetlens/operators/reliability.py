@@ -116,19 +116,40 @@ def audit_retries(sync_log: DataFrame, limit: int = 5, base_s: int = 30, factor:
 def scale_to_zero_report(queue_samples: DataFrame, queue_length: int = 5) -> DataFrame:
     """Per queue, from samples that each hold until the next: replica-seconds
     on an empty queue, backlog-seconds with no replica, seconds with more
-    backlog than replicas × ``queue_length``, and wake-ups from zero."""
-    q = queue_samples.filter(F.col("depth").isNotNull()).select(
-        "cluster_id", "queue_name", "ts", "sample_id", "depth", "replicas")
-    w = Window.partitionBy("cluster_id", "queue_name").orderBy("ts", "sample_id")
-    q = q.withColumn("hold", F.coalesce(_seconds_between(F.lead("ts").over(w), F.col("ts")),
-                                        F.lit(0.0)))
-    q = q.withColumn("prev_replicas", F.lag("replicas").over(w))
+    backlog than replicas × ``queue_length``, and wake-ups from zero.
+
+    Samples are ordered within (queue, UTC day), so a busy queue is spread
+    over its days; each day's first and last sample are then linked to the
+    neighbouring days through a table of two rows per queue and day.
+    """
+    queue = ["cluster_id", "queue_name"]
+    q = (queue_samples.filter(F.col("depth").isNotNull())
+         .select(*queue, "ts", "sample_id", "depth", "replicas")
+         .withColumn("day", F.to_date("ts")))
+    w = Window.partitionBy(*queue, "day").orderBy("ts", "sample_id")
+    q = (q.withColumn("next_ts", F.lead("ts").over(w))
+         .withColumn("prev_replicas", F.lag("replicas").over(w))
+         .withColumn("_first", F.row_number().over(w) == 1))
+    ends = q.filter(F.col("_first") | F.col("next_ts").isNull())
+    edge = ends.groupBy(*queue, "day").agg(
+        F.min("ts").alias("first_ts"),
+        F.max_by("replicas", F.struct("ts", "sample_id")).alias("last_replicas"))
+    wd = Window.partitionBy(*queue).orderBy("day")
+    edge = edge.select(*queue, "day",
+                       F.lead("first_ts").over(wd).alias("next_day_ts"),
+                       F.lag("last_replicas").over(wd).alias("prev_day_replicas"))
+    q = q.join(sized_broadcast(edge), [*queue, "day"], "left")
+    nxt = F.coalesce("next_ts", "next_day_ts")
+    prev = F.when(F.col("_first"), F.col("prev_day_replicas")).otherwise(F.col("prev_replicas"))
+    q = q.select(*queue, "depth", "replicas",
+                 F.coalesce(_seconds_between(nxt, F.col("ts")), F.lit(0.0)).alias("hold"),
+                 prev.alias("prev"))
     d, r, h = F.col("depth"), F.col("replicas"), F.col("hold")
-    return q.groupBy("cluster_id", "queue_name").agg(
+    return q.groupBy(*queue).agg(
         F.coalesce(F.sum(F.when(d == 0, h * r)), F.lit(0.0)).alias("idle_replica_s"),
         F.coalesce(F.sum(F.when((d > 0) & (r == 0), h)), F.lit(0.0)).alias("backlog_no_replica_s"),
         F.coalesce(F.sum(F.when(d > r * queue_length, h)), F.lit(0.0)).alias("overloaded_s"),
-        F.count_if((r > 0) & (F.col("prev_replicas") == 0)).alias("wakeups"))
+        F.count_if((r > 0) & (F.col("prev") == 0)).alias("wakeups"))
 
 
 def drift_episodes(sync_log: DataFrame) -> DataFrame:
