@@ -87,6 +87,20 @@ def diff_values(applications: DataFrame) -> DataFrame:
     return out.filter(F.col("change").isNotNull())
 
 
+def diff_leaves(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Leaves added (only in ``right``), removed (only in ``left``) or changed
+    between two value sets with columns ``keys`` + path, value: for example
+    documented chart values against deployed ones. Equal leaves give no row."""
+    lt = left.select(*keys, "path", F.col("value").alias("old_value"), F.lit(True).alias("_old"))
+    rt = right.select(*keys, "path", F.col("value").alias("new_value"), F.lit(True).alias("_new"))
+    j = lt.join(rt, [*keys, "path"], "full_outer")
+    new, old = F.coalesce("_new", F.lit(False)), F.coalesce("_old", F.lit(False))
+    change = (F.when(new & ~old, "added").when(~new & old, "removed")
+              .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed"))
+    return (j.select(*keys, "path", change.alias("change"), "old_value", "new_value")
+            .filter(F.col("change").isNotNull()))
+
+
 def manifest_documents(manifest_files: DataFrame) -> DataFrame:
     """One row per non-blank document of every manifest file; malformed and
     kind-less documents are kept as rows with ok false and an error."""

@@ -11,6 +11,7 @@ from fleetlens.operators import calls as call_ops
 from fleetlens.operators import ingest, reliability
 from fleetlens.sources.tables import SCHEMAS, read_table
 from fleetlens.streaming import jobs
+from fleetlens.streaming import sql as stream_sql
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows
 
 
@@ -27,18 +28,6 @@ def _dirs(scratch, name):
     return os.path.join(scratch, name, "out"), os.path.join(scratch, name, "ck")
 
 
-COST_SQL = """
-WITH s AS (
-  SELECT * FROM pod_usage WHERE duration_s > 0
-  QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY ingested_at) = 1
-)
-SELECT date_trunc('day', s.ts AT TIME ZONE 'UTC') AS window_start,
-       date_trunc('day', s.ts AT TIME ZONE 'UTC') + INTERVAL 1 DAY AS window_end,
-       s.cluster_id, s.namespace, count(*) AS samples, CAST(sum(s.duration_s) AS BIGINT) AS usage_s,
-       CAST(sum(s.duration_s * coalesce(greatest(s.req_cpu_m, s.cpu_m), 0) * k.cpu_price
-              + s.duration_s * coalesce(greatest(s.req_mem_mi, s.mem_mi), 0) * k.mem_price) AS BIGINT) AS cost
-FROM s JOIN clusters k USING (cluster_id) GROUP BY ALL
-"""
 
 
 def test_stream_cost_equals_batch_and_resumes(spark, scratch):
@@ -49,7 +38,7 @@ def test_stream_cost_equals_batch_and_resumes(spark, scratch):
     out, ck = _dirs(scratch, "whole")
     run = jobs.stream_cost(spark, src, clusters, out, ck)
     assert run.late_rows == 0
-    _, expected = duckdb_rows(tables, COST_SQL)
+    _, expected = duckdb_rows(tables, stream_sql.reference_sql("stream_cost"))
     got = jobs.result_stream_cost(spark, out).collect()
     assert_same_rows(got, expected, "stream_cost")
 
