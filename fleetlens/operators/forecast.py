@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from fleetlens.operators.cost import daily_cost
 
 
-def cost_forecast(usage: DataFrame, clusters: DataFrame, horizon_days: int = 7) -> DataFrame:
+def cost_forecast(usage: DataFrame, clusters: DataFrame, horizon_days: int = 7,
+                  unique: bool = False) -> DataFrame:
     """Forecast daily cost for the ``horizon_days`` after each series' last day."""
-    d = daily_cost(usage, clusters).filter(F.col("namespace").isNotNull())
+    d = daily_cost(usage, clusters, unique).filter(F.col("namespace").isNotNull())
     d = d.select("cluster_id", "namespace", "day", F.col("cost").cast("double").alias("y"),
                  F.unix_date("day").cast("double").alias("x"))
     m = d.groupBy("cluster_id", "namespace").agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from fleetlens.operators.values import diff_leaves
 from fleetlens.operators.workspace import workspace_usage
