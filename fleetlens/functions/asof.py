@@ -6,7 +6,8 @@ is listed once per UTC day it touches. Events then meet intervals on
 (key, day) plus the interval bounds, so a hot key is spread over its days and
 every event matches at most one interval. The open interval after a key's
 last version is matched on the key alone. Neither join multiplies events by
-versions, and the version side is broadcast only after its size is checked.
+versions; adaptive execution broadcasts the version side once it has
+measured it, and shuffles both sides on (key, day) otherwise.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dedup import first_per_key
-from fleetlens.functions.joins import sized_broadcast
 
 
 def asof_join(events: DataFrame, versions: DataFrame, keys: Sequence[str], event_ts: str,
@@ -34,14 +34,13 @@ def asof_join(events: DataFrame, versions: DataFrame, keys: Sequence[str], event
     v = first_per_key(v, [*vk, "_start"], [F.col("_tie").desc()])
     w = Window.partitionBy(*vk).orderBy("_start")
     v = v.withColumn("_end", F.lead("_start").over(w))
-    bounded = sized_broadcast(
-        v.filter(F.col("_end").isNotNull())
-        .withColumn("_vday", F.explode(F.sequence(F.to_date("_start"), F.to_date("_end"))))
-        .select(*vk, "_vday", "_start", "_end", *vc))
-    last = sized_broadcast(
-        v.filter(F.col("_end").isNull())
-        .select(*vk, F.col("_start").alias("_ostart"),
-                *[F.col(r).alias(r + "o") for r in vc]))
+    # Both version sides are derived, so no hint: adaptive execution measures
+    # them after their shuffle and broadcasts them when they are small.
+    bounded = (v.filter(F.col("_end").isNotNull())
+               .withColumn("_vday", F.explode(F.sequence(F.to_date("_start"), F.to_date("_end"))))
+               .select(*vk, "_vday", "_start", "_end", *vc))
+    last = (v.filter(F.col("_end").isNull())
+            .select(*vk, F.col("_start").alias("_ostart"), *[F.col(r).alias(r + "o") for r in vc]))
 
     e = events.withColumn("_eday", F.to_date(event_ts))
     cond = [F.col(k) == F.col(r) for k, r in zip(keys, vk)]

@@ -1,4 +1,11 @@
-"""Joins to dimension tables whose size is checked before broadcasting."""
+"""Joins to dimension tables whose size is checked before broadcasting.
+
+Base dimension tables (cluster prices, declared nodes) are counted and
+broadcast only under the bound. Small sides derived inside a job (validity
+intervals, outage spans) get no hint at all: adaptive execution measures
+them after their shuffle and turns the join into a broadcast join when they
+are below its threshold, so they are never computed twice.
+"""
 
 from __future__ import annotations
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dedup import app_key, earliest_copy, first_per_key, top_per_key
-from fleetlens.functions.joins import sized_broadcast
 
 SERIES = ["pod_id", "started_at", "probe"]
 
@@ -77,8 +76,9 @@ def outage_call_impact(probes: DataFrame, calls: DataFrame, threshold: int = 3)
              .withColumn("_end_day", F.to_date(F.coalesce("recovered_at", "last_ts")))
              .withColumn("day", F.explode(F.sequence(
                  F.to_date("start_ts"), F.greatest(F.to_date("start_ts"), F.col("_end_day"))))))
-    spans = sized_broadcast(spans.select(*SERIES, "start_ts", "recovered_at", "day")
-                            .withColumnRenamed("pod_id", "_pod").withColumnRenamed("day", "_day"))
+    # derived side: adaptive execution broadcasts it once measured as small
+    spans = (spans.select(*SERIES, "start_ts", "recovered_at", "day")
+             .withColumnRenamed("pod_id", "_pod").withColumnRenamed("day", "_day"))
     cd = c.withColumn("day", F.to_date("ts"))
     hit = cd.join(spans, (cd["pod_id"] == spans["_pod"]) & (cd["day"] == spans["_day"])
                   & (cd["ts"] >= spans["start_ts"])
@@ -138,7 +138,7 @@ def scale_to_zero_report(queue_samples: DataFrame, queue_length: int = 5) -> Dat
     edge = edge.select(*queue, "day",
                        F.lead("first_ts").over(wd).alias("next_day_ts"),
                        F.lag("last_replicas").over(wd).alias("prev_day_replicas"))
-    q = q.join(sized_broadcast(edge), [*queue, "day"], "left")
+    q = q.join(edge, [*queue, "day"], "left")
     nxt = F.coalesce("next_ts", "next_day_ts")
     prev = F.when(F.col("_first"), F.col("prev_day_replicas")).otherwise(F.col("prev_replicas"))
     q = q.select(*queue, "depth", "replicas",

@@ -95,3 +95,23 @@ def test_peering_groups_match_union_find(spark):
     got = {r.network_id: (r.group_id, r.group_size) for r in network.peering_groups(df).collect()}
     edges = [(a, b) for a, ps in links.items() for b in ps]
     assert got == _union_find(list(links), edges)
+
+
+def test_days_are_utc_whatever_the_session_zone(spark):
+    from fleetlens.plans import cost_jobs
+    from tests.helpers import data_dir
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = cost_jobs.usage_rollup(spark, data_dir("sf0.001")).collect()
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    again = cost_jobs.usage_rollup(spark, data_dir("sf0.001")).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, again), key=str)
+
+
+def test_broadcast_only_under_the_bound(spark):
+    from fleetlens.functions.joins import sized_broadcast
+    small = spark.range(5)
+    assert sized_broadcast(small, max_rows=10) is not small
+    assert sized_broadcast(small, max_rows=3) is small
