@@ -108,14 +108,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Days and hours in every report are UTC, so the session computes in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one fleet table from ``tables_dir`` by its declared schema."""
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a folder of Parquet exports of one table as a stream."""
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
