@@ -8,6 +8,7 @@ inference. Parquet scans prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -128,3 +129,29 @@ def read_stream(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_telemetry(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
+                   streaming: bool = False) -> DataFrame:
+    """Exported telemetry of ``table`` from Parquet or JSON files, as a batch
+    table or a stream, by the declared schema.
+
+    JSON lines that do not fit the schema are kept, not dropped: they come
+    back with NULL fields and the raw line in ``_corrupt_record``, and
+    ``bad_row`` is true for them, so an ingest job can quarantine them.
+    """
+    use_utc(spark)
+    schema = SCHEMAS[table]
+    reader = spark.readStream if streaming else spark.read
+    if fmt == "parquet":
+        df = reader.schema(schema).parquet(path)
+        return df.withColumn("bad_row", F.lit(False))
+    if fmt == "json":
+        with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
+        df = (reader.schema(with_corrupt).option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", CORRUPT).json(path))
+        return df.withColumn("bad_row", F.col(CORRUPT).isNotNull())
+    raise ValueError(f"unsupported format {fmt!r}")

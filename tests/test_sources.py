@@ -52,3 +52,19 @@ def test_workspace_usage_counts_stopped_as_zero(spark):
            for r in workspace_usage(df).collect()}
     assert got == {(1, "dind"): (100 * 2 * 1024, 100 * 4 * 1024), (1, "dood"): (10 * 1024, 10 * 2 * 1024),
                    (2, "dind"): (0, 0)}
+
+
+def test_json_telemetry_round_trip_flags_bad_lines(spark, scratch):
+    from fleetlens.sources.tables import read_telemetry
+    usage = read_table(spark, data_dir("sf0.001"), "pod_usage")
+    path = os.path.join(scratch, "usage_json")
+    usage.write.json(path)
+    # a made-up broken export line
+    with open(os.path.join(path, "part-broken.json"), "w") as fh:
+        fh.write('{"sample_id": "not a number", "ts": \n')
+    back = read_telemetry(spark, path, "pod_usage", fmt="json")
+    good = back.filter("NOT bad_row").drop("bad_row", "_corrupt_record")
+    assert sorted(map(tuple, good.collect()), key=str) == sorted(map(tuple, usage.collect()), key=str)
+    assert len(back.filter("bad_row").collect()) == 1
+    parquet = read_telemetry(spark, os.path.join(data_dir("sf0.001"), "pod_usage.parquet"), "pod_usage")
+    assert parquet.filter("bad_row").count() == 0
