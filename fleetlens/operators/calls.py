@@ -233,3 +233,17 @@ def top_error_messages(calls: DataFrame, k: int = 5) -> DataFrame:
     ranked = top_per_key(counts, ["cluster_id", "app"],
                          [F.col("calls").desc(), F.col("message").asc()], k, "rank")
     return ranked.select("cluster_id", "app", F.col("rank").cast("int"), "message", "calls")
+
+
+def model_cost_share(calls: DataFrame) -> DataFrame:
+    """Per (cluster_id, app, model): calls, token cost and that model's share
+    of the application's token cost (NULL for unpriced models or when the
+    application has no priced cost)."""
+    c = distinct_calls(calls, "cluster_id", "app")
+    g = c.groupBy("cluster_id", "app", "model").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("cost").alias("cost"))
+    w = Window.partitionBy("cluster_id", "app")
+    total = F.sum("cost").over(w)
+    return g.select("cluster_id", "app", "model", "calls", "cost",
+                    F.try_divide(F.col("cost").cast("double"),
+                                 F.when(total != 0, total).cast("double")).alias("cost_share"))

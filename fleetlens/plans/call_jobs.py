@@ -67,3 +67,8 @@ def latency_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_error_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five most frequent error first lines per application."""
     return calls.top_error_messages(_calls(spark, tables_dir))
+
+
+def model_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token cost per application and model, with each model's share."""
+    return calls.model_cost_share(_calls(spark, tables_dir))

@@ -86,3 +86,14 @@ def cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetlens.operators.forecast import cost_forecast as forecast
     return forecast(read_table(spark, tables_dir, "pod_usage"),
                     read_table(spark, tables_dir, "clusters"))
+
+
+def pod_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network counter resets per pod and day, as a restart signal."""
+    return usage.pod_restarts(read_table(spark, tables_dir, "pod_usage"))
+
+
+def node_idle_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capacity, allocated and unused cost per node and day."""
+    return cost.node_idle_capacity(read_table(spark, tables_dir, "pod_usage"),
+                                   read_table(spark, tables_dir, "clusters"))
