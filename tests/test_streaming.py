@@ -159,3 +159,35 @@ def test_drift_and_ingest_match_batch(spark, scratch):
     got2 = jobs.result_stream_telemetry_ingest(spark, out2)
     assert sorted(r.sample_id for r in got2.select("sample_id").collect()) == \
         sorted(r.sample_id for r in expected)
+
+
+def _split_run(spark, scratch, src, name, job, first_files):
+    files = sorted((f for f in os.listdir(src) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(src, f)))
+    part = os.path.join(scratch, name, "src")
+    os.makedirs(part)
+    out, ck = _dirs(scratch, name)
+    for f in files[:first_files]:
+        os.link(os.path.join(src, f), os.path.join(part, f))
+    job(spark, part, out, ck)
+    for f in files[first_files:]:
+        os.link(os.path.join(src, f), os.path.join(part, f))
+    job(spark, part, out, ck)
+    return out
+
+
+def test_stateful_streams_resume_to_the_same_result(spark, scratch):
+    tables = data_dir("sf0.01")
+    probes = export(read_table(spark, tables, "probe_results"), os.path.join(scratch, "p"), chunks=4)
+    whole_out, whole_ck = _dirs(scratch, "alerts_whole")
+    jobs.stream_probe_alerts(spark, probes, whole_out, whole_ck)
+    resumed = _split_run(spark, scratch, probes, "alerts_split", jobs.stream_probe_alerts, 2)
+    assert_same_rows(jobs.result_stream_probe_alerts(spark, resumed).collect(),
+                     jobs.result_stream_probe_alerts(spark, whole_out).collect(), "alerts")
+
+    calls = export(read_table(spark, tables, "llm_calls"), os.path.join(scratch, "c"), chunks=4)
+    whole_out, whole_ck = _dirs(scratch, "sessions_whole")
+    jobs.stream_activity_sessions(spark, calls, whole_out, whole_ck)
+    resumed = _split_run(spark, scratch, calls, "sessions_split", jobs.stream_activity_sessions, 3)
+    assert_same_rows(jobs.result_stream_activity_sessions(spark, resumed).collect(),
+                     jobs.result_stream_activity_sessions(spark, whole_out).collect(), "sessions")
