@@ -191,3 +191,16 @@ def test_stateful_streams_resume_to_the_same_result(spark, scratch):
     resumed = _split_run(spark, scratch, calls, "sessions_split", jobs.stream_activity_sessions, 3)
     assert_same_rows(jobs.result_stream_activity_sessions(spark, resumed).collect(),
                      jobs.result_stream_activity_sessions(spark, whole_out).collect(), "sessions")
+
+
+def test_compaction_keeps_the_newest_version(spark, scratch):
+    from fleetlens.streaming.sinks import batch_folder_sink, compact_latest
+    path, target = os.path.join(scratch, "versions"), os.path.join(scratch, "compact")
+    write = batch_folder_sink(path)
+    schema = "k bigint, v string"
+    write(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0)
+    write(spark.createDataFrame([(1, "c")], schema), 1)
+    write(spark.createDataFrame([(1, "c")], schema), 1)  # a replayed batch overwrites itself
+    compact_latest(spark, path, ["k"], schema, target)
+    got = {tuple(r) for r in spark.read.parquet(target).collect()}
+    assert got == {(1, "c"), (2, "b")}
