@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -177,3 +179,74 @@ def test_resource_footprint_totals(spark):
         assert sum(getattr(r, col) for r in app_rows) == getattr(total[0], col)
     repos = {r.repo for r in app_rows}
     assert {r.repo for r in out if r.level == "repo"} == repos
+
+
+def _cpu(q):
+    if q is None:
+        return 0
+    s = str(q).strip()
+    m = re.fullmatch(r"(\d+(?:\.\d*)?|\.\d+)(m?)", s)
+    if not m:
+        return 0
+    return int(Decimal(m.group(1)) * (1 if m.group(2) else 1000))
+
+
+def _mem(q):
+    if q is None:
+        return 0
+    s = str(q).strip()
+    m = re.fullmatch(r"(\d+(?:\.\d*)?|\.\d+)(Ki|Mi|Gi|Ti|K|M|G|T)?", s)
+    if not m:
+        return 0
+    unit = {"": 1, "K": 10**3, "M": 10**6, "G": 10**9, "T": 10**12,
+            "Ki": 2**10, "Mi": 2**20, "Gi": 2**30, "Ti": 2**40}[m.group(2) or ""]
+    return int(Decimal(m.group(1)) * unit)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_resource_footprint_brute_force(spark, scale):
+    tables = data_dir(scale)
+    best = {}
+    for f in pq.read_table(f"{tables}/manifest_files.parquet").to_pylist():
+        for i, d in enumerate(_documents(f["content"])):
+            try:
+                doc = yaml.safe_load(d)
+            except yaml.YAMLError:
+                continue
+            if not isinstance(doc, dict) or doc.get("kind") != "Deployment":
+                continue
+            meta = doc.get("metadata") if isinstance(doc.get("metadata"), dict) else {}
+            key = (f["repo"], meta.get("namespace"), meta.get("name"))
+            rank = (f["revision"], f["file_id"], i)
+            if key not in best or rank > best[key][0]:
+                best[key] = (rank, doc)
+    per_app = {}
+    for (repo, ns, name), (_, doc) in best.items():
+        spec = doc.get("spec") or {}
+        reps = spec.get("replicas")
+        reps = reps if isinstance(reps, int) and not isinstance(reps, bool) else 1
+        cs = (((spec.get("template") or {}).get("spec") or {}).get("containers")) or []
+        tot = [0, 0, 0, 0]
+        for c in cs:
+            res = (c or {}).get("resources") or {}
+            req, lim = res.get("requests") or {}, res.get("limits") or {}
+            tot[0] += _cpu(req.get("cpu"))
+            tot[1] += _mem(req.get("memory"))
+            tot[2] += _cpu(lim.get("cpu"))
+            tot[3] += _mem(lim.get("memory"))
+        per_app[(repo, ns, name)] = [reps * t for t in tot]
+    exp = []
+    for (repo, ns, name), t in per_app.items():
+        exp.append(("app", repo, ns, name, *t))
+
+    def roll(keyf, level):
+        acc = {}
+        for k, t in per_app.items():
+            kk = keyf(k)
+            acc[kk] = [a + b for a, b in zip(acc.get(kk, [0, 0, 0, 0]), t)]
+        return [(level, *kk, *v) for kk, v in acc.items()]
+    exp += roll(lambda k: (k[0], k[1], None), "namespace")
+    exp += roll(lambda k: (k[0], None, None), "repo")
+    exp += roll(lambda k: (None, None, None), "total")
+    got = values_jobs.resource_footprint(spark, tables).collect()
+    assert_same_rows(got, exp, "resource_footprint")
