@@ -3,7 +3,7 @@ observations, secrets to mask, and the declared resource footprint."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dedup import app_key, first_per_key
@@ -145,3 +145,17 @@ def resource_footprint(manifest_files: DataFrame) -> DataFrame:
     return g.select(level.alias("level"), "repo", "namespace", "app",
                     F.col("rc").alias("req_cpu_m"), F.col("rm").alias("req_mem_bytes"),
                     F.col("lc").alias("lim_cpu_m"), F.col("lm").alias("lim_mem_bytes"))
+
+
+def read_manifests(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of every YAML file under ``path`` (for example a Git
+    checkout), one row per non-blank document, keyed by the file's path.
+
+    Files are read whole (``wholetext``), one row per file, and split and
+    parsed inside tasks exactly as ``manifest_documents`` does.
+    """
+    files = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
+    keyed = files.withColumn("file_id", F.xxhash64("path"))
+    docs = manifest_documents(keyed.select("file_id", "content"))
+    return docs.join(keyed.select("file_id", "path"), "file_id").drop("file_id")

@@ -250,3 +250,27 @@ def test_resource_footprint_brute_force(spark, scale):
     exp += roll(lambda k: (None, None, None), "total")
     got = values_jobs.resource_footprint(spark, tables).collect()
     assert_same_rows(got, exp, "resource_footprint")
+
+
+def test_read_manifests_round_trip(spark, scratch):
+    import os
+    tables = data_dir("sf0.1")
+    files = pq.read_table(f"{tables}/manifest_files.parquet").to_pylist()[:40]
+    root = os.path.join(scratch, "checkout")
+    for f in files:
+        folder = os.path.join(root, str(f["file_id"]))
+        os.makedirs(folder)
+        with open(os.path.join(folder, "manifest.yaml"), "w") as fh:
+            fh.write(f["content"])
+    got = values.read_manifests(spark, root).collect()
+    by_file = {}
+    for r in got:
+        fid = int(r.path.rstrip("/").split("/")[-2])
+        by_file.setdefault(fid, []).append((r.doc_index, r.kind, r.namespace, r.name, r.ok))
+    df = spark.createDataFrame(files, "file_id bigint, repo string, path string, revision bigint, "
+                                      "committed_at timestamp, content string")
+    want = {}
+    for r in values.manifest_documents(df).collect():
+        want.setdefault(r.file_id, []).append((r.doc_index, r.kind, r.namespace, r.name, r.ok))
+    assert {k: sorted(v, key=str) for k, v in by_file.items()} == \
+        {k: sorted(v, key=str) for k, v in want.items()}
