@@ -247,3 +247,22 @@ def model_cost_share(calls: DataFrame) -> DataFrame:
     return g.select("cluster_id", "app", "model", "calls", "cost",
                     F.try_divide(F.col("cost").cast("double"),
                                  F.when(total != 0, total).cast("double")).alias("cost_share"))
+
+
+def canary_latency_distribution(calls: DataFrame) -> DataFrame:
+    """Latency histograms of canary and stable calls per application, in
+    power-of-two buckets [2^k, 2^(k+1)) ms (0 ms in its own bucket), with each
+    bucket's share of its track, to see where a failing canary is slower.
+
+    The bucket is the bit length of the latency, exact for every integer.
+    """
+    c = (distinct_calls(calls, "cluster_id", "app", "track", "latency_ms")
+         .filter(F.col("track").isin("canary", "stable") & F.col("latency_ms").isNotNull()))
+    bits = F.length(F.bin("latency_ms")) - 1
+    zero = F.col("latency_ms") <= 0
+    lo = F.when(zero, F.lit(0)).otherwise(F.pow(F.lit(2), bits).cast("bigint"))
+    hi = F.when(zero, F.lit(1)).otherwise(F.pow(F.lit(2), bits + 1).cast("bigint"))
+    g = c.groupBy("cluster_id", "app", "track", lo.alias("bucket_lo_ms"), hi.alias("bucket_hi_ms")).agg(
+        F.count(F.lit(1)).alias("calls"))
+    per_track = Window.partitionBy("cluster_id", "app", "track")
+    return g.withColumn("share", F.col("calls") / F.sum("calls").over(per_track))

@@ -72,3 +72,8 @@ def top_error_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token cost per application and model, with each model's share."""
     return calls.model_cost_share(_calls(spark, tables_dir))
+
+
+def canary_latency_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Power-of-two latency histograms of canary and stable calls per application."""
+    return calls.canary_latency_distribution(_calls(spark, tables_dir))
