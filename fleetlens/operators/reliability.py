@@ -213,3 +213,15 @@ def extract_endpoints(logs: DataFrame, pattern: str = URL_PATTERN) -> DataFrame:
     return m.groupBy("cluster_id", "pod_id", "container").agg(
         F.min_by("url", order).alias("first_url"), F.max_by("url", order).alias("last_url"),
         F.count(F.lit(1)).alias("urls"))
+
+
+def sync_lead_time(sync_log: DataFrame) -> DataFrame:
+    """Per (cluster_id, app, revision): when the revision was first seen in
+    the sync log, when a sync of it first succeeded, the seconds between
+    (NULL if it never succeeded) and how many sync attempts it took."""
+    s = sync_log.select("cluster_id", "app", "revision", "ts", "phase", "op_id")
+    g = s.groupBy("cluster_id", "app", "revision").agg(
+        F.min("ts").alias("first_seen"),
+        F.min(F.when(F.col("phase") == "Succeeded", F.col("ts"))).alias("deployed_at"),
+        F.count("op_id").alias("attempts"))
+    return g.withColumn("lead_s", _seconds_between(F.col("deployed_at"), F.col("first_seen")))

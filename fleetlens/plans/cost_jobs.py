@@ -97,3 +97,9 @@ def node_idle_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capacity, allocated and unused cost per node and day."""
     return cost.node_idle_capacity(read_table(spark, tables_dir, "pod_usage"),
                                    read_table(spark, tables_dir, "clusters"))
+
+
+def namespace_cost_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Namespace days costing more than twice their trailing seven-day mean."""
+    return cost.namespace_cost_spikes(read_table(spark, tables_dir, "pod_usage"),
+                                      read_table(spark, tables_dir, "clusters"))

@@ -53,3 +53,8 @@ def project_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last URL printed by each container."""
     return reliability.extract_endpoints(read_table(spark, tables_dir, "container_logs"))
+
+
+def sync_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from a revision's first sighting to its first successful sync."""
+    return reliability.sync_lead_time(read_table(spark, tables_dir, "sync_log"))
