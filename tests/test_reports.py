@@ -103,3 +103,22 @@ def test_batch_inference_restarts_and_reports_errors(spark, scratch):
     direct = batch_complete(prompts.limit(5), factory, batch_size=2).collect()
     assert len(direct) == 5
     assert spark.read.schema(RESULT_SCHEMA).parquet(out).count() == len(rows)
+
+
+def test_fleet_audit_holds_every_finding_of_each_audit(spark):
+    from fleetlens.operators import config, network
+    t = data_dir("sf0.01")
+    clusters, networks = read_table(spark, t, "clusters"), read_table(spark, t, "networks")
+    apps, pods = read_table(spark, t, "applications"), read_table(spark, t, "pods")
+    out = reports.fleet_config_audit(spark, t)
+    counts = {r.audit: r["count"] for r in out.groupBy("audit").count().collect()}
+    expected = {
+        "validate_inputs": config.validate_inputs(apps).select(F.explode("violations")).count(),
+        "audit_exposure": config.audit_exposure(networks, pods, clusters).count(),
+        "audit_cidrs": network.audit_cidrs(networks).count(),
+        "audit_routes": network.audit_routes(networks).count(),
+        "audit_placement": config.audit_placement(pods, clusters).count(),
+        "audit_project_access": config.audit_project_access(apps, clusters).count(),
+    }
+    for audit, n in expected.items():
+        assert counts.get(audit, 0) == n, audit
