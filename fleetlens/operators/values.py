@@ -58,9 +58,13 @@ def redact_secrets(applications: DataFrame) -> DataFrame:
 
 
 def mask_values(leaves: DataFrame) -> DataFrame:
-    """Leaves with secret values replaced by a fixed mask; masking twice is a no-op."""
-    return leaves.withColumn("value", F.when(F.col("path").isNotNull() & secret_leaf(F.col("path")),
-                                             F.lit(MASK)).otherwise(F.col("value")))
+    """Leaves with secret values replaced by a fixed mask: those whose path
+    names a secret, and those flagged in a ``sensitive`` column when the
+    leaves carry one. Masking twice is a no-op."""
+    secret = F.col("path").isNotNull() & secret_leaf(F.col("path"))
+    if "sensitive" in leaves.columns:
+        secret = secret | F.coalesce(F.col("sensitive"), F.lit(False))
+    return leaves.withColumn("value", F.when(secret, F.lit(MASK)).otherwise(F.col("value")))
 
 
 def diff_values(applications: DataFrame) -> DataFrame:

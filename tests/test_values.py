@@ -274,3 +274,14 @@ def test_read_manifests_round_trip(spark, scratch):
         want.setdefault(r.file_id, []).append((r.doc_index, r.kind, r.namespace, r.name, r.ok))
     assert {k: sorted(v, key=str) for k, v in by_file.items()} == \
         {k: sorted(v, key=str) for k, v in want.items()}
+
+
+def test_masking_honours_sensitive_flags(spark):
+    # made-up chart values for the test
+    leaves = spark.createDataFrame(
+        [("r", "/db/host", "db.internal", False), ("r", "/db/dsn", "user:pw@db", True),
+         ("r", "/auth/apiToken", "abc", None), ("r", "/replicas", "2", None)],
+        "release string, path string, value string, sensitive boolean")
+    got = {r.path: r.value for r in values.mask_values(leaves).collect()}
+    assert got == {"/db/host": "db.internal", "/db/dsn": "***", "/auth/apiToken": "***",
+                   "/replicas": "2"}
