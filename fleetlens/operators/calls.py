@@ -14,7 +14,7 @@ from fleetlens.functions.asof import asof_join
 from fleetlens.functions.dedup import earliest_copy, top_per_key
 from fleetlens.functions.pricing import is_priced, normalized_calls
 from fleetlens.functions.windows import trailing_window
-from fleetlens.operators.usage import percentile_disc
+from fleetlens.operators.usage import percentile_disc, time_bucket
 
 
 def distinct_calls(calls: DataFrame, *columns: str) -> DataFrame:
@@ -31,10 +31,11 @@ def llm_call_cost(calls: DataFrame) -> DataFrame:
                     is_priced(F.col("model")).alias("priced"))
 
 
-def llm_call_stats(calls: DataFrame) -> DataFrame:
-    """Per (model, day): calls, failures, tokens, cost and latency percentiles."""
+def llm_call_stats(calls: DataFrame, every: str | None = None) -> DataFrame:
+    """Per (model, day): calls, failures, tokens, cost and latency percentiles.
+    ``every`` switches the day to tumbling buckets of that width."""
     c = distinct_calls(calls, "ts", "latency_ms")
-    return c.groupBy("model", F.to_date("ts").alias("day")).agg(
+    return c.groupBy("model", time_bucket(every)).agg(
         F.count(F.lit(1)).alias("calls"), F.count_if("failed").alias("failures"),
         F.sum("prompt_tokens").alias("prompt_tokens"),
         F.sum("completion_tokens").alias("completion_tokens"),

@@ -115,3 +115,21 @@ def test_broadcast_only_under_the_bound(spark):
     small = spark.range(5)
     assert sized_broadcast(small, max_rows=10) is not small
     assert sized_broadcast(small, max_rows=3) is small
+
+
+def test_hourly_buckets_add_up_to_days(spark):
+    from pyspark.sql import functions as F
+    from fleetlens.operators import calls, usage
+    from fleetlens.sources.tables import read_table
+    from tests.helpers import data_dir
+    t = data_dir("sf0.01")
+    u = read_table(spark, t, "pod_usage")
+    daily = {(r.cluster_id, r.namespace, r.day): r.samples for r in usage.usage_rollup(u).collect()}
+    hourly = usage.usage_rollup(u, every="1 hour").groupBy(
+        "cluster_id", "namespace", F.to_date("bucket").alias("day")).agg(F.sum("samples").alias("n"))
+    assert {(r.cluster_id, r.namespace, r.day): r.n for r in hourly.collect()} == daily
+    c = read_table(spark, t, "llm_calls")
+    per_day = {(r.model, r.day): r.calls for r in calls.llm_call_stats(c).collect()}
+    per_hour = calls.llm_call_stats(c, every="1 hour").groupBy(
+        "model", F.to_date("bucket").alias("day")).agg(F.sum("calls").alias("n"))
+    assert {(r.model, r.day): r.n for r in per_hour.collect()} == per_day
