@@ -36,7 +36,7 @@ def test_stream_cost_equals_batch_and_resumes(spark, scratch):
     src = export(usage, os.path.join(scratch, "src"), chunks=4)
     clusters = read_table(spark, tables, "clusters")
     out, ck = _dirs(scratch, "whole")
-    run = jobs.stream_cost(spark, src, clusters, out, ck)
+    run = jobs.stream_cost(spark, src, clusters, out, ck, files_per_batch=1)
     assert run.late_rows == 0
     _, expected = duckdb_rows(tables, stream_sql.reference_sql("stream_cost"))
     got = jobs.result_stream_cost(spark, out).collect()
@@ -50,10 +50,10 @@ def test_stream_cost_equals_batch_and_resumes(spark, scratch):
     for f in files[:2]:
         os.link(os.path.join(src, f), os.path.join(part, f))
     out2, ck2 = _dirs(scratch, "resumed")
-    jobs.stream_cost(spark, part, clusters, out2, ck2)
+    jobs.stream_cost(spark, part, clusters, out2, ck2, files_per_batch=1)
     for f in files[2:]:
         os.link(os.path.join(src, f), os.path.join(part, f))
-    again = jobs.stream_cost(spark, part, clusters, out2, ck2)
+    again = jobs.stream_cost(spark, part, clusters, out2, ck2, files_per_batch=1)
     assert again.late_rows == 0
     assert_same_rows(jobs.result_stream_cost(spark, out2).collect(), expected, "resumed")
 
@@ -79,7 +79,7 @@ def test_late_rows_are_dropped_and_counted(spark, scratch):
         spark.createDataFrame(rows, SCHEMAS["pod_usage"]).coalesce(1).write.mode("append").parquet(src)
     clusters = spark.createDataFrame([(1, 9, 1)], "cluster_id bigint, cpu_price bigint, mem_price bigint")
     out, ck = _dirs(scratch, "late")
-    run = jobs.stream_cost(spark, src, clusters, out, ck)
+    run = jobs.stream_cost(spark, src, clusters, out, ck, files_per_batch=1)
     assert run.late_rows == 1
     got = {(r.window_start.date(), r.samples) for r in jobs.result_stream_cost(spark, out).collect()}
     assert got == {(T0.date(), 1), ((T0 + dt.timedelta(days=1)).date(), 1),
@@ -91,7 +91,7 @@ def test_probe_alerts_match_batch_outages(spark, scratch):
     probes = read_table(spark, tables, "probe_results")
     src = export(probes, os.path.join(scratch, "src"), chunks=3)
     out, ck = _dirs(scratch, "alerts")
-    run = jobs.stream_probe_alerts(spark, src, out, ck)
+    run = jobs.stream_probe_alerts(spark, src, out, ck, files_per_batch=1)
     assert run.late_rows == 0
     outages = reliability.probe_outages(probes).collect()
     expected = [(o.pod_id, o.started_at, o.probe, "down", o.tripped_at, o.start_ts) for o in outages]
@@ -107,7 +107,7 @@ def test_error_bursts_match_batch(spark, scratch):
     calls = read_table(spark, tables, "llm_calls")
     src = export(calls, os.path.join(scratch, "src"), chunks=3)
     out, ck = _dirs(scratch, "bursts")
-    jobs.stream_error_bursts(spark, src, out, ck)
+    jobs.stream_error_bursts(spark, src, out, ck, files_per_batch=1)
     expected = call_ops.error_bursts(calls).collect()
     assert_same_rows(jobs.result_stream_error_bursts(spark, out).collect(), expected, "bursts")
 
@@ -117,7 +117,7 @@ def test_sessions_match_brute_force(spark, scratch):
     calls = read_table(spark, tables, "llm_calls")
     src = export(calls, os.path.join(scratch, "src"), chunks=3)
     out, ck = _dirs(scratch, "sessions")
-    jobs.stream_activity_sessions(spark, src, out, ck)
+    jobs.stream_activity_sessions(spark, src, out, ck, files_per_batch=1)
     gap = dt.timedelta(minutes=30)
     seen, by_app = set(), {}
     for r in calls.select("call_id", "cluster_id", "app", "ts").collect():
@@ -144,7 +144,7 @@ def test_drift_and_ingest_match_batch(spark, scratch):
     states = read_table(spark, tables, "resource_states")
     src = export(states, os.path.join(scratch, "states"), chunks=3, order="snapshot_ts")
     out, ck = _dirs(scratch, "drift")
-    jobs.stream_drift(spark, src, states, out, ck)
+    jobs.stream_drift(spark, src, states, out, ck, files_per_batch=1)
     got = jobs.result_stream_drift(spark, out)
     live = states.filter(F.col("side") == "live").select("state_id").distinct().count()
     assert got.count() == live == got.select("state_id").distinct().count()
@@ -153,7 +153,7 @@ def test_drift_and_ingest_match_batch(spark, scratch):
     usage = read_table(spark, tables, "pod_usage")
     usrc = export(usage, os.path.join(scratch, "usage"), chunks=3)
     out2, ck2 = _dirs(scratch, "ingest")
-    run = jobs.stream_telemetry_ingest(spark, usrc, out2, ck2)
+    run = jobs.stream_telemetry_ingest(spark, usrc, out2, ck2, files_per_batch=1)
     assert run.late_rows == 0
     expected = ingest.usage_ingest(usage).clean.select("sample_id").collect()
     got2 = jobs.result_stream_telemetry_ingest(spark, out2)
@@ -169,10 +169,10 @@ def _split_run(spark, scratch, src, name, job, first_files):
     out, ck = _dirs(scratch, name)
     for f in files[:first_files]:
         os.link(os.path.join(src, f), os.path.join(part, f))
-    job(spark, part, out, ck)
+    job(spark, part, out, ck, files_per_batch=1)
     for f in files[first_files:]:
         os.link(os.path.join(src, f), os.path.join(part, f))
-    job(spark, part, out, ck)
+    job(spark, part, out, ck, files_per_batch=1)
     return out
 
 
@@ -180,14 +180,14 @@ def test_stateful_streams_resume_to_the_same_result(spark, scratch):
     tables = data_dir("sf0.01")
     probes = export(read_table(spark, tables, "probe_results"), os.path.join(scratch, "p"), chunks=4)
     whole_out, whole_ck = _dirs(scratch, "alerts_whole")
-    jobs.stream_probe_alerts(spark, probes, whole_out, whole_ck)
+    jobs.stream_probe_alerts(spark, probes, whole_out, whole_ck, files_per_batch=1)
     resumed = _split_run(spark, scratch, probes, "alerts_split", jobs.stream_probe_alerts, 2)
     assert_same_rows(jobs.result_stream_probe_alerts(spark, resumed).collect(),
                      jobs.result_stream_probe_alerts(spark, whole_out).collect(), "alerts")
 
     calls = export(read_table(spark, tables, "llm_calls"), os.path.join(scratch, "c"), chunks=4)
     whole_out, whole_ck = _dirs(scratch, "sessions_whole")
-    jobs.stream_activity_sessions(spark, calls, whole_out, whole_ck)
+    jobs.stream_activity_sessions(spark, calls, whole_out, whole_ck, files_per_batch=1)
     resumed = _split_run(spark, scratch, calls, "sessions_split", jobs.stream_activity_sessions, 3)
     assert_same_rows(jobs.result_stream_activity_sessions(spark, resumed).collect(),
                      jobs.result_stream_activity_sessions(spark, whole_out).collect(), "sessions")
