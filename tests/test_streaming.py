@@ -204,3 +204,21 @@ def test_compaction_keeps_the_newest_version(spark, scratch):
     compact_latest(spark, path, ["k"], schema, target)
     got = {tuple(r) for r in spark.read.parquet(target).collect()}
     assert got == {(1, "c"), (2, "b")}
+
+
+def test_out_of_order_stream_only_misses_counted_late_rows(spark, odd_dir, scratch):
+    usage = read_table(spark, odd_dir, "pod_usage")
+    clusters = read_table(spark, odd_dir, "clusters")
+    src = export(usage.withColumn("_pos", F.monotonically_increasing_id()),
+                 os.path.join(scratch, "src"), chunks=6, order="_pos")
+    out, ck = _dirs(scratch, "late_odd")
+    run = jobs.stream_cost(spark, src, clusters, out, ck, files_per_batch=1)
+    _, batch = duckdb_rows(odd_dir, stream_sql.reference_sql("stream_cost"))
+    want = {(r[0].replace(tzinfo=None), r[2], r[3]): r[4] for r in batch}
+    got = {(r.window_start, r.cluster_id, r.namespace): r.samples
+           for r in jobs.result_stream_cost(spark, out).collect()}
+    assert set(got) <= set(want)
+    assert all(got[k] <= want[k] for k in got)
+    missing = sum(want.values()) - sum(got.values())
+    assert 0 <= missing <= run.late_rows
+    assert run.late_rows > 0, "the odd rows arrive far out of time order"
