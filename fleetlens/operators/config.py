@@ -65,17 +65,25 @@ def resolve_apps(applications: DataFrame, clusters: DataFrame) -> DataFrame:
         (auto & F.coalesce("prune", F.lit(True))).alias("prune"))
 
 
-def validate_inputs(applications: DataFrame) -> DataFrame:
-    """Rule violations of every application record, in a fixed order."""
+def application_rules() -> list[tuple[str, Column]]:
+    """The rules an application record must pass, in the order they are reported."""
     key = Window.partitionBy("cluster_id", app_key("name"), "observed_at")
-    checks = F.array(
-        F.when(_blank(F.col("target_namespace")), F.lit("missing_namespace")),
-        F.when(~F.coalesce(F.col("name").rlike(NAME_PATTERN), F.lit(False)),
-               F.lit("invalid_name")),
-        F.when(_blank(F.col("helm_chart")) & _blank(F.col("path")), F.lit("missing_source")),
-        F.when(F.count(F.lit(1)).over(key) > 1, F.lit("duplicate_key")))
-    return applications.select("cluster_id", "name", "observed_at",
-                               F.array_compact(checks).alias("violations"))
+    return [
+        ("missing_namespace", _blank(F.col("target_namespace"))),
+        ("invalid_name", ~F.coalesce(F.col("name").rlike(NAME_PATTERN), F.lit(False))),
+        ("missing_source", _blank(F.col("helm_chart")) & _blank(F.col("path"))),
+        ("duplicate_key", F.count(F.lit(1)).over(key) > 1),
+    ]
+
+
+def validate_inputs(records: DataFrame, rules: list[tuple[str, Column]] | None = None,
+                    keep: tuple[str, ...] = ("cluster_id", "name", "observed_at")) -> DataFrame:
+    """Every record with the list of rules it breaks (empty when clean), in
+    rule order. ``rules`` are (name, broken-when condition) pairs; the default
+    is the application rules. Repeated records are all kept."""
+    rules = application_rules() if rules is None else rules
+    checks = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
+    return records.select(*keep, F.array_compact(checks).alias("violations"))
 
 
 COMPARED_FIELDS = ["project", "path", "target_namespace", "auto_sync", "self_heal", "prune",

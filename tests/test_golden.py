@@ -133,3 +133,13 @@ def test_hourly_buckets_add_up_to_days(spark):
     per_hour = calls.llm_call_stats(c, every="1 hour").groupBy(
         "model", F.to_date("bucket").alias("day")).agg(F.sum("calls").alias("n"))
     assert {(r.model, r.day): r.n for r in per_hour.collect()} == per_day
+
+
+def test_validate_inputs_takes_other_rules(spark):
+    from pyspark.sql import functions as F
+    from fleetlens.operators.config import validate_inputs
+    df = spark.createDataFrame([(1, "dev"), (2, "qa"), (3, None)], "id bigint, env string")
+    rules = [("env_missing", F.col("env").isNull()),
+             ("env_unknown", ~F.coalesce(F.col("env").isin("dev", "staging", "prod"), F.lit(True)))]
+    got = {r.id: r.violations for r in validate_inputs(df, rules, keep=("id",)).collect()}
+    assert got == {1: [], 2: ["env_unknown"], 3: ["env_missing"]}
