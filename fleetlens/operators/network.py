@@ -141,10 +141,13 @@ def audit_routes(networks: DataFrame) -> DataFrame:
 
 
 def peering_groups(networks: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Connected groups of peered networks by label propagation: every network
-    takes the smallest label among itself and its neighbours until no label
-    changes. Each round is checkpointed to the session's checkpoint folder,
-    so lineage stays short and a lost executor only repeats one round."""
+    """Connected groups of peered networks by label propagation with pointer
+    jumping: every network takes the smallest label among itself and its
+    neighbours, then the label of its label, until no label changes. The
+    jump halves label chains, so long chains of peerings converge in about
+    log rounds rather than one round per hop. Each round is checkpointed to
+    the session's checkpoint folder, so lineage stays short and a lost
+    executor only repeats one round."""
     ensure_checkpoint_dir(networks.sparkSession)
     ids = networks.select("network_id").distinct()
     raw = networks.select(F.col("network_id").alias("x"),
@@ -159,15 +162,19 @@ def peering_groups(networks: DataFrame, max_rounds: int | None = None) -> DataFr
     while True:
         offers = (edges.join(labels.withColumnRenamed("x", "y"), "y")
                   .groupBy("x").agg(F.min("label").alias("offer")))
-        nxt = (labels.join(offers, "x", "left")
-               .select("x", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("changed"))).checkpoint()
+        step = labels.join(offers, "x", "left").select(
+            "x", F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"))
+        hop = step.select(F.col("x").alias("label"), F.col("label").alias("label_of_label"))
+        nxt = (step.join(hop, "label", "left")
+               .select("x", "old", F.least("label", F.coalesce("label_of_label", "label"))
+                       .alias("label"))
+               .withColumn("changed", F.col("label") < F.col("old"))).checkpoint()
         rounds += 1
+        labels = nxt.select("x", "label")
         if nxt.filter(F.col("changed")).limit(1).count() == 0 or (
                 max_rounds is not None and rounds >= max_rounds):
-            labels = nxt.drop("changed")
             break
-        labels = nxt.drop("changed")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("x").alias("network_id"),
                                               F.col("label").alias("group_id"), "group_size")

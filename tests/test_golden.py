@@ -143,3 +143,15 @@ def test_validate_inputs_takes_other_rules(spark):
              ("env_unknown", ~F.coalesce(F.col("env").isin("dev", "staging", "prod"), F.lit(True)))]
     got = {r.id: r.violations for r in validate_inputs(df, rules, keep=("id",)).collect()}
     assert got == {1: [], 2: ["env_unknown"], 3: ["env_missing"]}
+
+
+def test_peering_groups_on_a_long_chain(spark):
+    from fleetlens.operators import network
+    from fleetlens.sources.tables import SCHEMAS
+    # a made-up chain of 40 peered networks, numbered so labels travel far
+    order = list(range(40, 0, -1))
+    rows = [(n, 1, f"net-{n}", "10.0.0.0/16", None, None, None, None, None, None, None, None,
+             [], [], [], [], [(m, [], None)] if m else [], T0)
+            for n, m in zip(order, order[1:] + [None])]
+    got = network.peering_groups(spark.createDataFrame(rows, SCHEMAS["networks"])).collect()
+    assert {(r.group_id, r.group_size) for r in got} == {(1, 40)}
