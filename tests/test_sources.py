@@ -68,3 +68,15 @@ def test_json_telemetry_round_trip_flags_bad_lines(spark, scratch):
     assert len(back.filter("bad_row").collect()) == 1
     parquet = read_telemetry(spark, os.path.join(data_dir("sf0.001"), "pod_usage.parquet"), "pod_usage")
     assert parquet.filter("bad_row").count() == 0
+
+
+def test_command_line_lists_and_writes(spark, scratch, capsys):
+    from fleetlens.__main__ import main
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "allocate_cost" in listed and "daily_cost_report" in listed
+    out = os.path.join(scratch, "daily")
+    assert main(["daily_cost_report", data_dir("sf0.001"), "--output", out,
+                 "--partition-by", "day"]) == 0
+    days = [p for p in os.listdir(out) if p.startswith("day=")]
+    assert days and spark.read.parquet(out).count() > 0
