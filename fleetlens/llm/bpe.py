@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Distinct pieces whose ids one worker keeps, about 200 bytes each.
 CACHED_PIECES = 600_000
 
-_KEEP_SPACE = re.compile(r"\s*\S+|\s+").findall
-
-
-def _drop_space(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file."""
@@ -72,36 +68,69 @@ def rank_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece with a bounded memory of earlier pieces."""
+    """Encodes texts piece by piece with a bounded memory of earlier pieces.
+
+    ``whole`` tells pieces that the tokenizer takes as one unit, unchanged: they
+    go straight to its merge step, as the characters that stand for their bytes.
+    """
 
-    def __init__(self, tokenizer, pieces: Callable[[str], list[str]]):
-        self.tokenizer, self.pieces, self.known = tokenizer, pieces, {}
+    def __init__(self, tokenizer, pieces: Callable[[str], list[str]],
+                 whole: Callable[[str], bool]):
+        from tokenizers import Tokenizer
+        self.tokenizer, self.merges = tokenizer, Tokenizer(tokenizer.model)
+        self.pieces, self.whole, self.known = pieces, whole, {}
+        self.characters = dict(enumerate(byte_characters()))
 
     def encode(self, text: str) -> bytes:
         """The packed ids of one text."""
         parts = self.pieces(text)
-        known = self.known
-        new = [p for p in set(parts) if p not in known]
+        new = set(parts).difference(self.known)
         if new:
-            if len(known) > CACHED_PIECES:
-                known.clear()
-                new = list(set(parts))
-            for piece, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(e.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, parts))
-
+            if len(self.known) > CACHED_PIECES:
+                self.known.clear()
+                new = set(parts)
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, parts))
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces. Units end between a letter and a full stop or
+        comma, so a word's ids serve it with and without them."""
+        stems = {p: s for p in pieces if (s := p.rstrip(".,")) != p and s[-1:].isalpha()}
+        parts = (pieces - stems.keys()).union(stems.values(), (p[len(s):] for p, s in stems.items()))
+        todo = {p for p in parts if p not in self.known}
+        plain = [p for p in todo if self.whole(p)]
+        self._store(plain, self.merges, [
+            p if p.isalpha() and p.isascii()
+            else p.encode().decode("latin-1").translate(self.characters) for p in plain])
+        rest = list(todo.difference(plain))
+        self._store(rest, self.tokenizer, rest)
+        for piece, stem in stems.items():
+            self.known[piece] = self.known[stem] + self.known[piece[len(stem):]]
+
+    def _store(self, pieces: list[str], tokenizer, inputs: list[str]) -> None:
+        for piece, e in zip(pieces, tokenizer.encode_batch_fast(inputs, add_special_tokens=False)):
+            self.known[piece] = struct.pack(f"<{len(e.ids)}I", *e.ids)
+
+
+@lru_cache(maxsize=1)  # kept by the worker process, so its tasks share one encoder
+def rank_encoder(tokens: tuple[bytes, ...], pattern: str = SPLIT_PATTERN) -> PieceEncoder:
+    """Encoder of byte-level ids that keeps white space."""
+    return PieceEncoder(rank_tokenizer({t: r for r, t in enumerate(tokens)}, pattern),
+                        re.compile(r"\s*\S+|\s+").findall,
+                        lambda p: (p[1:] if p[:1] == " " else p).isalpha())
 
 
 @lru_cache(maxsize=1)
-def _rank_encoder(tokens: tuple[bytes, ...], pattern: str) -> PieceEncoder:
-    """Kept by the worker process, so its tasks share one tokenizer."""
-    return PieceEncoder(rank_tokenizer({t: r for r, t in enumerate(tokens)}, pattern), _KEEP_SPACE)
+def word_encoder(definition: str) -> PieceEncoder:
+    """Encoder of a tokenizer that ignores case and white space."""
+    from tokenizers import Tokenizer
 
+    def pieces(text: str) -> list[str]:
+        # a capital sigma's lower case depends on its place, which the tokenizer ignores
+        return (text if "\u03a3" in text else text.lower()).replace("\n", " ").split(" ")
 
-@lru_cache(maxsize=1)
-def _json_encoder(definition: str) -> PieceEncoder:
-    from tokenizers import Tokenizer
-    return PieceEncoder(Tokenizer.from_str(definition), _drop_space)
+    return PieceEncoder(Tokenizer.from_str(definition), pieces,
+                        lambda p: p.isalpha() and p.islower() and is_normalized("NFC", p))
 
 
 def _encode(docs: DataFrame, encoder: Callable[[], PieceEncoder], end: bytes = b"") -> DataFrame:
@@ -129,7 +158,7 @@ def encode_bytes(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     ``n_tokens``. Special tokens have no meaning here; their names are plain text.
     NULL and empty texts give no ids. Repeated rows give repeated results."""
     tokens = ordered_tokens(read_ranks(ranks_path))
-    return _encode(docs, lambda: _rank_encoder(tokens, pattern))
+    return _encode(docs, lambda: rank_encoder(tokens, pattern))
 
 
 def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
@@ -139,7 +168,7 @@ def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int | None = None
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-    return _encode(docs, lambda: _json_encoder(definition), end)
+    return _encode(docs, lambda: word_encoder(definition), end)
 
 
 def decode_bytes(encoded: DataFrame, ranks_path: str) -> DataFrame:

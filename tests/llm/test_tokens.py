@@ -39,7 +39,7 @@ def test_token_spans_cover_split_characters():
     ranks = bpe.read_ranks(RANKS)
     tokens = bpe.ordered_tokens(ranks)
     text = "a 😀 é"
-    ids = bpe.PieceEncoder(bpe.rank_tokenizer(ranks), bpe._KEEP_SPACE).encode(text)
+    ids = bpe.rank_encoder(tokens).encode(text)
     spans = bpe.token_spans(ids, tokens)
     assert spans[0] == (0, 1) and spans[-1][1] == len(text)
     assert all(a < b for a, b in spans) and {i for a, b in spans for i in range(a, b)} == set(range(5))
