@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, token_store
+from fleetlens.llm import bpe, decontaminate, lines, simhash, token_store
 from fleetlens.llm.frames import pick, read_table, shared_folder
 
 END_OF_DOCUMENT = 2
@@ -40,3 +40,28 @@ def store_tokens(spark: SparkSession, tables_dir: str, path: str | None = None,
     token_store.write_tokens(encoded, path)
     stored = token_store.read_tokens(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document also stands in a benchmark, and in which items."""
+    found = decontaminate.find_passages(read_table(spark, tables_dir, "documents"),
+                                        read_table(spark, tables_dir, "benchmark"))
+    names = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select(
+        "doc_id", "n_words", decontaminate.hit_words().alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without lines that ten or more documents hold."""
+    kept = lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
