@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, decontaminate, lines, simhash, token_store
+from fleetlens.llm import (bpe, decontaminate, lines, quality, simhash, token_store, topk,
+                           toxicity)
 from fleetlens.llm.frames import pick, read_table, shared_folder
+from fleetlens.llm.labels import in_fold
 
 END_OF_DOCUMENT = 2
 
@@ -65,3 +67,32 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned without one fifth of the labelled ones,
+    on which the scores can be judged."""
+    held_out = in_fold("doc_id", 5, 0)
+    scores = quality.score_quality(read_table(spark, tables_dir, "documents"),
+                                   read_table(spark, tables_dir, "labels"), held_out)
+    return _decided(scores, held_out, 0.3)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without one third of the labelled ones,
+    on which the scores can be judged."""
+    held_out = in_fold("doc_id", 3, 1)
+    scores = toxicity.score_toxicity(read_table(spark, tables_dir, "documents"),
+                                     read_table(spark, tables_dir, "labels"), held_out)
+    return _decided(scores, held_out, 0.7)
+
+
+def _decided(scores: DataFrame, held_out: Column, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best inner products of every twentieth embedding with all others."""
+    vectors = topk.whole_vectors(read_table(spark, tables_dir, "embeddings"))
+    return topk.top_products(vectors, F.col("vec_id") % 20 == 0, 20)
