@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import map_arrow, materialize, pick, text_bytes
+from fleetlens.llm.frames import map_arrow, materialize, pick, text_bytes, typed
 
 #: Bytes of benchmark text in one automaton; larger benchmarks are matched in turns.
 AUTOMATON_BYTES = 16_000_000
@@ -123,10 +123,11 @@ class Automaton:
         return spans, found
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents with the passages they share with ``benchmark`` (``item_id``,
     ``text``): ``doc_id``, ``text``, ``n_words``, ``spans`` (word ranges, start
-    included, end not) and ``items`` (ids of the items behind them).
+    included, end not) and ``items`` (ids of the items behind them), after the columns named in ``keep``.
 
     NULL, empty and wordless texts share nothing. Repeated items count once,
     items without id mark passages but are not listed, repeated documents stay.
@@ -135,7 +136,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     items = pick(benchmark, "item_id", "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     turns = size // AUTOMATON_BYTES + 1
-    found = pick(docs, "doc_id", "text").select(
+    found = pick(docs, *keep, "doc_id", "text").select(
         "*", F.lit(0).cast("long").alias("n_words"),
         F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("spans"),
         F.expr("cast(array() as array<bigint>)").alias("items"))
@@ -164,11 +165,11 @@ def _match(docs: DataFrame, items: list[tuple[int, list[bytes]]], window: int) -
             counts.append(len(words))
             spans.append(_join(ranges, [(s["start"], s["end"]) for s in old]))
             ids.append(sorted(found.union(known) - {None}))
-        return pa.record_batch([batch["doc_id"], batch["text"], pa.array(counts, pa.int64()),
+        return pa.record_batch([*batch.columns[:-3], pa.array(counts, pa.int64()),
                                 pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], span),
                                 pa.array(ids, pa.list_(pa.int64()))], names=batch.schema.names)
 
-    return map_arrow(docs, rows, "doc_id long, text string, n_words long, "
+    return map_arrow(docs, rows, typed(docs, docs.columns[:-3]) + "n_words long, "
                      "spans array<struct<start: int, end: int>>, items array<bigint>")
 
 
@@ -188,12 +189,14 @@ def hit_words(spans: str = "spans"):
 
 
 def remove_passages(found: DataFrame, max_words: int = 0, max_share: float = 0.5) -> DataFrame:
-    """Clean the result of :func:`find_passages`: ``doc_id`` and ``text``.
+    """Clean the result of :func:`find_passages`: ``doc_id``, ``text`` and kept columns.
 
     Documents of which more than ``max_share`` of the words are shared are
     dropped; of the others every passage of more than ``max_words`` words goes.
     Documents without such passages keep their text unchanged, NULL included.
     """
+    kept_names = [*(c for c in found.columns if c not in ("text", "n_words", "spans", "items")), "text"]
+
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch["text"].to_pylist()
         for i, spans in enumerate(batch["spans"].to_pylist()):
@@ -202,13 +205,13 @@ def remove_passages(found: DataFrame, max_words: int = 0, max_share: float = 0.5
                 continue
             data = texts[i].encode()
             places = [m.span() for m in _WORD.finditer(data)]
-            kept, at = [], 0
+            parts, at = [], 0
             for s in long:
-                kept.append(data[at:places[s["start"]][0]])
+                parts.append(data[at:places[s["start"]][0]])
                 at = places[s["end"] - 1][1]
-            texts[i] = b"".join([*kept, data[at:]]).decode()
-        return pa.record_batch([batch["doc_id"], pa.array(texts, pa.string())],
-                               names=["doc_id", "text"])
+            texts[i] = b"".join([*parts, data[at:]]).decode()
+        return pa.record_batch([*batch.columns[:-2], pa.array(texts, pa.string())], names=kept_names)
 
     mostly_own = found.filter(hit_words() <= F.lit(max_share) * F.col("n_words"))
-    return map_arrow(mostly_own.select("doc_id", "text", "spans"), rows, "doc_id long, text string")
+    return map_arrow(mostly_own.select(*kept_names, "spans"), rows,
+                     typed(found, kept_names).removesuffix(", "))

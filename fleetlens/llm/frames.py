@@ -65,3 +65,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def typed(df: DataFrame, names: Iterable[str]) -> str:
+    """The named columns with their types, each followed by a comma, for a schema."""
+    return "".join(f"`{n}` {df.schema[n].dataType.simpleString()}, " for n in names)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (bpe, decontaminate, lines, quality, simhash, token_store, topk,
+from fleetlens.llm import (bpe, decontaminate, lines, paragraphs, quality, simhash, token_store, topk,
                            toxicity)
 from fleetlens.llm.frames import pick, read_table, shared_folder
 from fleetlens.llm.labels import in_fold
@@ -96,3 +96,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best inner products of every twentieth embedding with all others."""
     vectors = topk.whole_vectors(read_table(spark, tables_dir, "embeddings"))
     return topk.top_products(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the paragraphs that repeat earlier ones, exactly or nearly."""
+    found = paragraphs.near_paragraphs(read_table(spark, tables_dir, "documents"))
+    return paragraphs.repeats_by_document(found)

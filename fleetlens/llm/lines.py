@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import map_arrow, materialize, pick, small_batches, text_bytes
+from fleetlens.llm.frames import map_arrow, materialize, pick, small_batches, text_bytes, typed
 from fleetlens.session import ship_package
 
 #: Bits of each filter. With many more lines than an eighth of them, more lines
@@ -93,7 +93,7 @@ def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS) -> bytes:
                          "once": pa.array([pack(once.tobytes())], pa.binary()),
                          "twice": pa.array([pack(twice.tobytes())], pa.binary())})
 
-    parts = docs.select("text").mapInArrow(fill, schema)
+    parts = pick(docs, "text").mapInArrow(fill, schema)
     for width in (256, None):  # few hundred tasks' filters meet at a time
         bundle = F.floor(F.col("task") / width) if width else F.lit(0)
         parts = parts.withColumn("bundle", bundle).groupBy("segment", "bundle").applyInArrow(
@@ -107,16 +107,17 @@ def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS) -> bytes:
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False,
-                        bits: int = FILTER_BITS) -> DataFrame:
+                        bits: int = FILTER_BITS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents without the lines whose key at least ``min_docs`` (2 or more)
-    documents hold: ``doc_id``, ``text``, ``n_lines`` before and ``n_dropped``.
+    documents hold: ``doc_id``, ``text``, ``n_lines`` before and ``n_dropped``,
+    after the columns named in ``keep``.
 
     With ``keep_first`` each such line stays once: its first place in the
     document with the smallest ``doc_id``. Blank lines always stay. NULL and empty
     texts are one blank line. Every row counts as a document; equal rows get
     equal results, also where that keeps a first line twice.
     """
-    docs = pick(docs, "doc_id", "text")
+    docs = pick(docs, "doc_id", "text", *keep)
     sent = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, bits))
     row_id = [F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("hash")]
 
@@ -156,10 +157,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
             gone.append(len(drop))
             if drop:
                 texts[i] = "\n".join(line for j, line in enumerate(lines) if j not in drop)
-        return pa.record_batch([batch["doc_id"], pa.array(texts, pa.string()),
+        return pa.record_batch([*(batch[c] for c in keep), batch["doc_id"], pa.array(texts, pa.string()),
                                 pa.array(counts, pa.int64()), pa.array(gone, pa.int64())],
-                               names=["doc_id", "text", "n_lines", "n_dropped"])
+                               names=[*keep, "doc_id", "text", "n_lines", "n_dropped"])
 
-    joined = docs.select("doc_id", "text", *row_id).join(dropped, ["id", "hash"], "left")
-    return map_arrow(joined.select("doc_id", "text", "places"), rewrite,
-                     "doc_id long, text string, n_lines long, n_dropped long")
+    joined = docs.select("*", *row_id).join(dropped, ["id", "hash"], "left")
+    return map_arrow(joined.select(*docs.columns, "places"), rewrite, typed(docs, keep)
+                     + "doc_id long, text string, n_lines long, n_dropped long")
