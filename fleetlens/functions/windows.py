@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 
 
 def trailing_window(df: DataFrame, keys: Sequence[str], ts: str, span_us: int,
-                    aggregates: dict[str, Column]) -> DataFrame:
-    """For every row, ``aggregates`` over the rows of its key with time in
+                    totals: dict[str, Column]) -> DataFrame:
+    """For every row, sums over the rows of its key with time in
     ``[ts - span_us, ts]`` (microseconds, both ends included, itself too).
 
-    Each aggregate must only read columns of ``df``; results are added as
-    new columns named by the dict keys.
+    ``totals`` maps new column names to the integer columns to sum. Every row
+    adds its value at its own time and takes it back once the span is over, so
+    one running sum serves all rows, however many share a span.
     """
     t = F.unix_micros(F.col(ts))
-    base = df.withColumn("_t", t).withColumn("_bucket", F.floor(F.col("_t") / F.lit(span_us)))
+    base = (df.withColumn("_t", t).withColumn("_bucket", F.floor(F.col("_t") / F.lit(span_us)))
+            .withColumns({name: value.cast("long") for name, value in totals.items()}))
     targets = base.withColumn("_target", F.lit(True))
     context = (base.withColumn("_bucket", F.col("_bucket") + 1)
                .withColumn("_target", F.lit(False)))
-    both = targets.unionByName(context)
+    over = context.withColumn("_t", F.col("_t") + span_us + 1).withColumns(
+        {name: -F.col(name) for name in totals})
     w = (Window.partitionBy(*keys, "_bucket").orderBy("_t")
-         .rangeBetween(-span_us, Window.currentRow))
-    out = both.select("*", *[agg.over(w).alias(name) for name, agg in aggregates.items()])
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    out = targets.unionByName(context).unionByName(over).withColumns(
+        {name: F.sum(name).over(w) for name in totals})
     return out.filter(F.col("_target")).drop("_t", "_bucket", "_target")

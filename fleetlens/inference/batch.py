@@ -79,7 +79,7 @@ def _one_by_one(backend: Backend, chunk: pd.DataFrame) -> tuple[list, list]:
             errors.append(None)
         except Exception as exc:
             results.append(None)
-            errors.append(f"{type(exc).__name__}: {str(exc)[:300]}")
+            errors.append(f"{type(exc).__name__}: {exc}")
     return results, errors
 
 
@@ -98,10 +98,12 @@ def batch_complete(prompts: DataFrame, factory: Callable[[], Backend], batch_siz
 
 
 def user_prompts(conversations: DataFrame, model: str = "small") -> DataFrame:
-    """The user turns of conversations as prompts, one id per (conversation, turn)."""
+    """The user turns of conversations as prompts, one id per distinct
+    (conversation, turn, text): a hash of all three."""
     u = conversations.filter(F.col("role") == "user").filter(F.col("text").isNotNull())
-    return u.select((F.col("conv_id") * 100000 + F.col("turn")).alias("id"),
-                    F.lit(model).alias("model"), F.col("text").alias("prompt")).dropDuplicates(["id"])
+    whole = F.to_json(F.struct("conv_id", "turn", "text"), {"ignoreNullFields": "false"})
+    return u.select("conv_id", "turn", "text").distinct().select(
+        F.xxhash64(whole).alias("id"), F.lit(model).alias("model"), F.col("text").alias("prompt"))
 
 
 def run_batch_inference(spark: SparkSession, prompts: DataFrame, factory: Callable[[], Backend],

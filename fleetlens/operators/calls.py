@@ -147,8 +147,8 @@ def error_bursts(calls: DataFrame, span_s: int = 3600, min_calls: int = 5,
     c = distinct_calls(calls, "cluster_id", "app", "ts").select(
         "call_id", "cluster_id", "app", "ts", "failed")
     w = trailing_window(c, ["cluster_id", "app"], "ts", span_s * 1_000_000, {
-        "window_calls": F.count(F.lit(1)),
-        "window_failures": F.count_if(F.col("failed")),
+        "window_calls": F.lit(1),
+        "window_failures": F.coalesce(F.col("failed"), F.lit(False)).cast("int"),
     })
     return (w.filter((F.col("window_calls") >= min_calls)
                      & (F.col("window_failures") > F.lit(max_rate) * F.col("window_calls")))

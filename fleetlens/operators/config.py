@@ -18,7 +18,7 @@ from fleetlens.functions.quantity import cpu_millicores, malformed, memory_bytes
 BLANK = r"^\s*$"
 # A valid application name: 1 to 63 lower-case letters, digits and hyphens,
 # starting and ending with a letter or digit.
-NAME_PATTERN = r"^[a-z0-9]([a-z0-9-]{0,61}[a-z0-9])?$"
+NAME_PATTERN = r"^[a-z0-9]([a-z0-9-]{0,61}[a-z0-9])?\z"
 
 
 def _blank(col: Column) -> Column:
@@ -301,7 +301,7 @@ def audit_project_access(applications: DataFrame, clusters: DataFrame) -> DataFr
                                        F.col("project").alias("value")))
     grants = project_allowlist(clusters)
     used_ns = a.select("cluster_id", "project", F.col("target_namespace").alias("value"))
-    used_repo = a.select("cluster_id", "project", F.col("helm_repo_url").alias("value"))
+    used_repo = a.filter(~_blank(F.col("helm_chart"))).select("cluster_id", "project", F.col("helm_repo_url").alias("value"))
     unused_ns = (grants.filter(F.col("kind") == "namespace").drop("kind")
                  .join(used_ns, ["cluster_id", "project", "value"], "left_anti")
                  .select("cluster_id", "project", F.lit("unused_namespace").alias("finding"),

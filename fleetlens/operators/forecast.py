@@ -1,9 +1,9 @@
 """Cost forecast per cluster and namespace from daily cost history.
 
-Each series is summarised by the moments of (day index, cost) in one
-aggregation, the least-squares line through its history is solved in closed
-form, and the next days are projected from it, never below zero. A series
-with one day of history is projected flat.
+A series runs from its first day with cost to the last day of the whole
+history; days without samples cost nothing. One aggregation sums it up, the
+least-squares line through its days is solved in closed form, and the next days
+are projected from it, never below zero. A series of one day is projected flat.
 """
 
 from __future__ import annotations
@@ -16,17 +16,18 @@ from fleetlens.operators.cost import daily_cost
 
 def cost_forecast(usage: DataFrame, clusters: DataFrame, horizon_days: int = 7,
                   unique: bool = False) -> DataFrame:
-    """Forecast daily cost for the ``horizon_days`` after each series' last day."""
+    """Forecast daily cost for the ``horizon_days`` after the history's last day."""
     d = daily_cost(usage, clusters, unique).filter(F.col("namespace").isNotNull())
-    d = d.select("cluster_id", "namespace", "day", F.col("cost").cast("double").alias("y"),
-                 F.unix_date("day").cast("double").alias("x"))
     m = d.groupBy("cluster_id", "namespace").agg(
-        F.count(F.lit(1)).alias("history_days"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
-        F.var_pop("x").alias("vxx"), F.covar_pop("x", "y").alias("vxy"),
-        F.max("day").alias("last_day"))
-    slope = F.when(F.col("vxx") > 0, F.col("vxy") / F.col("vxx")).otherwise(F.lit(0.0))
+        F.min("day").alias("first_day"), F.sum(F.col("cost").cast("double")).alias("total"),
+        F.sum(F.col("cost").cast("double") * F.datediff("day", F.lit("1970-01-01"))).alias("moment"))
+    m = m.withColumn("last_day", d.agg(F.max("day")).scalar())
+    n = F.col("history_days").cast("double")
+    middle = (F.unix_date("first_day") + F.unix_date("last_day")) / 2.0
+    m = m.withColumn("history_days", (F.datediff("last_day", "first_day") + 1).cast("long"))
+    slope = F.when(n > 1, 12 * (F.col("moment") - middle * F.col("total")) / (n * (n * n - 1))).otherwise(0.0)
     m = m.withColumn("slope", slope).withColumn(
-        "intercept", F.col("my") - F.col("slope") * F.col("mx"))
+        "intercept", F.col("total") / n - F.col("slope") * middle)
     future = m.withColumn("day", F.explode(F.sequence(F.date_add("last_day", 1),
                                                       F.date_add("last_day", horizon_days))))
     value = F.col("intercept") + F.col("slope") * F.unix_date("day").cast("double")

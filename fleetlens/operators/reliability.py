@@ -159,11 +159,10 @@ def drift_episodes(sync_log: DataFrame) -> DataFrame:
     s = sync_log.filter(F.col("sync_status").isin("Synced", "OutOfSync")).select(
         "cluster_id", "app", "ts", "event_id", "sync_status")
     w = Window.partitionBy("cluster_id", "app").orderBy("ts", "event_id")
-    s = s.withColumn("prev", F.lag("sync_status").over(w)).withColumn(
-        "healed_at", F.min(F.when(F.col("sync_status") == "Synced", F.col("ts"))).over(
-            w.rowsBetween(1, Window.unboundedFollowing)))
-    starts = s.filter((F.col("sync_status") == "OutOfSync")
-                      & (F.col("prev").isNull() | (F.col("prev") == "Synced")))
+    changes = (s.withColumn("prev", F.lag("sync_status").over(w))
+               .filter(~F.col("sync_status").eqNullSafe(F.col("prev"))))
+    starts = (changes.withColumn("healed_at", F.lead("ts").over(w))
+              .filter(F.col("sync_status") == "OutOfSync"))
     return starts.select("cluster_id", "app", F.col("ts").alias("started_at"), "healed_at",
                          _seconds_between(F.col("healed_at"), F.col("ts")).alias("heal_s"))
 

@@ -31,5 +31,6 @@ SELECT DISTINCT * FROM (
     AND NOT EXISTS (SELECT 1 FROM cur c WHERE c.cluster_id = a.cluster_id AND c.project = a.project AND c.target_namespace = a.value)
   UNION ALL
   SELECT a.cluster_id, a.project, 'unused_chart_repo', NULL, a.value FROM allow a WHERE a.kind = 'chart_repo'
-    AND NOT EXISTS (SELECT 1 FROM cur c WHERE c.cluster_id = a.cluster_id AND c.project = a.project AND c.helm_repo_url = a.value)
+    AND NOT EXISTS (SELECT 1 FROM cur c WHERE c.cluster_id = a.cluster_id AND c.project = a.project AND c.helm_repo_url = a.value
+                      AND NOT regexp_matches(coalesce(c.helm_chart, ''), '^\s*$'))
 )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.dedup import app_key, first_per_key
 from fleetlens.functions.quantity import cpu_millicores, memory_bytes
+from fleetlens.operators.config import current_applications
 from fleetlens.session import ship_package
 from fleetlens.sources.yaml_docs import flatten_batches, manifest_batches
 
@@ -105,6 +106,43 @@ def diff_leaves(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
             .filter(F.col("change").isNotNull()))
 
 
+def documented_values_drift(applications: DataFrame) -> DataFrame:
+    """Leaves in which an application's current chart values and the documented
+    values of its chart disagree: ``undocumented``, ``not_deployed`` or
+    ``different``. Secret leaves are listed without their values.
+
+    A chart's documented values are those of its first valid record. Each distinct
+    values text is parsed once.
+    """
+    ship_package(applications.sparkSession)
+    has_values = (F.col("helm_chart") != "") & F.col("helm_values").isNotNull()
+    texts = applications.filter(has_values).select("helm_values").distinct().select(
+        F.sha2("helm_values", 256).alias("text"), "helm_values")
+    leaves = texts.mapInPandas(lambda it: flatten_batches(it, "helm_values", ["text"]),
+                               "text string, path string, value string, error string")
+    bad = leaves.filter("error is not null").select("text")
+    leaves = leaves.filter("error is null").drop("error")
+
+    def valid(records: DataFrame) -> DataFrame:
+        return (records.filter(has_values).withColumn("text", F.sha2("helm_values", 256))
+                .join(bad, "text", "left_anti"))
+
+    documented = first_per_key(valid(applications), ["helm_chart"],
+                               [F.col(c).asc() for c in ("observed_at", "cluster_id", "helm_values")])
+    documented = documented.select("helm_chart", "text").join(leaves, "text").drop("text")
+    current = valid(current_applications(applications)).select("cluster_id", "app", "helm_chart", "text")
+    keys = ["cluster_id", "app", "helm_chart"]
+    found = diff_leaves(current.drop("text").join(documented, "helm_chart"),
+                        current.join(leaves, "text").drop("text"), keys)
+    names = F.create_map(*map(F.lit, ("added", "undocumented", "removed", "not_deployed",
+                                      "changed", "different")))
+    shown = ~secret_leaf(F.col("path"))
+    return found.select("cluster_id", "app", "path", F.col("helm_chart").alias("chart"),
+                        names[F.col("change")].alias("finding"),
+                        F.when(shown, F.col("old_value")).alias("documented"),
+                        F.when(shown, F.col("new_value")).alias("deployed"))
+
+
 def manifest_documents(manifest_files: DataFrame) -> DataFrame:
     """One row per non-blank document of every manifest file; malformed and
     kind-less documents are kept as rows with ok false and an error."""

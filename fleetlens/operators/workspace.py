@@ -2,7 +2,8 @@
 
 A workspace with ``cpu_count`` cores and ``memory_gb`` GB gets cores × 1024
 CPU shares and GB × 1024 MiB; a stopped workspace (``start_count`` 0) uses
-nothing. Usage is summed per owner and Docker mode.
+nothing. Usage is summed per owner and Docker mode. An interval without a length
+is still open and counts from the next load on.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ MIB_PER_GB = 1024
 
 
 def workspace_usage(sessions: DataFrame) -> DataFrame:
-    """CPU-share-seconds and MiB-seconds per (owner_id, docker_mode) from
-    sessions with duration_s, cpu_count, memory_gb and start_count."""
+    """CPU-share-seconds and MiB-seconds per (owner, docker_mode) from sessions
+    with duration_s, cpu_count, memory_gb and start_count; settings left out have
+    their defaults."""
     running = F.coalesce(F.col("start_count"), F.lit(0)) > 0
     secs = F.when(running, F.coalesce("duration_s", F.lit(0))).otherwise(F.lit(0))
-    return sessions.groupBy("owner_id", "docker_mode").agg(
-        F.sum(secs * F.col("cpu_count") * CPU_SHARES_PER_CORE).alias("cpu_share_seconds"),
-        F.sum(secs * F.col("memory_gb") * MIB_PER_GB).alias("mib_seconds"),
+    return sessions.groupBy("owner", F.coalesce("docker_mode", F.lit("dood")).alias("docker_mode")).agg(
+        F.sum(secs * F.coalesce("cpu_count", F.lit(4)) * CPU_SHARES_PER_CORE).alias("cpu_share_seconds"),
+        F.sum(secs * F.coalesce("memory_gb", F.lit(8)) * MIB_PER_GB).alias("mib_seconds"),
         F.count(F.lit(1)).alias("sessions"))

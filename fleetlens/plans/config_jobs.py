@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import config, network
+from fleetlens.operators import config, network, workspace
 from fleetlens.sources.tables import read_table
 
 
@@ -98,3 +98,8 @@ def audit_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peering_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of networks connected by peerings."""
     return network.peering_groups(read_table(spark, tables_dir, "networks"))
+
+
+def workspace_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU and memory use of developer workspaces per owner and Docker mode."""
+    return workspace.workspace_usage(read_table(spark, tables_dir, "workspace_sessions"))

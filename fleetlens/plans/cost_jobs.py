@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import cost, usage
+from fleetlens.session import shared_folder
+from fleetlens.sources.sinks import read_runs, write_run
 from fleetlens.sources.tables import read_table
 
 
@@ -14,10 +16,14 @@ def allocate_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "clusters"))
 
 
-def daily_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cost per cluster, namespace and day, with a cluster total per day."""
-    return cost.daily_cost(read_table(spark, tables_dir, "pod_usage"),
-                           read_table(spark, tables_dir, "clusters"))
+def daily_cost_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Cost per cluster, namespace and day, with a cluster total per day; stored by
+    day under ``output``, or a new shared folder, and read back."""
+    report = cost.daily_cost(read_table(spark, tables_dir, "pod_usage"),
+                             read_table(spark, tables_dir, "clusters"))
+    output = output or shared_folder(spark, "daily_cost")
+    write_run(report, output)
+    return read_runs(spark, output, report.schema)
 
 
 def idle_cost(spark: SparkSession, tables_dir: str) -> DataFrame:

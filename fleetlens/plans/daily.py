@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.operators import cost, ingest
+from fleetlens.sources.sinks import read_runs, write_run
 from fleetlens.sources.tables import SCHEMAS, read_table
 
 INGESTS = {
@@ -27,7 +28,14 @@ INGESTS = {
 
 
 def _days(df: DataFrame, days: Sequence[dt.date] | None) -> DataFrame:
-    return df if days is None else df.filter(F.to_date("ts").isin(*days))
+    """Rows of ``days``, by bounds on ``ts`` that Parquet files can be skipped by."""
+    if days is None:
+        return df
+    inside = F.lit(False)
+    for day in days:
+        start = F.lit(day).cast("timestamp")
+        inside |= (F.col("ts") >= start) & (F.col("ts") < start + F.expr("INTERVAL 1 DAY"))
+    return df.filter(inside)
 
 
 def refresh_days(spark: SparkSession, raw_dir: str, out_dir: str,
@@ -38,13 +46,13 @@ def refresh_days(spark: SparkSession, raw_dir: str, out_dir: str,
     for table, job in INGESTS.items():
         result = job(_days(read_table(spark, raw_dir, table), days))
         clean = os.path.join(out_dir, "clean", table)
-        result.write(clean, os.path.join(out_dir, "quarantine", table))
+        result.write(clean, os.path.join(out_dir, "quarantine", table), days)
         written[table] = clean
     usage_schema = T.StructType([*SCHEMAS["pod_usage"].fields, T.StructField("day", T.DateType())])
-    clean_usage = spark.read.schema(usage_schema).parquet(written["pod_usage"])
+    clean_usage = read_runs(spark, written["pod_usage"], usage_schema)
     if days is not None:
         clean_usage = clean_usage.filter(F.col("day").isin(*days))
     report = cost.daily_cost(clean_usage, read_table(spark, raw_dir, "clusters"), unique=True)
     written["daily_cost_report"] = os.path.join(out_dir, "reports", "daily_cost")
-    cost.write_daily_cost_report(report, written["daily_cost_report"])
+    write_run(report, written["daily_cost_report"], days=days)
     return written

@@ -45,9 +45,10 @@ def fleet_config_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         _findings(config.audit_project_access(apps, clusters), "audit_project_access",
                   F.col("finding"), "cluster", F.col("cluster_id"),
                   F.coalesce("app", "project"), F.col("value")),
-        _findings(config.normalize_resources(pods).filter(F.col("malformed") | F.col("req_over_limit")),
-                  "normalize_resources",
-                  F.when(F.col("malformed"), "malformed_quantity").otherwise("request_over_limit"),
+        _findings(config.normalize_resources(pods).withColumn("finding", F.explode(F.array_compact(F.array(
+                      F.when(F.col("malformed"), "malformed_quantity"),
+                      F.when(F.col("req_over_limit"), "request_over_limit"))))),
+                  "normalize_resources", F.col("finding"),
                   "pod", F.col("pod_id"), F.col("container"), F.lit(None)),
         _findings(config.audit_pins(pods, apps).filter(F.col("pin_class").isin("floating", "missing")),
                   "audit_pins", F.concat(F.lit("pin_"), F.col("pin_class")), "fleet", F.lit(None),

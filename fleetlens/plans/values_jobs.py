@@ -31,3 +31,8 @@ def manifest_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resource_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared requests and limits × replicas of Git deployments, with subtotals."""
     return values.resource_footprint(read_table(spark, tables_dir, "manifest_files"))
+
+
+def documented_values_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings in which deployed chart values depart from the documented ones."""
+    return values.documented_values_drift(read_table(spark, tables_dir, "applications"))

@@ -100,6 +100,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "container_logs": _struct(
         ("log_id", _L), ("ts", _TS), ("cluster_id", _L), ("pod_id", _L),
         ("container", _S), ("stream", _S), ("line", _S)),
+    "workspace_sessions": _struct(
+        ("session_id", _L), ("ts", _TS), ("owner", _S), ("workspace", _S), ("docker_mode", _S),
+        ("cpu_count", _L), ("memory_gb", _L), ("start_count", _L), ("duration_s", _L)),
     "conversations": _struct(
         ("conv_id", _L), ("turn", _L), ("role", _S), ("text", _S)),
 }

@@ -15,6 +15,28 @@ import pandas as pd
 import yaml
 
 
+class TextKeyLoader(yaml.SafeLoader):
+    """Reads mapping keys as the text they are written as: ``on`` is no boolean."""
+
+    def construct_object(self, node, deep=False):
+        if isinstance(node, yaml.MappingNode):
+            self.flatten_mapping(node)
+            for key, _ in node.value:
+                if isinstance(key, yaml.ScalarNode):
+                    key.tag = "tag:yaml.org,2002:str"
+        return super().construct_object(node, deep)
+
+
+#: What a text that is no valid YAML document raises: besides syntax errors,
+#: impossible dates and numbers, keys that are collections, and endless nesting.
+PARSE_ERRORS = (yaml.YAMLError, ValueError, TypeError, OverflowError, RecursionError)
+
+
+def parse(text: str):
+    """The first document of ``text``."""
+    return yaml.load(text, Loader=TextKeyLoader)
+
+
 def _scalar_text(value) -> str | None:
     if value is None:
         return None
@@ -52,10 +74,10 @@ def flatten_batches(batches: Iterator[pd.DataFrame], text_col: str,
         keys = pdf[key_cols].to_dict("records")
         for key, text in zip(keys, pdf[text_col]):
             try:
-                rows = list(leaves(yaml.safe_load(text))) if text is not None else []
+                rows = list(leaves(parse(text))) if text is not None else []
                 err = None
-            except yaml.YAMLError as exc:
-                rows, err = [(None, None)], f"{type(exc).__name__}: {str(exc)[:200]}"
+            except PARSE_ERRORS as exc:
+                rows, err = [(None, None)], f"{type(exc).__name__}: {exc}"
             for path, value in rows:
                 for c in key_cols:
                     out[c].append(key[c])
@@ -95,9 +117,10 @@ def parse_manifest(text: str) -> dict:
     """kind, namespace, name, JSON body, ok and error of one document."""
     bad = {"kind": None, "namespace": None, "name": None, "body": None, "ok": False}
     try:
-        doc = yaml.safe_load(text)
-    except yaml.YAMLError as exc:
-        return {**bad, "error": f"{type(exc).__name__}: {str(exc)[:200]}"}
+        doc = parse(text)
+        body = json.dumps(doc, default=_json_default, sort_keys=True)
+    except PARSE_ERRORS as exc:
+        return {**bad, "error": f"{type(exc).__name__}: {exc}"}
     if not isinstance(doc, dict):
         return {**bad, "error": f"document is a {type(doc).__name__}, not a mapping"}
     if doc.get("kind") is None:
@@ -105,7 +128,7 @@ def parse_manifest(text: str) -> dict:
     meta = doc.get("metadata") if isinstance(doc.get("metadata"), dict) else {}
     return {"kind": _text(doc.get("kind")), "namespace": _text(meta.get("namespace")),
             "name": _text(meta.get("name")),
-            "body": json.dumps(doc, default=_json_default, sort_keys=True), "ok": True,
+            "body": body, "ok": True,
             "error": None}
 
 

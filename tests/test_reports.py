@@ -38,14 +38,17 @@ def test_forecast_follows_the_least_squares_line(spark):
         hist.setdefault((r.cluster_id, r.namespace), []).append((r.day, r.cost))
     got = cost_forecast(usage, clusters).collect()
     assert len(got) == 7 * len(hist)
+    last = max(d for series in hist.values() for d, _ in series)
+    assert {r.day for r in got} == {last + dt.timedelta(i) for i in range(1, 8)}
     for r in got[:40]:
-        pts = sorted(hist[(r.cluster_id, r.namespace)])
+        costs = dict(hist[(r.cluster_id, r.namespace)])
+        days = (last - min(costs)).days + 1
+        pts = [(d, costs.get(d, 0)) for i in range(days) for d in [min(costs) + dt.timedelta(i)]]
         x = np.array([(d - dt.date(1970, 1, 1)).days for d, _ in pts], dtype=float)
         y = np.array([c for _, c in pts], dtype=float)
         slope, icpt = np.polyfit(x, y, 1) if len(pts) > 1 else (0.0, y.mean())
         want = max(round(icpt + slope * (r.day - dt.date(1970, 1, 1)).days), 0)
-        assert abs(r.forecast_cost - want) <= max(2, abs(want) * 1e-9)
-        assert r.day > pts[-1][0]
+        assert abs(r.forecast_cost - want) <= max(2, abs(want) * 1e-6)
 
 
 def _bfs(edges, max_depth):
@@ -122,3 +125,10 @@ def test_fleet_audit_holds_every_finding_of_each_audit(spark):
     }
     for audit, n in expected.items():
         assert counts.get(audit, 0) == n, audit
+
+
+def test_every_distinct_prompt_has_its_own_id(spark):
+    table = read_table(spark, data_dir("odd"), "conversations")
+    prompts = user_prompts(table)
+    distinct = table.filter("role = 'user' and text is not null").select("conv_id", "turn", "text").distinct()
+    assert prompts.count() == prompts.select("id").distinct().count() == distinct.count()

@@ -46,9 +46,9 @@ def test_workspace_usage_counts_stopped_as_zero(spark):
     # made-up workspace sessions for the test
     rows = [(1, "dind", 100, 2, 4, 1), (1, "dind", 50, 2, 4, 0), (1, "dood", 10, 1, 2, 1),
             (2, "dind", None, 4, 8, 1)]
-    df = spark.createDataFrame(rows, "owner_id bigint, docker_mode string, duration_s bigint, "
+    df = spark.createDataFrame(rows, "owner bigint, docker_mode string, duration_s bigint, "
                                      "cpu_count bigint, memory_gb bigint, start_count bigint")
-    got = {(r.owner_id, r.docker_mode): (r.cpu_share_seconds, r.mib_seconds)
+    got = {(r.owner, r.docker_mode): (r.cpu_share_seconds, r.mib_seconds)
            for r in workspace_usage(df).collect()}
     assert got == {(1, "dind"): (100 * 2 * 1024, 100 * 4 * 1024), (1, "dood"): (10 * 1024, 10 * 2 * 1024),
                    (2, "dind"): (0, 0)}

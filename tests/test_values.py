@@ -285,3 +285,24 @@ def test_masking_honours_sensitive_flags(spark):
     got = {r.path: r.value for r in values.mask_values(leaves).collect()}
     assert got == {"/db/host": "db.internal", "/db/dsn": "***", "/auth/apiToken": "***",
                    "/replicas": "2"}
+
+
+def test_odd_yaml_gives_rows_instead_of_failing():
+    from fleetlens.sources import yaml_docs
+    for text in ("d: 2024-02-30", "a: {[1, 2]: 3}", "a: b: c"):  # made up to be invalid
+        assert yaml_docs.parse_manifest("kind: X\n" + text)["error"]
+    assert dict(yaml_docs.leaves(yaml_docs.parse("on: 1\n7: {yes: a}"))) == {"/on": "1", "/7/yes": "a"}
+    assert yaml_docs.parse_manifest("kind: X\non: 1\n3: 4")["ok"]
+
+
+def test_documented_values_drift(spark):
+    from fleetlens.operators.values import documented_values_drift
+    rows = [(1, "a", "web", "x: 1\ny: 2\ntoken: made-up", 1), (2, "b", "web", "x: 1\ny: 3\nz: 4", 2),
+            (2, "c", "web", "x: 1\ny: 2\ntoken: made-up", 3), (3, "d", "web", "a: b: c", 0),
+            (3, "e", "", "q: 1", 0)]
+    apps = spark.createDataFrame(rows, "cluster_id long, name string, helm_chart string, "
+                                 "helm_values string, at int").selectExpr("*", "timestamp_seconds(at) observed_at")
+    got = {(r.app, r.path, r.finding, r.documented, r.deployed)
+           for r in documented_values_drift(apps).collect()}
+    assert got == {("b", "/y", "different", "2", "3"), ("b", "/z", "undocumented", None, "4"),
+                   ("b", "/token", "not_deployed", None, None)}
