@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (bpe, decontaminate, lines, paragraphs, quality, simhash, token_store, topk,
-                           toxicity)
+from fleetlens.llm import (bpe, decontaminate, lines, paragraphs, quality, simhash, suffixes,
+                           token_store, topk, toxicity)
 from fleetlens.llm.frames import pick, read_table, shared_folder
 from fleetlens.llm.labels import in_fold
 
@@ -102,3 +102,10 @@ def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the paragraphs that repeat earlier ones, exactly or nearly."""
     found = paragraphs.near_paragraphs(read_table(spark, tables_dir, "documents"))
     return paragraphs.repeats_by_document(found)
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings that earlier documents hold."""
+    kept = suffixes.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -7,6 +7,8 @@ filter knows can be repeats; they alone are shuffled and counted exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -31,7 +33,7 @@ def line_keys(text: bytes) -> list[bytes]:
     return [line.strip(_SPACE).lower() for line in text.split(b"\n")]
 
 
-def _places(keys: list[bytes], bits: int) -> np.ndarray:
+def filter_places(keys: list[bytes], bits: int) -> np.ndarray:
     """The filter bits of every key, one row per key."""
     codes = np.frombuffer(b"".join(map(xxhash.xxh128_digest, keys)), ">u8").reshape(-1, 2)
     codes = codes.astype(np.uint64)
@@ -39,7 +41,7 @@ def _places(keys: list[bytes], bits: int) -> np.ndarray:
     return (codes[:, :1] + steps * (codes[:, 1:] | np.uint64(1))) % np.uint64(bits)
 
 
-def _test(held: np.ndarray, places: np.ndarray) -> np.ndarray:
+def test_filter(held: np.ndarray, places: np.ndarray) -> np.ndarray:
     bits = held[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1
     return bits.astype(bool).all(axis=1)
 
@@ -49,8 +51,9 @@ def _set(held: np.ndarray, places: np.ndarray) -> None:
     np.bitwise_or.at(held, flat >> np.uint64(3), np.uint8(1) << (flat & np.uint64(7)).astype(np.uint8))
 
 
-def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS) -> bytes:
-    """A Bloom filter of all line keys that at least two documents hold.
+def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS,
+                    keys_of: Callable[[bytes], Iterable[bytes]] = line_keys) -> bytes:
+    """A Bloom filter of all keys, by default of lines, that two or more documents hold.
 
     Tasks fill both filters from their own documents. Merging two pairs marks as
     repeated what either knows as such and what both have seen.
@@ -61,14 +64,14 @@ def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS) -> bytes:
     def fill(batches):
         once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in small_batches(batches):
-            keys = [k for t in text_bytes(batch["text"]) for k in set(line_keys(t)) if k]
+            keys = [k for t in text_bytes(batch["text"]) for k in set(keys_of(t)) if k]
             if keys:
                 order = sorted(keys)
                 inside = [a for a, b in zip(order, order[1:]) if a == b]
-                places = _places(keys, bits)
-                _set(twice, places[_test(once, places)])
+                places = filter_places(keys, bits)
+                _set(twice, places[test_filter(once, places)])
                 if inside:
-                    _set(twice, _places(inside, bits))
+                    _set(twice, filter_places(inside, bits))
                 _set(once, places)
         pack = zstandard.ZstdCompressor(level=1).compress
         task = TaskContext.get().partitionId()
@@ -131,7 +134,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
                 if key:
                     at.setdefault(key, []).append(i)
             if at:
-                known = _test(held, _places([*at], bits)).tolist()
+                known = test_filter(held, filter_places([*at], bits)).tolist()
                 out += [(row, code, *item) for item, k in zip(at.items(), known) if k]
         columns = zip(*out) if out else ((), (), (), ())
         types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32()))
