@@ -138,6 +138,13 @@ def _earlier(group: list[tuple[bytes, bytes, int, int, int]]) -> Iterator[tuple[
     rows (suffix, bytes before it, id, text hash, position) with one anchor."""
     if len({row[2] for row in group}) < 2:
         return
+    if all(row[:2] == group[0][:2] for row in group):  # whole copies: one answer for all
+        least, most = LENGTH - len(group[0][0]), len(group[0][1])
+        source = min(row[2] for row in group)
+        for _, _, doc, code, at in group if least <= most else ():
+            if doc > source:
+                yield doc, code, at - most, at - least + LENGTH
+        return
     open_at: dict[int, int] = {}
     for back in range(_REACH, -2, -1):
         first: dict[bytes, int] = {}
