@@ -17,6 +17,7 @@ import re
 import struct
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -29,8 +30,8 @@ from fleetlens.llm.frames import map_arrow, pick
 #: Splits text into the units that are merged separately; belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct pieces whose ids one worker keeps, about 200 bytes each.
-CACHED_PIECES = 600_000
+#: Distinct pieces whose ids one worker keeps, some hundred bytes each.
+CACHED_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -86,9 +87,9 @@ class PieceEncoder:
         parts = self.pieces(text)
         new = set(parts).difference(self.known)
         if new:
-            if len(self.known) > CACHED_PIECES:
-                self.known.clear()
-                new = set(parts)
+            if len(self.known) > CACHED_PIECES:  # frequent pieces were met first
+                self.known = dict(islice(self.known.items(), CACHED_PIECES // 2))
+                new = set(parts).difference(self.known)
             self._learn(new)
         return b"".join(map(self.known.__getitem__, parts))
 
