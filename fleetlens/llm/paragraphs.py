@@ -5,6 +5,10 @@ joined first. Of the others, those whose signatures agree in a band are compared
 exactly: first with one representative of the band's bucket, then, if they differ
 from it, with the rest of the bucket. Similar paragraphs form groups over any
 number of steps, and only the first paragraph of a group is kept.
+
+Long lines can share a passage and still differ as a whole. They are therefore also
+read as overlapping passages, which begin where the words themselves tell, so that
+equal text gives equal passages wherever it stands.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from fleetlens.llm.graph import components
 
 SHINGLE = 5
 _ROWS = 3  # signature values per band
+#: Two lines that share this many words in a row share a passage.
+SHARED_WORDS = 50
+PASSAGE_WORDS = 20
 
 
 def bands_for(similarity: float, recall: float = 0.998, rows: int = _ROWS) -> int:
@@ -40,6 +47,19 @@ def _shingles(words: list[bytes]) -> list[bytes]:
     return [*map(b" ".join, zip(*(words[i:] for i in range(SHINGLE))))]
 
 
+def passage_starts(words: list[bytes]) -> list[int]:
+    """Where the passages of a line begin: at the least hash of three words among
+    all places from which a shared stretch could hold a whole passage."""
+    reach = SHARED_WORDS - PASSAGE_WORDS + 1
+    if len(words) < SHARED_WORDS:
+        return []
+    code = np.array([*map(xxhash.xxh64_intdigest, words)], np.uint64)
+    code = (code[:-2] * np.uint64(3) + code[1:-1]) * np.uint64(5) + code[2:]
+    code = (code ^ code >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    near = np.lib.stride_tricks.sliding_window_view(code[:len(words) - PASSAGE_WORDS + 1], reach)
+    return np.unique(near.argmin(axis=1) + np.arange(len(near))).tolist()
+
+
 def _signatures(paragraphs: list[list[bytes]], bands: int) -> np.ndarray:
     """One hash per band for every paragraph."""
     parts = [_shingles(words) for words in paragraphs]
@@ -56,7 +76,10 @@ def _signatures(paragraphs: list[list[bytes]], bands: int) -> np.ndarray:
 
 def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 20) -> DataFrame:
     """Every paragraph with its group: ``doc_id``, ``line`` (its number in the
-    text), ``group_id``, ``first_doc`` and ``first_line`` (the kept paragraph).
+    text), ``start``, ``group_id``, ``first_doc``, ``first_line`` and ``first_start``
+    (the kept paragraph). ``start`` is NULL for whole lines; passages of
+    ``PASSAGE_WORDS`` words inside long lines have rows of their own, with the
+    number of their first word, and are grouped where they are equal.
 
     Words are runs without ASCII white space, A-Z in lower case; similarity is the
     Jaccard coefficient of their five-word shingles. Every document has a row with
@@ -71,19 +94,23 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [(i, line, words) for i, text in enumerate(text_bytes(batch["text"]))
                  for line, words in _paragraphs(text, min_words)]
+        inner = [(i, line, at, _key(words[at:at + PASSAGE_WORDS])) for i, line, words in found
+                 for at in passage_starts(words)]
         ids, n = batch["doc_id"].to_pylist(), batch.num_rows
         keys = [_key(words) for _, _, words in found]
         marks = _signatures([w for _, _, w in found], bands).view(np.int64).tolist() if found else []
         return pa.record_batch(
-            [pa.array([*ids, *(ids[i] for i, _, _ in found)], pa.int64()),
-             pa.array([*repeat(None, n), *(line for _, line, _ in found)], pa.int32()),
-             pa.array([*repeat(None, n), *keys], pa.int64()),
-             pa.array([*repeat(None, n), *marks], pa.list_(pa.int64()))],
-            names=["doc_id", "line", "para", "bands"])
-
-    places = materialize(map_arrow(docs, sign, "doc_id long, line int, para long, bands array<long>"),
+            [pa.array([*ids, *(ids[i] for i, *_ in found), *(ids[i] for i, *_ in inner)], pa.int64()),
+             pa.array([*repeat(None, n), *(r[1] for r in found), *(r[1] for r in inner)], pa.int32()),
+             pa.array([*repeat(None, n + len(found)), *(r[2] for r in inner)], pa.int32()),
+             pa.array([*repeat(None, n), *keys, *(r[3] for r in inner)], pa.int64()),
+             pa.array([*repeat(None, n), *marks, *repeat(None, len(inner))], pa.list_(pa.int64()))],
+            names=["doc_id", "line", "start", "para", "bands"])
+
+    places = materialize(map_arrow(docs, sign, "doc_id long, line int, start int, para long, "
+                                              "bands array<long>"),
                          "paragraphs")
-    distinct = places.filter("para is not null").groupBy("para").agg(F.first("bands").alias("bands"))
+    distinct = places.filter("bands is not null").groupBy("para").agg(F.first("bands").alias("bands"))
     members = distinct.select("para", F.posexplode("bands").alias("band", "mark"))
     buckets = members.groupBy("band", "mark").agg(F.min("para").alias("leader"), F.count("*").alias("n"))
     met = materialize(members.join(buckets.filter("n > 1"), ["band", "mark"]), "buckets")
@@ -101,11 +128,11 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     grouped = (places.drop("bands").join(roots.withColumnRenamed("node", "para"), "para", "left")
                .withColumn("group_id", F.coalesce("root", "para")))
     first = (grouped.filter("para is not null").groupBy("group_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line", "start"))
                   .alias("first")))
     return grouped.join(first, "group_id", "left").select(
-        "doc_id", "line", "group_id", F.col("first.doc_id").alias("first_doc"),
-        F.col("first.line").alias("first_line"))
+        "doc_id", "line", "start", "group_id", F.col("first.doc_id").alias("first_doc"),
+        F.col("first.line").alias("first_line"), F.col("first.start").alias("first_start"))
 
 
 def _key(words: list[bytes]) -> int:
@@ -142,12 +169,18 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
 
 def repeats_by_document(found: DataFrame) -> DataFrame:
-    """Result of :func:`near_paragraphs` per document: ``doc_id``, ``n_paragraphs``,
-    ``n_repeated`` (those that are not the first of their group), ``lines`` (their
-    numbers) and ``first_docs`` (documents that hold the first ones)."""
+    """Result of :func:`near_paragraphs` per document: ``doc_id``, ``n_paragraphs``
+    (whole lines), ``n_repeated`` (those that are not the first of their group),
+    ``lines`` (their numbers), ``n_passages`` (passages inside long lines that are
+    not the first of their group) and ``first_docs`` (documents that hold the first
+    ones of either)."""
+    whole = F.col("start").isNull()
     repeated = F.col("line").isNotNull() & ~(F.col("doc_id").eqNullSafe(F.col("first_doc"))
-                                            & (F.col("line") == F.col("first_line")))
+                                            & (F.col("line") == F.col("first_line"))
+                                            & F.col("start").eqNullSafe(F.col("first_start")))
     return found.groupBy("doc_id").agg(
-        F.count("line").alias("n_paragraphs"), F.count(F.when(repeated, 1)).alias("n_repeated"),
-        F.array_sort(F.collect_set(F.when(repeated, F.col("line")))).alias("lines"),
+        F.count(F.when(whole, F.col("line"))).alias("n_paragraphs"),
+        F.count(F.when(repeated & whole, 1)).alias("n_repeated"),
+        F.array_sort(F.collect_set(F.when(repeated & whole, F.col("line")))).alias("lines"),
+        F.count(F.when(repeated & ~whole, 1)).alias("n_passages"),
         F.array_sort(F.collect_set(F.when(repeated, F.col("first_doc")))).alias("first_docs"))

@@ -37,7 +37,8 @@ def test_groups_equal_brute_force(spark):
             lines.append(" ".join(words))
         rows.append((i, "\n".join([*lines, "short line"])))
     got = {(r.doc_id, r.line): (r.first_doc, r.first_line)
-           for r in paragraphs.near_paragraphs(documents(spark, rows)).collect() if r.line is not None}
+           for r in paragraphs.near_paragraphs(documents(spark, rows)).collect()
+           if r.line is not None and r.start is None}
     assert got == slow_groups(rows)
     per_doc = paragraphs.repeats_by_document(paragraphs.near_paragraphs(documents(spark, rows))).collect()
     assert {r.doc_id for r in per_doc} == {i for i, _ in rows}
@@ -51,3 +52,15 @@ def test_rows_without_id_and_empty_table(spark):
     got = paragraphs.near_paragraphs(documents(spark, [(None, text), (4, text), (4, text)])).collect()
     assert {(r.first_doc, r.first_line) for r in got if r.line is not None} == {(4, 0)}
     assert paragraphs.near_paragraphs(documents(spark, [], 1)).count() == 0
+
+
+def test_passages_inside_long_lines_are_found(spark):
+    rng = random.Random(3)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    shared = [words(paragraphs.SHARED_WORDS) for _ in range(30)]
+    rows = [(2 * i + side, " ".join([*words(rng.randint(0, 90)), *passage, *words(rng.randint(0, 90))]))
+            for i, passage in enumerate(shared) for side in (0, 1)]
+    rows += [(i, " ".join(words(150))) for i in range(60, 80)]
+    found = paragraphs.repeats_by_document(paragraphs.near_paragraphs(documents(spark, rows)))
+    got = {r.doc_id: r.first_docs for r in found.collect()}
+    assert got == {i: [i - 1] if i < 60 and i % 2 else [] for i, _ in rows}
