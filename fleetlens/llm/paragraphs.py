@@ -2,8 +2,8 @@
 
 A paragraph is a line of at least ``min_words`` words. Equal paragraphs are
 joined first. Of the others, those whose signatures agree in a band are compared
-exactly: first with one representative of the band's bucket, then, if they differ
-from it, with the rest of the bucket. Similar paragraphs form groups over any
+exactly: first with one representative of the band's bucket, then, if nothing
+connects them with it, with the rest of the bucket. Similar paragraphs form groups over any
 number of steps, and only the first paragraph of a group is kept.
 
 Long lines can share a passage and still differ as a whole. They are therefore also
@@ -118,12 +118,19 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     texts = _shingle_sets(docs, met.select("para").distinct(), min_words)
     pairs = met.filter("para != leader").select(F.col("para").alias("a"), F.col("leader").alias("b"))
     led = materialize(_similar(pairs, texts, similarity), "similar")
-    apart = (met.filter("para != leader").withColumnsRenamed({"para": "a", "leader": "b"})
-             .join(led, ["a", "b"], "left_anti").select("band", "mark", "a", "b"))
-    rest = (apart.join(met.select("band", "mark", "para"), ["band", "mark"])
-            .filter("para != a and para != b")
+    # Members of the leader's component need no more links to each other; only those
+    # outside it are compared with the rest of the bucket.
+    known = components(led)
+    rooted = materialize(
+        met.join(known.toDF("para", "root"), "para", "left")
+        .join(known.toDF("leader", "leader_root"), "leader", "left")
+        .select("band", "mark", "para", F.coalesce("root", "para").alias("root"), "leader",
+                F.coalesce("leader_root", "leader").alias("leader_root")), "rooted")
+    apart = rooted.filter("root != leader_root").select("band", "mark", F.col("para").alias("a"),
+                                                        F.col("root").alias("a_root"))
+    rest = (apart.join(rooted.filter("para != leader"), ["band", "mark"]).filter("root != a_root")
             .select(F.greatest("a", "para").alias("a"), F.least("a", "para").alias("b")))
-    roots = components(led.unionByName(_similar(rest, texts, similarity)))
+    roots = components(known.toDF("a", "b").unionByName(_similar(rest, texts, similarity)))
 
     grouped = (places.drop("bands").join(roots.withColumnRenamed("node", "para"), "para", "left")
                .withColumn("group_id", F.coalesce("root", "para")))
