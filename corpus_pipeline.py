@@ -55,8 +55,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its very text."""
-    ranks = vocabulary("byte_bpe_50k.tiktoken")
-    return bpe.decode_bytes(bpe.encode_bytes(docs, ranks), ranks).select(
+    return bpe.encode_and_decode(docs, vocabulary("byte_bpe_50k.tiktoken")).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 

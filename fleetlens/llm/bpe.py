@@ -13,6 +13,7 @@ Token ids are stored packed: four bytes per id, little-endian and unsigned.
 from __future__ import annotations
 
 import base64
+import os
 import re
 import struct
 from collections.abc import Callable
@@ -33,6 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Distinct pieces whose ids one worker keeps, some hundred bytes each.
 CACHED_PIECES = 200_000
 
+_ENCODED = "doc_id long, token_ids binary, n_tokens long"
+_DECODED = f"{_ENCODED}, decoded binary"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file."""
@@ -78,6 +82,8 @@ class PieceEncoder:
     def __init__(self, tokenizer, pieces: Callable[[str], list[str]],
                  whole: Callable[[str], bool]):
         from tokenizers import Tokenizer
+        # a task has one core: the library's own threads would double its time and memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.merges = tokenizer, Tokenizer(tokenizer.model)
         self.pieces, self.whole, self.known = pieces, whole, {}
         self.characters = dict(enumerate(byte_characters()))
@@ -134,16 +140,18 @@ def word_encoder(definition: str) -> PieceEncoder:
                         lambda p: p.isalpha() and p.islower() and is_normalized("NFC", p))
 
 
-def _encode(docs: DataFrame, encoder: Callable[[], PieceEncoder], end: bytes = b"") -> DataFrame:
-    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode = encoder().encode
-        ids = [encode(t or "") + end for t in batch["text"].to_pylist()]
-        return pa.record_batch([batch["doc_id"], pa.array(ids, pa.binary()),
-                                pa.array([len(i) // 4 for i in ids], pa.int64())],
-                               names=["doc_id", "token_ids", "n_tokens"])
+def _encode(batch: pa.RecordBatch, encoder: PieceEncoder, end: bytes = b"") -> pa.RecordBatch:
+    ids = [encoder.encode(t or "") + end for t in batch["text"].to_pylist()]
+    return pa.record_batch([batch["doc_id"], pa.array(ids, pa.binary()),
+                            pa.array([len(i) // 4 for i in ids], pa.int64())],
+                           names=["doc_id", "token_ids", "n_tokens"])
+
 
-    return map_arrow(pick(docs, "doc_id", "text"), rows,
-                     "doc_id long, token_ids binary, n_tokens long")
+def _decode(batch: pa.RecordBatch, tokens: tuple[bytes, ...]) -> pa.RecordBatch:
+    texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+             for ids in batch["token_ids"].to_pylist()]
+    return pa.record_batch([*batch.columns, pa.array(texts, pa.binary())],
+                           names=[*batch.schema.names, "decoded"])
 
 
 def ordered_tokens(ranks: dict[bytes, int]) -> tuple[bytes, ...]:
@@ -159,7 +167,8 @@ def encode_bytes(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     ``n_tokens``. Special tokens have no meaning here; their names are plain text.
     NULL and empty texts give no ids. Repeated rows give repeated results."""
     tokens = ordered_tokens(read_ranks(ranks_path))
-    return _encode(docs, lambda: rank_encoder(tokens, pattern))
+    return map_arrow(pick(docs, "doc_id", "text"),
+                     lambda b: _encode(b, rank_encoder(tokens, pattern)), _ENCODED)
 
 
 def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
@@ -169,7 +178,8 @@ def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int | None = None
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-    return _encode(docs, lambda: word_encoder(definition), end)
+    return map_arrow(pick(docs, "doc_id", "text"),
+                     lambda b: _encode(b, word_encoder(definition), end), _ENCODED)
 
 
 def decode_bytes(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -177,15 +187,16 @@ def decode_bytes(encoded: DataFrame, ranks_path: str) -> DataFrame:
     inside a character, so bytes are joined before anyone reads them as text.
     NULL ids decode to no bytes; an id outside the vocabulary is an error."""
     tokens = ordered_tokens(read_ranks(ranks_path))
+    kept = encoded.select("doc_id", "token_ids", "n_tokens")
+    return map_arrow(kept, lambda b: _decode(b, tokens), _DECODED)
 
-    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-                 for ids in batch["token_ids"].to_pylist()]
-        return pa.record_batch([*batch.columns, pa.array(texts, pa.binary())],
-                               names=[*batch.schema.names, "decoded"])
 
-    kept = encoded.select("doc_id", "token_ids", "n_tokens")
-    return map_arrow(kept, rows, "doc_id long, token_ids binary, n_tokens long, decoded binary")
+def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode_bytes` followed by :func:`decode_bytes`, with one Python
+    worker for both, so that the ids reach Python once and memory stays low."""
+    tokens = ordered_tokens(read_ranks(ranks_path))
+    return map_arrow(pick(docs, "doc_id", "text"),
+                     lambda b: _decode(_encode(b, rank_encoder(tokens, pattern)), tokens), _DECODED)
 
 
 def token_spans(token_ids: bytes, tokens: tuple[bytes, ...]) -> list[tuple[int, int]]:

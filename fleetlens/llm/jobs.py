@@ -25,8 +25,7 @@ def tokenize_bytes(spark: SparkSession, tables_dir: str, ranks_path: str | None
     """Byte-level token ids of every document and the text they decode to, as
     digests that show whether a vocabulary or library change altered either."""
     ranks_path = ranks_path or vocabulary("byte_bpe_50k.tiktoken")
-    encoded = bpe.encode_bytes(read_table(spark, tables_dir, "documents"), ranks_path)
-    decoded = bpe.decode_bytes(encoded, ranks_path)
+    decoded = bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), ranks_path)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

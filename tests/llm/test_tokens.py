@@ -27,6 +27,8 @@ def test_byte_ids_equal_a_second_library(spark, rows):
         ids = own.encode_ordinary(text or "")
         expected.append((i, np.array(ids, "<u4").tobytes(), len(ids), (text or "").encode()))
     got = by_id(decoded, "token_ids", "n_tokens", "decoded")
+    at_once = bpe.encode_and_decode(documents(spark, rows), RANKS)
+    assert by_id(at_once, "token_ids", "n_tokens", "decoded") == got
     assert [(a, bytes(b), c, bytes(d)) for a, b, c, d in got] == sorted(
         expected, key=lambda r: (r[0] is not None, r[0] or 0, str(tuple(map(_plain, r[1:])))))
 
