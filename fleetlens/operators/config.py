@@ -323,12 +323,17 @@ def nodes(clusters: DataFrame) -> DataFrame:
             "array<struct<key:string,value:string,effect:string>>")).alias("taints"))
 
 
+def _entries(labels: str) -> Column:
+    """A map column as a sorted array of entries, which can be grouped and joined on."""
+    return F.array_sort(F.map_entries(labels))
+
+
 def audit_placement(pods: DataFrame, clusters: DataFrame) -> DataFrame:
     """Pods placed against their node selector or on an untolerated NoSchedule
     taint, and pods whose selector no node of their cluster satisfies.
 
-    Satisfiability joins exploded selector entries to exploded node labels on
-    (cluster, key, value); a node satisfies a pod when it matches all entries.
+    Each distinct selector of a cluster is tested once, against the distinct
+    label sets of its nodes, so a label that all nodes carry multiplies no rows.
     """
     n = nodes(clusters)
     p = pods.select("pod_id", "cluster_id", "node_id", "node_selector",
@@ -353,15 +358,17 @@ def audit_placement(pods: DataFrame, clusters: DataFrame) -> DataFrame:
 
     untolerated = placed.filter(F.exists(
         "taints", lambda x: (x["effect"] == "NoSchedule") & ~F.coalesce(tolerated(x), F.lit(False))))
-    sel = p.filter(has_sel).select("pod_id", "cluster_id", "node_id",
-                                   F.size("node_selector").alias("_need"),
-                                   F.explode("node_selector").alias("key", "value"))
-    node_labels = n.select("cluster_id", F.col("node_id").alias("_cand"),
-                           F.explode("labels").alias("key", "value"))
-    sat = (sel.join(node_labels, ["cluster_id", "key", "value"])
-           .groupBy("pod_id", "_cand").agg(F.count(F.lit(1)).alias("_hit"), F.max("_need").alias("_need"))
-           .filter(F.col("_hit") == F.col("_need")).select("pod_id").distinct())
-    unsat = p.filter(has_sel).join(sat, "pod_id", "left_anti")
+    selecting = p.filter(has_sel).withColumn("selector", _entries("node_selector"))
+    sel = (selecting.select("cluster_id", "selector").distinct()
+           .select("*", F.explode("selector").alias("entry")))
+    node_labels = (n.select("cluster_id", _entries("labels").alias("label_set")).distinct()
+                   .select("*", F.explode("label_set").alias("entry"))
+                   .select("cluster_id", "label_set", "entry.key", "entry.value"))
+    sat = (sel.select("cluster_id", "selector", "entry.key", "entry.value")
+           .join(node_labels, ["cluster_id", "key", "value"])
+           .groupBy("cluster_id", "selector", "label_set").agg(F.count(F.lit(1)).alias("hit"))
+           .filter(F.col("hit") == F.size("selector")).select("cluster_id", "selector").distinct())
+    unsat = selecting.join(sat, ["cluster_id", "selector"], "left_anti")
 
     def rows(df: DataFrame, finding: str) -> DataFrame:
         return df.select("pod_id", "cluster_id", "node_id", F.lit(finding).alias("finding"))
@@ -383,8 +390,9 @@ def match_services(resource_states: DataFrame, pods: DataFrame) -> DataFrame:
     """Per live service: selector size, pods in its namespace carrying every
     selector label, and how many of them expose the target port.
 
-    Selector entries are exploded and joined to exploded pod labels on
-    (cluster, namespace, key, value); a pod matches when it hits every entry.
+    Pods are first counted by namespace, label set and ports. Selector entries
+    then meet the entries of these few sets, not of every pod; a set matches
+    when it hits every entry.
     """
     svc = latest_live_services(resource_states).select(
         "cluster_id", "namespace", "service",
@@ -394,16 +402,19 @@ def match_services(resource_states: DataFrame, pods: DataFrame) -> DataFrame:
     entries = svc.filter(F.col("selector_size") > 0).select(
         "cluster_id", "namespace", "service", "selector_size", "target_port",
         F.explode("selector").alias("key", "value"))
-    labels = pods.select("cluster_id", "namespace", "pod_id", "ports",
-                         F.explode("labels").alias("key", "value"))
+    alike = (pods.groupBy("cluster_id", "namespace", _entries("labels").alias("label_set"), "ports")
+             .agg(F.count("pod_id").alias("pods")))
+    labels = (alike.select("*", F.explode("label_set").alias("entry"))
+              .select("cluster_id", "namespace", "label_set", "ports", "pods", "entry.key", "entry.value"))
     hits = (entries.join(labels, ["cluster_id", "namespace", "key", "value"])
-            .groupBy("cluster_id", "namespace", "service", "pod_id")
+            .groupBy("cluster_id", "namespace", "service", "label_set", "ports")
             .agg(F.count(F.lit(1)).alias("hit"), F.max("selector_size").alias("need"),
-                 F.max(F.array_contains("ports", F.col("target_port"))).alias("exposes"))
+                 F.max("pods").alias("pods"), F.max("target_port").alias("target_port"))
             .filter(F.col("hit") == F.col("need")))
+    exposes = F.array_contains("ports", F.col("target_port"))
     counts = hits.groupBy("cluster_id", "namespace", "service").agg(
-        F.count_distinct("pod_id").alias("matched_pods"),
-        F.count_if(F.coalesce("exposes", F.lit(False))).alias("exposing_pods"))
+        F.sum("pods").alias("matched_pods"),
+        F.sum(F.when(exposes, F.col("pods")).otherwise(0)).alias("exposing_pods"))
     out = svc.join(counts, ["cluster_id", "namespace", "service"], "left")
     return out.select("cluster_id", "namespace", "service", "selector_size", "target_port",
                       F.coalesce("matched_pods", F.lit(0)).alias("matched_pods"),

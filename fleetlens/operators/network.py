@@ -140,7 +140,7 @@ def audit_routes(networks: DataFrame) -> DataFrame:
     return out.filter(F.col("finding").isNotNull())
 
 
-def peering_groups(networks: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def peering_groups(networks: DataFrame) -> DataFrame:
     """Connected groups of peered networks by label propagation with pointer
     jumping: every network takes the smallest label among itself and its
     neighbours, then the label of its label, until no label changes. The
@@ -158,7 +158,6 @@ def peering_groups(networks: DataFrame, max_rounds: int | None = None) -> DataFr
         F.col("y").alias("x"), F.col("x").alias("y"))).distinct()).checkpoint()
     labels = ids.select(F.col("network_id").alias("x"), F.col("network_id").alias("label"))
     labels = labels.checkpoint()
-    rounds = 0
     while True:
         offers = (edges.join(labels.withColumnRenamed("x", "y"), "y")
                   .groupBy("x").agg(F.min("label").alias("offer")))
@@ -170,10 +169,8 @@ def peering_groups(networks: DataFrame, max_rounds: int | None = None) -> DataFr
                .select("x", "old", F.least("label", F.coalesce("label_of_label", "label"))
                        .alias("label"))
                .withColumn("changed", F.col("label") < F.col("old"))).checkpoint()
-        rounds += 1
         labels = nxt.select("x", "label")
-        if nxt.filter(F.col("changed")).limit(1).count() == 0 or (
-                max_rounds is not None and rounds >= max_rounds):
+        if nxt.filter(F.col("changed")).limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("x").alias("network_id"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -148,7 +149,15 @@ def test_drift_and_ingest_match_batch(spark, scratch):
     got = jobs.result_stream_drift(spark, out)
     live = states.filter(F.col("side") == "live").select("state_id").distinct().count()
     assert got.count() == live == got.select("state_id").distinct().count()
-    assert {r.status for r in got.select("status").distinct().collect()} <= {"same", "changed", "extra"}
+    wanted, records = {}, states.collect()
+    place = lambda r: (r.cluster_id, r.kind, r.namespace and r.namespace.strip(" ").lower(), r.name)
+    for r in sorted(records, key=lambda r: (r.snapshot_ts, r.state_id)):
+        if r.side == "desired":
+            wanted[place(r)] = json.loads(r.spec)
+    expected = {r.state_id: "extra" if place(r) not in wanted
+                else "same" if json.loads(r.spec) == wanted[place(r)] else "changed"
+                for r in records if r.side == "live"}
+    assert {r.state_id: r.status for r in got.collect()} == expected
 
     usage = read_table(spark, tables, "pod_usage")
     usrc = export(usage, os.path.join(scratch, "usage"), chunks=3)
