@@ -6,15 +6,17 @@ exactly: first with one representative of the band's bucket, then, if nothing
 connects them with it, with the rest of the bucket. Similar paragraphs form groups over any
 number of steps, and only the first paragraph of a group is kept.
 
-Long lines can share a passage and still differ as a whole. They are therefore also
-read as overlapping passages, which begin where the words themselves tell, so that
-equal text gives equal passages wherever it stands.
+Documents can share a passage though no two of their lines are alike: inside longer
+lines, over a line break, or in lines too short to count as paragraphs. All words of a
+document are therefore also read as one sequence of overlapping passages, which begin
+where the words themselves tell, so that equal text gives equal passages wherever it
+stands and however it is broken into lines.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.frames import map_arrow, materialize, pick, text_bytes
 from fleetlens.llm.graph import components
+from fleetlens.llm.suffixes import least_places
 
 SHINGLE = 5
 _ROWS = 3  # signature values per band
-#: Two lines that share this many words in a row share a passage.
+#: Two documents that share this many words in a row share a passage.
 SHARED_WORDS = 50
 PASSAGE_WORDS = 20
 
@@ -38,8 +41,11 @@ def bands_for(similarity: float, recall: float = 0.998, rows: int = _ROWS) -> in
     return 1 if similarity >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
 
 
-def _paragraphs(text: bytes, min_words: int) -> list[tuple[int, list[bytes]]]:
-    lines = (line.lower().split() for line in text.split(b"\n"))
+def _lines(text: bytes) -> list[list[bytes]]:
+    return [line.split() for line in text.lower().split(b"\n")]
+
+
+def _paragraphs(lines: list[list[bytes]], min_words: int) -> list[tuple[int, list[bytes]]]:
     return [(i, words) for i, words in enumerate(lines) if len(words) >= min_words]
 
 
@@ -48,16 +54,23 @@ def _shingles(words: list[bytes]) -> list[bytes]:
 
 
 def passage_starts(words: list[bytes]) -> list[int]:
-    """Where the passages of a line begin: at the least hash of three words among
+    """Where the passages of a document begin: at the least hash of three words among
     all places from which a shared stretch could hold a whole passage."""
-    reach = SHARED_WORDS - PASSAGE_WORDS + 1
     if len(words) < SHARED_WORDS:
         return []
-    code = np.array([*map(xxhash.xxh64_intdigest, words)], np.uint64)
+    code = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     code = (code[:-2] * np.uint64(3) + code[1:-1]) * np.uint64(5) + code[2:]
     code = (code ^ code >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-    near = np.lib.stride_tricks.sliding_window_view(code[:len(words) - PASSAGE_WORDS + 1], reach)
-    return np.unique(near.argmin(axis=1) + np.arange(len(near))).tolist()
+    return least_places(code[:len(words) - PASSAGE_WORDS + 1],
+                        SHARED_WORDS - PASSAGE_WORDS + 1).tolist()
+
+
+def _passages(lines: list[list[bytes]]) -> list[tuple[int, int, int]]:
+    """Line, number of the first word in the document, and key of every passage."""
+    words = [*chain.from_iterable(lines)]
+    starts = passage_starts(words)
+    held = np.searchsorted(np.cumsum([*map(len, lines)]), starts, "right").tolist()
+    return [(line, at, _key(words[at:at + PASSAGE_WORDS], 1)) for line, at in zip(held, starts)]
 
 
 def _signatures(paragraphs: list[list[bytes]], bands: int) -> np.ndarray:
@@ -78,8 +91,9 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     """Every paragraph with its group: ``doc_id``, ``line`` (its number in the
     text), ``start``, ``group_id``, ``first_doc``, ``first_line`` and ``first_start``
     (the kept paragraph). ``start`` is NULL for whole lines; passages of
-    ``PASSAGE_WORDS`` words inside long lines have rows of their own, with the
-    number of their first word, and are grouped where they are equal.
+    ``PASSAGE_WORDS`` words, which may run over line breaks, have rows of their own,
+    with the line and the number in the document of their first word, and are
+    grouped where they are equal.
 
     Words are runs without ASCII white space, A-Z in lower case; similarity is the
     Jaccard coefficient of their five-word shingles. Every document has a row with
@@ -92,10 +106,9 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     docs, bands = pick(docs, "doc_id", "text"), bands_for(similarity)
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(i, line, words) for i, text in enumerate(text_bytes(batch["text"]))
-                 for line, words in _paragraphs(text, min_words)]
-        inner = [(i, line, at, _key(words[at:at + PASSAGE_WORDS])) for i, line, words in found
-                 for at in passage_starts(words)]
+        texts = [*map(_lines, text_bytes(batch["text"]))]
+        found = [(i, *p) for i, lines in enumerate(texts) for p in _paragraphs(lines, min_words)]
+        inner = [(i, *p) for i, lines in enumerate(texts) for p in _passages(lines)]
         ids, n = batch["doc_id"].to_pylist(), batch.num_rows
         keys = [_key(words) for _, _, words in found]
         marks = _signatures([w for _, _, w in found], bands).view(np.int64).tolist() if found else []
@@ -142,15 +155,16 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
         F.col("first.line").alias("first_line"), F.col("first.start").alias("first_start"))
 
 
-def _key(words: list[bytes]) -> int:
-    return xxhash.xxh3_64_intdigest(b" ".join(words)) - 2 ** 63
+def _key(words: list[bytes], seed: int = 0) -> int:
+    """What equal words share; another seed keeps passages apart from lines."""
+    return xxhash.xxh3_64_intdigest(b" ".join(words), seed) - 2 ** 63
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
     """The distinct shingle hashes of the ``wanted`` paragraphs."""
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = {_key(w): b" ".join(w) for text in text_bytes(batch["text"])
-                 for _, w in _paragraphs(text, min_words)}
+                 for _, w in _paragraphs(_lines(text), min_words)}
         return pa.record_batch([pa.array([*found], pa.int64()), pa.array([*found.values()], pa.binary())],
                                names=["para", "words"])
 
@@ -178,7 +192,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 def repeats_by_document(found: DataFrame) -> DataFrame:
     """Result of :func:`near_paragraphs` per document: ``doc_id``, ``n_paragraphs``
     (whole lines), ``n_repeated`` (those that are not the first of their group),
-    ``lines`` (their numbers), ``n_passages`` (passages inside long lines that are
+    ``lines`` (their numbers), ``n_passages`` (passages that are
     not the first of their group) and ``first_docs`` (documents that hold the first
     ones of either)."""
     whole = F.col("start").isNull()

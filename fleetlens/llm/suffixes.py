@@ -45,14 +45,19 @@ def anchors(text: bytes) -> np.ndarray:
     for i in range(GRAM):
         code = code * np.uint64(0x100000001B3) + data[i:i + n]
     code = (code ^ code >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
-    least = _sliding(code, np.minimum)
-    pad = np.zeros(_REACH, np.uint64)
-    return np.flatnonzero(_sliding(np.concatenate([pad, least, pad]), np.maximum) == code)
+    return least_places(code, _REACH + 1)
 
 
-def _sliding(values: np.ndarray, best) -> np.ndarray:
-    """``best`` over every ``_REACH + 1`` neighbours."""
-    width, have = _REACH + 1, 1
+def least_places(code: np.ndarray, width: int) -> np.ndarray:
+    """Places whose code is the least of some ``width`` neighbours in a row."""
+    least = _sliding(code, np.minimum, width)
+    pad = np.zeros(width - 1, np.uint64)
+    return np.flatnonzero(_sliding(np.concatenate([pad, least, pad]), np.maximum, width) == code)
+
+
+def _sliding(values: np.ndarray, best, width: int) -> np.ndarray:
+    """``best`` over every ``width`` neighbours."""
+    have = 1
     while have < width:
         step = min(have, width - have)
         values = best(values[:-step], values[step:])

@@ -64,3 +64,15 @@ def test_passages_inside_long_lines_are_found(spark):
     found = paragraphs.repeats_by_document(paragraphs.near_paragraphs(documents(spark, rows)))
     got = {r.doc_id: r.first_docs for r in found.collect()}
     assert got == {i: [i - 1] if i < 60 and i % 2 else [] for i, _ in rows}
+
+
+def test_passages_ignore_line_breaks(spark):
+    rng = random.Random(4)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    short_lines = "\n".join(" ".join(words(16)) for _ in range(10))
+    shared = words(paragraphs.SHARED_WORDS)
+    across = lambda cut: " ".join([*words(40), *shared[:cut]]) + "\n" + " ".join([*shared[cut:], *words(40)])
+    rows = [(1, short_lines), (2, short_lines), (3, across(25)), (4, across(31)), (5, " ".join(words(150))),
+            (6, "\n".join(" ".join(words(20)) for _ in range(9)))]
+    found = paragraphs.repeats_by_document(paragraphs.near_paragraphs(documents(spark, rows)))
+    assert {r.doc_id: r.first_docs for r in found.collect()} == {1: [], 2: [1], 3: [], 4: [3], 5: [], 6: []}
