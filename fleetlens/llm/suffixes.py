@@ -7,6 +7,10 @@ task sends its suffixes as sorted runs in which a suffix is stored as the number
 bytes it shares with the one before and the rest. The runs are merged by a loser
 tree that remembers shared prefixes and never compares them again. Suffixes with
 the same anchor then lie together, and the strings around it are compared exactly.
+
+An anchor inside a text that very many documents hold, such as a licence note, would
+bring all of them to one task. Such anchors stay out of the runs: the bytes around
+them are grouped and joined as plain columns, which Spark spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import map_arrow, pick, small_batches, text_bytes
+from fleetlens.llm.frames import map_arrow, materialize, pick, small_batches, text_bytes
 from fleetlens.llm.lines import filter_places, repeated_filter, test_filter
 from fleetlens.session import ship_package
 
@@ -30,6 +34,11 @@ _REACH = LENGTH - GRAM  # how far before an anchor a string that holds it can be
 FILTER_BITS = 1 << 29
 #: Text bytes per group of runs that are merged together.
 BUCKET_BYTES = 16_000_000
+#: Anchors with about this many suffixes or more are not merged by a single task.
+GROUP_ROWS = 50_000
+#: Share of the documents in which such anchors are looked for. An anchor that is
+#: missed is merged like others, with the same result.
+SAMPLED = 1 / 64
 _RUN_ROWS = 200_000
 _UNNAMED = 2 ** 63 - 1
 
@@ -168,6 +177,43 @@ def _earlier(group: list[tuple[bytes, bytes, int, int, int]]) -> Iterator[tuple[
                 yield doc, code, at - open_at.pop(i), at - back - 1 + LENGTH
 
 
+def common_anchors(docs: DataFrame) -> set[bytes]:
+    """The first ``GRAM`` bytes of suffixes of which there are about ``GROUP_ROWS`` or more."""
+    def grams(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [g for text in text_bytes(batch["text"]) for g in _grams(text)]
+        return pa.record_batch([pa.array(found, pa.binary())], names=["gram"])
+
+    sample = docs.select("text").filter(F.rand(7) < SAMPLED)
+    counts = map_arrow(sample, grams, "gram binary").groupBy("gram").count()
+    return {bytes(r.gram) for r in counts.filter(F.col("count") >= GROUP_ROWS * SAMPLED).collect()}
+
+
+def _common_ranges(places: DataFrame) -> DataFrame:
+    """What :func:`_earlier` finds, for ``places`` (``suffix``, ``before``, ``id``,
+    ``hash``, ``at``) of anchors with any number of suffixes.
+
+    Places with equal bytes around them are answered together: all strings there are
+    in the document with the smallest id, so later ones lose them all. Only for that
+    document are the strings compared one by one with those of other surroundings.
+    """
+    around = ["suffix", "before"]
+    places = materialize(places.filter(f"length(suffix) + length(before) >= {LENGTH}"), "common")
+    contexts = materialize(places.groupBy(*around).agg(F.min("id").alias("least")), "contexts")
+    strings = (contexts.withColumn("back", F.explode(F.expr(f"sequence({LENGTH} - length(suffix), length(before))")))
+               .withColumn("string", F.expr("concat(substring(before, length(before) - back + 1, back), "
+                                            f"substring(suffix, 1, {LENGTH} - back))")))
+    firsts = materialize(strings.groupBy("string").agg(F.min("least").alias("first"), F.max("least").alias("last"))
+                         .filter("first < last").select("string", "first"), "strings")
+    own = (strings.join(firsts, "string").filter("first < least")
+           .groupBy(*around).agg(F.collect_set("back").alias("backs")))
+    answers = materialize(contexts.join(own, around, "left"), "answers")
+    ranges = F.expr(f"""if(id > least,
+        array(struct(at - length(before) as start, at + length(suffix) as end)),
+        transform(backs, b -> struct(at - b as start, at - b + {LENGTH} as end)))""")
+    return (places.join(answers, around).select("id", "hash", F.explode(ranges).alias("range"))
+            .select("id", "hash", "range.start", "range.end"))
+
+
 def remove_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """Every document without the bytes in strings of ``LENGTH`` bytes that also begin
     in a document with a smaller ``doc_id``: ``doc_id``, ``kept`` (bytes),
@@ -181,6 +227,7 @@ def remove_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     sent = spark.sparkContext.broadcast(repeated_filter(docs, bits, _grams))
+    common = common_anchors(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     row_id = [F.coalesce("doc_id", F.lit(_UNNAMED)).alias("id"), F.xxhash64("text").alias("hash")]
@@ -208,13 +255,23 @@ def remove_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
                     continue
                 known = filter_places([text[p:p + GRAM] for p in places], bits)
                 for p, spot, hit in zip(places, known[:, 0].tolist(), test_filter(held, known).tolist()):
-                    if hit:
+                    if hit and text[p:p + GRAM] not in common:
                         rows.append((text[p:p + LENGTH], text[max(0, p - _REACH):p], doc, code, p, spot))
             if len(rows) >= _RUN_ROWS:
                 yield from send(rows)
                 rows = []
         yield from send(rows)
 
+    def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = [(text[p:p + LENGTH], text[max(0, p - _REACH):p], doc, code, p)
+                for doc, code, text in zip(batch["id"].to_pylist(), batch["hash"].to_pylist(),
+                                           text_bytes(batch["text"]))
+                for p in anchors(text).tolist() if text[p:p + GRAM] in common]
+        columns = zip(*rows) if rows else ((),) * 5
+        types = (pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
+                               names=["suffix", "before", "id", "hash", "at"])
+
     def merge(table: pa.Table) -> pa.Table:
         parts = table.to_pylist()
         out: list[tuple] = []
@@ -233,6 +290,10 @@ def remove_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
         runs, "bucket long, shared binary, rest array<binary>, left array<binary>, id array<long>, "
               "hash array<long>, at array<long>")
     found = sorted_runs.groupBy("bucket").applyInArrow(merge, "id long, hash long, start long, end long")
+    if common:
+        found = found.unionByName(_common_ranges(map_arrow(
+            docs.select(*row_id, "text"), spread,
+            "suffix binary, before binary, id long, hash long, at long")))
     ranges = found.groupBy("id", "hash").agg(F.sort_array(F.collect_set(F.struct("start", "end")))
                                              .alias("ranges"))
 

@@ -54,3 +54,20 @@ def test_merge_equals_sort():
 
 def test_empty_table(spark):
     assert suffixes.remove_repeats(documents(spark, [], 1), 1 << 20).count() == 0
+
+
+def test_common_text_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "GROUP_ROWS", 12)
+    monkeypatch.setattr(suffixes, "SAMPLED", 1)
+    rng = random.Random(10)
+    own = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    note, rare = own(180), own(120)
+    rows = [(i, own(rng.choice([0, 3, 90])) + note[rng.choice([0, 0, 20]):rng.choice([90, 180, 180])]
+             + rng.choice(["", "the same end", own(70)])) for i in range(40)]
+    rows += [(i, own(60) + rare + own(60)) for i in (40, 41)]
+    rows += [rows[5], (None, note), (None, note), (7, note + own(50))]
+    docs = documents(spark, rows)
+    common = suffixes.common_anchors(docs)
+    assert common and all(g in note.encode() or b"the same" in g for g in common)
+    got = by_id(suffixes.remove_repeats(docs, 1 << 20), "kept", "n_bytes", "n_removed", "n_spans")
+    assert got == sorted(slow(rows), key=lambda r: (r[0] is not None, r[0] or 0, str(r[1:])))
