@@ -8,24 +8,26 @@ number of steps, and only the first paragraph of a group is kept.
 
 Documents can share a passage though no two of their lines are alike: inside longer
 lines, over a line break, or in lines too short to count as paragraphs. All words of a
-document are therefore also read as one sequence of overlapping passages, which begin
-where the words themselves tell, so that equal text gives equal passages wherever it
-stands and however it is broken into lines.
+document are therefore also read as one sequence. Short passages of it, which begin where
+the words themselves tell, show where two documents may share text; there, every stretch
+of ``SHARED_WORDS`` words is compared, so that repeats are found in their full length.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.frames import map_arrow, materialize, pick, text_bytes
 from fleetlens.llm.graph import components
+from fleetlens.llm.lines import filter_places, repeated_filter, test_filter
 from fleetlens.llm.suffixes import least_places
 
 SHINGLE = 5
@@ -33,6 +35,10 @@ _ROWS = 3  # signature values per band
 #: Two documents that share this many words in a row share a passage.
 SHARED_WORDS = 50
 PASSAGE_WORDS = 20
+#: Bits of the filter of passages that two documents hold; a fuller filter lets more
+#: stretches be compared but changes no result.
+FILTER_BITS = 1 << 28
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def bands_for(similarity: float, recall: float = 0.998, rows: int = _ROWS) -> int:
@@ -53,24 +59,92 @@ def _shingles(words: list[bytes]) -> list[bytes]:
     return [*map(b" ".join, zip(*(words[i:] for i in range(SHINGLE))))]
 
 
-def passage_starts(words: list[bytes]) -> list[int]:
-    """Where the passages of a document begin: at the least hash of three words among
-    all places from which a shared stretch could hold a whole passage."""
-    if len(words) < SHARED_WORDS:
-        return []
-    code = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    code = (code[:-2] * np.uint64(3) + code[1:-1]) * np.uint64(5) + code[2:]
-    code = (code ^ code >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-    return least_places(code[:len(words) - PASSAGE_WORDS + 1],
-                        SHARED_WORDS - PASSAGE_WORDS + 1).tolist()
+def _codes(text: bytes) -> np.ndarray:
+    words = text.lower().split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _passages(lines: list[list[bytes]]) -> list[tuple[int, int, int]]:
-    """Line, number of the first word in the document, and key of every passage."""
-    words = [*chain.from_iterable(lines)]
-    starts = passage_starts(words)
-    held = np.searchsorted(np.cumsum([*map(len, lines)]), starts, "right").tolist()
-    return [(line, at, _key(words[at:at + PASSAGE_WORDS], 1)) for line, at in zip(held, starts)]
+def stretches(codes: np.ndarray, words: int) -> np.ndarray:
+    """One hash for every ``words`` codes in a row."""
+    if len(codes) < words:
+        return np.empty(0, np.uint64)
+    powers = lambda base: np.cumprod(np.full(len(codes), base, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers(_FACTOR))])
+    return (sums[words:] - sums[:-words]) * powers(pow(_FACTOR, -1, 1 << 64))[:len(codes) - words + 1]
+
+
+def passages(codes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Where the passages of a document begin, and their keys: at the least hash of three
+    words among all places from which a shared stretch could hold a whole passage."""
+    if len(codes) < SHARED_WORDS:
+        return np.empty(0, np.int64), []
+    near = (codes[:-2] * np.uint64(3) + codes[1:-1]) * np.uint64(5) + codes[2:]
+    near = (near ^ near >> np.uint64(31)) * np.uint64(_FACTOR)
+    starts = least_places(near[:len(codes) - PASSAGE_WORDS + 1], SHARED_WORDS - PASSAGE_WORDS + 1)
+    return starts, [k.tobytes() for k in stretches(codes, PASSAGE_WORDS)[starts]]
+
+
+def shared_passages(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """Stretches of ``SHARED_WORDS`` or more words that also stand earlier: ``doc_id``,
+    ``start`` and ``end`` (numbers of the first word and of the one after the last),
+    ``first_doc`` and ``first_start`` (the first place that holds their beginning).
+
+    Stretches with different first documents may overlap. Equal rows count once.
+    """
+    docs = pick(docs, "doc_id", "text")
+    sent = docs.sparkSession.sparkContext.broadcast(
+        repeated_filter(docs, bits, lambda text: passages(_codes(text))[1]))
+
+    def suspects(batch: pa.RecordBatch) -> pa.RecordBatch:
+        held = np.frombuffer(sent.value, np.uint8)
+        rows, places, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for i, text in enumerate(text_bytes(batch["text"])):
+            codes = _codes(text)
+            starts, found = passages(codes)
+            if not found:
+                continue
+            _, kind, often = np.unique(found, return_inverse=True, return_counts=True)
+            starts = starts[test_filter(held, filter_places(found, bits)) | (often[kind] > 1)]
+            near = starts[:, None] - np.arange(SHARED_WORDS - PASSAGE_WORDS + 1)
+            near = np.unique(near[(near >= 0) & (near <= len(codes) - SHARED_WORDS)])
+            rows.append(np.full(len(near), i))
+            places.append(near)
+            keys.append(stretches(codes, SHARED_WORDS)[near])
+        rows = pa.array(np.concatenate(rows))
+        return pa.record_batch([batch["doc_id"].take(rows), batch["hash"].take(rows),
+                                pa.array(np.concatenate(places).astype(np.int32)),
+                                pa.array(np.concatenate(keys).view(np.int64))],
+                               names=["doc_id", "hash", "at", "stretch"])
+
+    def join_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row = pc.list_parent_indices(batch["places"]).to_numpy()
+        first_doc, at, first_at = pc.list_flatten(batch["places"]).flatten()
+        at, source = at.to_numpy(), first_doc.fill_null(-1 << 63).to_numpy()
+        unnamed = first_doc.is_null().to_numpy(zero_copy_only=False)
+        order = np.lexsort((at, source, unnamed, row))
+        new = np.zeros(len(order), bool)
+        new[:1] = True
+        for values in (row, source, unnamed):
+            new[1:] |= np.diff(values[order]) != 0
+        new[1:] |= np.diff(at[order]) > 1
+        begin = np.flatnonzero(new)
+        end = at[order[np.append(begin[1:], len(order)) - 1]] + SHARED_WORDS
+        begin = order[begin]
+        return pa.record_batch([batch["doc_id"].take(pa.array(row[begin])), pa.array(at[begin]),
+                                pa.array(end.astype(np.int32)), first_doc.take(pa.array(begin)),
+                                first_at.take(pa.array(begin))],
+                               names=["doc_id", "start", "end", "first_doc", "first_start"])
+
+    found = materialize(map_arrow(docs.withColumn("hash", F.xxhash64("text")), suspects,
+                                  "doc_id long, hash long, at int, stretch long"), "stretches")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at")
+    firsts = materialize(found.groupBy("stretch").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                         .filter("n > 1").select("stretch", "first"), "first-stretches")
+    later = found.join(firsts, "stretch").filter(place != F.col("first"))
+    by_text = later.groupBy("doc_id", "hash").agg(F.collect_set(
+        F.struct(F.col("first.doc_id").alias("first_doc"), "at", F.col("first.at").alias("first_at"))).alias("places"))
+    return map_arrow(by_text.select("doc_id", "places"), join_up,
+                     "doc_id long, start int, end int, first_doc long, first_start int")
 
 
 def _signatures(paragraphs: list[list[bytes]], bands: int) -> np.ndarray:
@@ -88,12 +162,10 @@ def _signatures(paragraphs: list[list[bytes]], bands: int) -> np.ndarray:
 
 
 def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 20) -> DataFrame:
-    """Every paragraph with its group: ``doc_id``, ``line`` (its number in the
-    text), ``start``, ``group_id``, ``first_doc``, ``first_line`` and ``first_start``
-    (the kept paragraph). ``start`` is NULL for whole lines; passages of
-    ``PASSAGE_WORDS`` words, which may run over line breaks, have rows of their own,
-    with the line and the number in the document of their first word, and are
-    grouped where they are equal.
+    """Every paragraph with its group: ``doc_id``, ``line`` (its number in the text),
+    ``group_id``, ``first_doc`` and ``first_line`` (the kept paragraph). Rows with
+    ``start`` and ``end`` are passages instead, which may run over line breaks; see
+    :func:`shared_passages`.
 
     Words are runs without ASCII white space, A-Z in lower case; similarity is the
     Jaccard coefficient of their five-word shingles. Every document has a row with
@@ -108,20 +180,17 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [*map(_lines, text_bytes(batch["text"]))]
         found = [(i, *p) for i, lines in enumerate(texts) for p in _paragraphs(lines, min_words)]
-        inner = [(i, *p) for i, lines in enumerate(texts) for p in _passages(lines)]
         ids, n = batch["doc_id"].to_pylist(), batch.num_rows
         keys = [_key(words) for _, _, words in found]
         marks = _signatures([w for _, _, w in found], bands).view(np.int64).tolist() if found else []
         return pa.record_batch(
-            [pa.array([*ids, *(ids[i] for i, *_ in found), *(ids[i] for i, *_ in inner)], pa.int64()),
-             pa.array([*repeat(None, n), *(r[1] for r in found), *(r[1] for r in inner)], pa.int32()),
-             pa.array([*repeat(None, n + len(found)), *(r[2] for r in inner)], pa.int32()),
-             pa.array([*repeat(None, n), *keys, *(r[3] for r in inner)], pa.int64()),
-             pa.array([*repeat(None, n), *marks, *repeat(None, len(inner))], pa.list_(pa.int64()))],
-            names=["doc_id", "line", "start", "para", "bands"])
-
-    places = materialize(map_arrow(docs, sign, "doc_id long, line int, start int, para long, "
-                                              "bands array<long>"),
+            [pa.array([*ids, *(ids[i] for i, *_ in found)], pa.int64()),
+             pa.array([*repeat(None, n), *(r[1] for r in found)], pa.int32()),
+             pa.array([*repeat(None, n), *keys], pa.int64()),
+             pa.array([*repeat(None, n), *marks], pa.list_(pa.int64()))],
+            names=["doc_id", "line", "para", "bands"])
+
+    places = materialize(map_arrow(docs, sign, "doc_id long, line int, para long, bands array<long>"),
                          "paragraphs")
     distinct = places.filter("bands is not null").groupBy("para").agg(F.first("bands").alias("bands"))
     members = distinct.select("para", F.posexplode("bands").alias("band", "mark"))
@@ -148,16 +217,16 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     grouped = (places.drop("bands").join(roots.withColumnRenamed("node", "para"), "para", "left")
                .withColumn("group_id", F.coalesce("root", "para")))
     first = (grouped.filter("para is not null").groupBy("group_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line", "start"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line"))
                   .alias("first")))
-    return grouped.join(first, "group_id", "left").select(
-        "doc_id", "line", "start", "group_id", F.col("first.doc_id").alias("first_doc"),
-        F.col("first.line").alias("first_line"), F.col("first.start").alias("first_start"))
+    whole = grouped.join(first, "group_id", "left").select(
+        "doc_id", "line", "group_id", F.col("first.doc_id").alias("first_doc"),
+        F.col("first.line").alias("first_line"))
+    return whole.unionByName(shared_passages(docs), allowMissingColumns=True)
 
 
-def _key(words: list[bytes], seed: int = 0) -> int:
-    """What equal words share; another seed keeps passages apart from lines."""
-    return xxhash.xxh3_64_intdigest(b" ".join(words), seed) - 2 ** 63
+def _key(words: list[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(words)) - 2 ** 63
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
@@ -192,16 +261,27 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 def repeats_by_document(found: DataFrame) -> DataFrame:
     """Result of :func:`near_paragraphs` per document: ``doc_id``, ``n_paragraphs``
     (whole lines), ``n_repeated`` (those that are not the first of their group),
-    ``lines`` (their numbers), ``n_passages`` (passages that are
-    not the first of their group) and ``first_docs`` (documents that hold the first
-    ones of either)."""
-    whole = F.col("start").isNull()
+    ``lines`` (their numbers), ``passages`` (word ranges that stand earlier, joined where
+    they meet), ``n_passages`` (their number) and ``first_docs`` (documents that hold the
+    first ones of either)."""
+    passage = F.col("start").isNotNull()
     repeated = F.col("line").isNotNull() & ~(F.col("doc_id").eqNullSafe(F.col("first_doc"))
-                                            & (F.col("line") == F.col("first_line"))
-                                            & F.col("start").eqNullSafe(F.col("first_start")))
+                                            & (F.col("line") == F.col("first_line")))
     return found.groupBy("doc_id").agg(
-        F.count(F.when(whole, F.col("line"))).alias("n_paragraphs"),
-        F.count(F.when(repeated & whole, 1)).alias("n_repeated"),
-        F.array_sort(F.collect_set(F.when(repeated & whole, F.col("line")))).alias("lines"),
-        F.count(F.when(repeated & ~whole, 1)).alias("n_passages"),
-        F.array_sort(F.collect_set(F.when(repeated, F.col("first_doc")))).alias("first_docs"))
+        F.count("line").alias("n_paragraphs"),
+        F.count(F.when(repeated, 1)).alias("n_repeated"),
+        F.array_sort(F.collect_set(F.when(repeated, F.col("line")))).alias("lines"),
+        _joined(F.array_sort(F.collect_set(F.when(passage, F.struct("start", "end"))))).alias("passages"),
+        F.array_sort(F.collect_set(F.when(repeated | passage, F.col("first_doc")))).alias("first_docs"),
+    ).withColumn("n_passages", F.size("passages").cast("long"))
+
+
+def _joined(ranges: Column) -> Column:
+    """Sorted ranges, joined where they overlap or touch."""
+    def add(done: Column, new: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], new["end"]).alias("end"))
+        return F.when(last["end"] >= new["start"],
+                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+                      ).otherwise(F.concat(done, F.array(new)))
+    return F.aggregate(ranges, F.array().cast("array<struct<start:int,end:int>>"), add)

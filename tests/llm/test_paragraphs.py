@@ -76,3 +76,28 @@ def test_passages_ignore_line_breaks(spark):
             (6, "\n".join(" ".join(words(20)) for _ in range(9)))]
     found = paragraphs.repeats_by_document(paragraphs.near_paragraphs(documents(spark, rows)))
     assert {r.doc_id: r.first_docs for r in found.collect()} == {1: [], 2: [1], 3: [], 4: [3], 5: [], 6: []}
+
+
+def test_passages_are_found_in_full_length(spark):
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    base, rows = [words(200) for _ in range(4)], [(100, "same " * 80), (101, None)]
+    for i in range(40):
+        parts = [words(rng.randint(0, 60))]
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(150)
+            parts += [rng.choice(base)[at:at + rng.choice([30, 49, 50, 51, 90])], words(rng.randint(1, 9))]
+        rows.append((i, "".join(w + rng.choice("  \n") for part in parts for w in part)))
+    seen, want = set(), {}
+    for i, text in sorted(rows):
+        held, gone = (text or "").split(), set()
+        for at in range(len(held) - paragraphs.SHARED_WORDS + 1):
+            stretch = tuple(held[at:at + paragraphs.SHARED_WORDS])
+            if stretch in seen:
+                gone.update(range(at, at + paragraphs.SHARED_WORDS))
+            seen.add(stretch)
+        want[i] = gone
+    found = paragraphs.repeats_by_document(paragraphs.near_paragraphs(documents(spark, rows))).collect()
+    assert {r.doc_id: {w for p in r.passages for w in range(p.start, p.end)} for r in found} == want
+    assert all(a.end < b.start for r in found for a, b in zip(r.passages, r.passages[1:]))
+    assert sum(map(bool, want.values())) > 10
