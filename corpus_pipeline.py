@@ -29,9 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Drop documents whose toxicity score is 0.7 or more."""
     docs = pick(docs, *COLUMNS)
     scores = toxicity.score_toxicity(docs, read_table(spark, tables_dir, "labels"),
-                                     in_fold("doc_id", 3, 1))
-    rejected = scores.filter("score >= 0.7").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(COLUMNS)
+                                     in_fold("doc_id", 3, 1), keep=("text", *OTHERS))
+    return scores.filter("score < 0.7").select(COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,11 +39,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    docs = pick(docs, *COLUMNS)
-    copies = (simhash.near_duplicates(docs).filter("doc_id != component_id")
-              .select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """Keep one row of each group of near duplicates: one with the smallest ``doc_id``,
+    or without any if the whole group has none."""
+    rows = materialize(pick(docs, *COLUMNS).withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+            .groupBy("component_id").agg(best.alias("best")).select("best.row"))
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.decontaminate import words_of
-from fleetlens.llm.frames import map_arrow, materialize, pick, text_bytes
+from fleetlens.llm.frames import map_arrow, materialize, pick, text_bytes, typed
 from fleetlens.llm.labels import labelled_sample
 
 #: Labelled documents to learn from, at most.
@@ -119,8 +119,9 @@ def fit_linear(features: np.ndarray, target: np.ndarray, shared: np.ndarray,
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "toxic",
-                   most: int = SAMPLE) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: toxic likelier) of every document.
+                   most: int = SAMPLE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns named in ``keep``, and ``score`` (0 to 1, higher: toxic
+    likelier) of every document.
 
     Learns from at most ``most`` labelled documents outside ``held_out``. NULL and
     empty texts use no words and score accordingly low. Without labelled examples
@@ -139,9 +140,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, label:
             for i, text in enumerate(text_bytes(batch["text"])):
                 values[i] = weights[_present(text, place)].sum() + weights[-1]
             values = 1 / (1 + np.exp(-values.clip(-30, 30)))
-        return pa.record_batch([batch["doc_id"], pa.array(values)], names=["doc_id", "score"])
+        return pa.record_batch([batch["doc_id"], *(batch[f"kept_{c}"] for c in keep), pa.array(values)],
+                               names=["doc_id", *keep, "score"])
 
-    return map_arrow(pick(docs, "doc_id", "text"), score, "doc_id long, score double")
+    scored = pick(docs, "doc_id", "text", *keep).toDF("doc_id", "text", *(f"kept_{c}" for c in keep))
+    return map_arrow(scored, score, f"doc_id long, {typed(pick(docs, *keep), keep) if keep else ''}score double")
 
 
 def _present(text: bytes, place: dict[bytes, int]) -> list[int]:

@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fleetlens.llm.frames import materialize, read_table
 from tests.helpers import data_dir
@@ -24,3 +26,23 @@ def test_stages_keep_clean_documents(spark):
 
 def test_odd_tables(spark):
     assert corpus_pipeline.run(spark, data_dir("odd")).count() > 0
+
+
+def test_toxic_rows_without_id_are_dropped(spark):
+    folder = data_dir("sf0.001")
+    docs = read_table(spark, folder, "documents")
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    kept = corpus_pipeline.drop_toxic(spark, docs.unionByName(unnamed), folder).collect()
+    named = sorted(r.text for r in kept if r.doc_id is not None)
+    assert sorted(r.text for r in kept if r.doc_id is None) == named
+    assert 0 < len(named) < docs.count()
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(4, a), (4, a), (None, a), (9, a), (None, b), (None, b), (5, c), (5, b[:100])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(4, a), (None, b), (5, c), (5, b[:100])}
+    assert len(kept) == 4
