@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (bpe, decontaminate, lines, paragraphs, quality, simhash, suffixes,
-                           token_store, topk, toxicity)
+from fleetlens.llm import (bpe, decontaminate, language, lines, paragraphs, quality, search, simhash,
+                           suffixes, token_store, topk, toxicity, whiten)
 from fleetlens.llm.frames import pick, read_table, shared_folder
 from fleetlens.llm.labels import in_fold
 
@@ -108,3 +108,27 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = suffixes.remove_repeats(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see what a model may
+    have read about it."""
+    found = search.search(read_table(spark, tables_dir, "documents"),
+                          read_table(spark, tables_dir, "benchmark"))
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned without one quarter of them, on which the
+    predictions can be judged."""
+    held_out = in_fold("doc_id", 4, 2)
+    found = language.detect_languages(read_table(spark, tables_dir, "documents"), held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its 32 leading principal components at unit variance.
+    ``deviation`` is NULL where it exceeds a 64-bit integer."""
+    vectors = topk.whole_vectors(read_table(spark, tables_dir, "embeddings"))
+    moved = vectors.withColumn("code", F.transform("code", lambda x: x + 1_000_000))
+    return whiten.whiten(moved).withColumn("deviation", F.col("deviation").try_cast("bigint"))

@@ -24,10 +24,10 @@ _STEP = 2048
 
 def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
     """``vec_id`` and ``code``, the components times ``scale`` rounded down. Vectors
-    that are NULL, empty or hold NULL or non-finite components are left out."""
+    that are NULL or hold NULL or non-finite components are left out."""
     parts = F.col("embedding").cast("array<double>")
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    return (pick(vectors, "vec_id", "embedding").filter("vec_id is not null and size(embedding) > 0")
+    return (pick(vectors, "vec_id", "embedding").filter("vec_id is not null")
             .filter(~F.exists(parts, bad))
             .select("vec_id", F.transform(parts, lambda x: F.floor(x * scale)).alias("code")))
 
@@ -97,7 +97,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     ``rank``, ``vec_id``, ``score``.
 
     Ties go to the smaller ``vec_id``. Rows with the query's own id take no part;
-    other repeated rows do. Shorter vectors are filled up with zeros. Of repeated
+    other repeated rows do. Shorter and empty vectors are filled up with zeros. Of repeated
     query ids the smallest vector is searched. Queries are sent to the tasks in
     parts of bounded size, each searched against all vectors.
     """
@@ -107,6 +107,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     queries = materialize(vectors.filter(is_query).groupBy("vec_id").agg(F.min("code").alias("code")),
                           "queries")
     width, n = vectors.agg(F.max(F.size("code")), F.lit(0)).first()[0] or 0, queries.count()
+    width = max(width, 1)
     turns = n // QUERIES + 1
     out = None
     for turn in range(turns):

@@ -9,7 +9,7 @@ from fleetlens.llm import topk
 
 def slow(rows, k):
     codes = [(i, [math.floor(64 * x) for x in v]) for i, v in rows
-             if v and i is not None and all(x is not None and math.isfinite(x) for x in v)]
+             if v is not None and i is not None and all(x is not None and math.isfinite(x) for x in v)]
     for q, a in codes:
         if q % 20 == 0:
             scores = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in codes if i != q)
