@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dedup import top_per_key
+from fleetlens.functions.joins import sized_broadcast
 from fleetlens.llm.frames import map_arrow, pick
 
 #: Documents a language is learned from, at most, and windows taken from each.
@@ -146,6 +147,10 @@ def train(data: np.ndarray, truth: np.ndarray, classes: int, passes: int = 3,
 def _sample(docs: DataFrame, held_out: Column) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, windows spread over their documents, and each window's language."""
     known = pick(docs, "doc_id", "text", "lang").filter(~held_out & F.col("lang").isNotNull())
+    # twice as many as needed, by hash, so that one common language does not fill a task
+    share = known.groupBy("lang").agg((2 * DOCUMENTS_PER_LANGUAGE / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
+    known = known.join(sized_broadcast(share), "lang").filter(place < F.col("share"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, langs, found = [], [], []
