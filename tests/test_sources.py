@@ -80,3 +80,38 @@ def test_command_line_lists_and_writes(spark, scratch, capsys):
                  "--partition-by", "day"]) == 0
     days = [p for p in os.listdir(out) if p.startswith("day=")]
     assert days and spark.read.parquet(out).count() > 0
+
+
+def _state_file(root, stack, day, objects, cluster=1):
+    """A made-up state file with objects (kind, namespace, name, spec, record id)."""
+    folder = os.path.join(root, day, stack)
+    os.makedirs(folder, exist_ok=True)
+    at = lambda i: f"{day}T00:00:{i:02d}.000Z"
+    doc = {"serial": 3, "cluster_id": cluster, "day": day, "resources": [
+        {"type": kind, "name": name, "instances": [
+            {"index_key": ns, "attributes": spec, "record_id": i, "recorded_at": at(i)}]}
+        for kind, ns, name, spec, i in objects]}
+    with open(os.path.join(folder, f"{cluster}.json"), "w") as fh:
+        json.dump(doc, fh)
+
+
+def test_state_change_log_compares_each_snapshot_with_the_one_before(spark, scratch):
+    from fleetlens.plans.ingest_jobs import state_change_log
+    root = os.path.join(scratch, "states")
+    pod, job = ("Pod", "Web ", "a", '{"x": 1, "y": [2]}', 1), ("Job", "web", "b", "not json", 2)
+    _state_file(root, "net + a%b", "2026-03-01", [pod, job])
+    # two days are missing; key order and spacing of a spec mean nothing
+    _state_file(root, "net + a%b", "2026-03-04", [("Pod", "web", "a", '{"y":[2],"x":1}', 5),
+                                                  ("Job", "web", "b", "not  json", 6)])
+    _state_file(root, "net + a%b", "2026-03-05", [])
+    # the newest of two records of an object counts
+    _state_file(root, "net + a%b", "2026-03-06", [("Pod", "web", "a", '{"x": 9}', 7), ("Pod", "web", "a", '{"x": 2}', 8)])
+    _state_file(root, "net + a%b", "2026-03-07", [("Pod", "web", "a", '{"x": 2}', 9), ("Pod", "web", "a", '{"x": 9}', 3)])
+    _state_file(root, "net + a%b", "2026-03-04", [pod], cluster=2)
+    _state_file(root, "other", "2026-03-02", [pod])
+    got = state_change_log(spark, root)
+    assert got.columns == ["cluster_id", "stack", "day", "kind", "namespace", "name", "previous_day", "change"]
+    rows = {(r.cluster_id, r.stack, r.day.day, r.name, r.namespace, r.previous_day.day, r.change) for r in got.collect()}
+    stack = (1, "net + a%b")
+    assert rows == {(*stack, 4, "b", "web", 1, "changed"), (*stack, 5, "a", "web", 4, "deleted"),
+                    (*stack, 5, "b", "web", 4, "deleted"), (*stack, 6, "a", "web", 5, "created")}
