@@ -37,3 +37,32 @@ def trailing_window(df: DataFrame, keys: Sequence[str], ts: str, span_us: int,
     out = targets.unionByName(context).unionByName(over).withColumns(
         {name: F.sum(name).over(w) for name in totals})
     return out.filter(F.col("_target")).drop("_t", "_bucket", "_target")
+
+
+def trailing_distinct(df: DataFrame, keys: Sequence[str], ts: str, item: str, span_us: int,
+                      name: str) -> DataFrame:
+    """For every row, how many different ``item`` values the rows of its key have with time
+    in ``[ts - span_us, ts]`` (microseconds, both ends included, its own too).
+
+    Each sighting of an item counts until the item's next one, or until the span is over, so
+    at any time an item counts once at most and a running sum serves all rows. No pairs
+    of rows are made, and no task holds more than two spans of one key.
+    """
+    t = F.unix_micros(F.col(ts))
+    sightings = df.select(*keys, item, t.alias("_t")).distinct()
+    following = Window.partitionBy(*keys, item).orderBy("_t")
+    until = F.least(F.col("_t") + span_us + 1, F.lead("_t").over(following))
+    steps = sightings.withColumn("_until", until)
+    bucket = F.floor(F.col("_t") / F.lit(span_us))
+    steps = steps.withColumn("_bucket", F.explode(F.array(bucket, bucket + 1))).select(
+        *keys, "_bucket", F.explode(F.array(
+            F.struct(F.col("_t").alias("t"), F.lit(1).alias("step")),
+            F.struct(F.col("_until").alias("t"), F.lit(-1).alias("step")))).alias("_s"))
+    steps = steps.groupBy(*keys, "_bucket", F.col("_s.t").alias("_t")).agg(F.sum("_s.step").alias("_step"))
+    rows = df.withColumn("_t", t).withColumn("_bucket", bucket)
+    w = (Window.partitionBy(*keys, "_bucket").orderBy("_t")
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    both = (rows.withColumn("_target", F.lit(True))
+            .unionByName(steps.withColumn("_target", F.lit(False)), allowMissingColumns=True))
+    counted = both.withColumn(name, F.coalesce(F.sum("_step").over(w), F.lit(0)))
+    return counted.filter("_target").drop("_t", "_bucket", "_target", "_step")

@@ -121,6 +121,34 @@ def agent_run_summary(calls: DataFrame) -> DataFrame:
                     "cost_complete", "first_failed_step")
 
 
+def agent_flow_graph(calls: DataFrame) -> DataFrame:
+    """Which step follows which in agent runs, per application: how often, how often after a
+    failure, as a share of all ways to go on, and the median seconds in between.
+
+    ``from_step`` is NULL at the start of a run and ``to_step`` at its end, so each application
+    has as many starts as ends. A call without a step counts as the empty step.
+    """
+    c = distinct_calls(calls.filter(F.col("run_id").isNotNull()),
+                       "ts", "cluster_id", "app", "run_id", "step", "step_index")
+    run = Window.partitionBy("cluster_id", "app", "run_id").orderBy(
+        F.col("step_index").asc_nulls_last(), "ts", "call_id")
+    c = c.withColumn("step", F.coalesce("step", F.lit("")))
+    c = c.select("app", "step", "failed", F.lag("step").over(run).alias("before"),
+                 F.lead("step").over(run).alias("after"),
+                 (F.unix_micros(F.lead("ts").over(run)) - F.unix_micros("ts")).alias("gap_us"))
+    steps = F.array_compact(F.array(
+        F.when(F.col("before").isNull(), F.struct(
+            F.lit(None).cast("string").alias("from_step"), F.col("step").alias("to_step"),
+            F.lit(False).alias("failed"), F.lit(None).cast("bigint").alias("gap_us"))),
+        F.struct(F.col("step").alias("from_step"), F.col("after").alias("to_step"), "failed", "gap_us")))
+    g = c.select("app", F.explode(steps).alias("t")).groupBy("app", "t.from_step", "t.to_step").agg(
+        F.count("*").alias("transitions"), F.count_if("t.failed").alias("after_failure"),
+        (percentile_disc("t.gap_us", 0.5) / 1e6).alias("median_gap_s"))
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("app", "from_step"))
+    return g.select("app", "from_step", "to_step", "transitions", "after_failure", share.alias("share"),
+                    "median_gap_s")
+
+
 def heavy_token_runs(calls: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` agent runs with the most tokens (ties by run_id).
 

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.asof import asof_join
 from fleetlens.functions.dedup import app_key, earliest_copy, first_per_key, top_per_key
+from fleetlens.functions.windows import trailing_distinct
+from fleetlens.operators.calls import deployments
 
 SERIES = ["pod_id", "started_at", "probe"]
 
@@ -92,6 +95,41 @@ def outage_call_impact(probes: DataFrame, calls: DataFrame, threshold: int = 3)
                       F.coalesce("failed_calls", F.lit(0)).alias("failed_calls"))
 
 
+def outage_root_causes(probes: DataFrame, pods: DataFrame, sync_log: DataFrame,
+                       usage: DataFrame, threshold: int = 3, lead_up_h: int = 24) -> DataFrame:
+    """Per probe outage, what in the ``lead_up_h`` hours before it may explain it: the last
+    deployment of the pod's application, how many other pods of its node had an outage
+    too, and whether the pod was at its CPU or memory limit.
+
+    Each outage looks up the one latest deployment and limit sample before it, and neighbours
+    are counted by a running sum, so a node or pod with many outages makes no pairs. Only
+    samples at a limit, of pods with an outage, leave the usage scan's tasks.
+    """
+    span_us = lead_up_h * 3600 * 1_000_000
+    recent = lambda ts: F.unix_micros(ts) >= F.unix_micros("start_ts") - span_us
+    out = (probe_outages(probes, threshold).select(*SERIES, "start_ts")
+           .join(pods.select("pod_id", "cluster_id", "app", "node_id"), "pod_id", "left"))
+
+    placed = trailing_distinct(out.filter(F.col("node_id").isNotNull()), ["node_id"], "start_ts",
+                               "pod_id", span_us, "_pods")
+    out = (placed.withColumn("node_pods_down", F.col("_pods") - 1).drop("_pods")
+           .unionByName(out.filter(F.col("node_id").isNull()).withColumn("node_pods_down", F.lit(0))))
+
+    out = asof_join(out, deployments(sync_log), ["cluster_id", "app"], "start_ts", "ts", "event_id",
+                    ["revision", "deployed_at"])
+    fresh = recent(F.col("deployed_at"))
+
+    limits = usage.filter((F.col("cpu_m") >= F.col("lim_cpu_m")) | (F.col("mem_mi") >= F.col("lim_mem_mi")))
+    limits = (limits.select("pod_id", F.col("ts").alias("limit_ts"), "sample_id")
+              .join(out.select("pod_id").distinct(), "pod_id", "left_semi"))
+    out = asof_join(out, limits, ["pod_id"], "start_ts", "limit_ts", "sample_id", ["limit_ts"])
+    return out.select(*SERIES, "start_ts", "cluster_id", "app", "node_id",
+                      F.when(fresh, F.col("revision")).alias("deployed_revision"),
+                      F.when(fresh, F.col("deployed_at")).alias("deployed_at"),
+                      F.col("node_pods_down").cast("bigint").alias("node_pods_down"),
+                      F.coalesce(recent(F.col("limit_ts")), F.lit(False)).alias("at_limit"))
+
+
 def audit_retries(sync_log: DataFrame, limit: int = 5, base_s: int = 30, factor: int = 2,
                   cap_s: int = 120) -> DataFrame:
     """Sync retries that came before their backoff was due, or beyond the limit.
@@ -224,3 +262,21 @@ def sync_lead_time(sync_log: DataFrame) -> DataFrame:
         F.min(F.when(F.col("phase") == "Succeeded", F.col("ts"))).alias("deployed_at"),
         F.count("op_id").alias("attempts"))
     return g.withColumn("lead_s", _seconds_between(F.col("deployed_at"), F.col("first_seen")))
+
+
+def log_patterns(logs: DataFrame) -> DataFrame:
+    """Container log lines that differ only in ids and numbers, counted together.
+
+    A pattern is the first line of a message in which every run of ASCII letters and digits
+    with a digit in it is a single ``#``; the pattern of a pattern is itself. Rows are summed up
+    per pod first, so a message that all pods repeat is counted from few rows.
+    """
+    first_line = F.regexp_extract("line", r"^[^\n\r]*", 0)
+    pattern = F.regexp_replace(first_line, r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "#")
+    by_pod = (logs.filter(F.col("line").isNotNull())
+              .groupBy("container", "stream", pattern.alias("pattern"), "pod_id", "cluster_id").agg(
+        F.count("*").alias("lines"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    return by_pod.groupBy("container", "stream", "pattern").agg(
+        F.sum("lines").alias("lines"), F.count_distinct("pod_id").alias("pods"),
+        F.count_distinct("cluster_id").alias("clusters"), F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"))

@@ -77,3 +77,8 @@ def model_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def canary_latency_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Power-of-two latency histograms of canary and stable calls per application."""
     return calls.canary_latency_distribution(_calls(spark, tables_dir))
+
+
+def agent_flow_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how fast each agent step leads to each other."""
+    return calls.agent_flow_graph(_calls(spark, tables_dir))

@@ -109,3 +109,9 @@ def namespace_cost_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Namespace days costing more than twice their trailing seven-day mean."""
     return cost.namespace_cost_spikes(read_table(spark, tables_dir, "pod_usage"),
                                       read_table(spark, tables_dir, "clusters"))
+
+
+def monthly_chargeback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly bill per account and namespace, idle capacity included."""
+    return cost.monthly_chargeback(read_table(spark, tables_dir, "pod_usage"),
+                                   read_table(spark, tables_dir, "clusters"))

@@ -58,3 +58,14 @@ def extract_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time from a revision's first sighting to its first successful sync."""
     return reliability.sync_lead_time(read_table(spark, tables_dir, "sync_log"))
+
+
+def outage_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deployment, failing neighbours and reached limits in the day before each outage."""
+    tables = ("probe_results", "pods", "sync_log", "pod_usage")
+    return reliability.outage_root_causes(*(read_table(spark, tables_dir, t) for t in tables))
+
+
+def log_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log messages that differ only in ids and numbers, with their spread and span."""
+    return reliability.log_patterns(read_table(spark, tables_dir, "container_logs"))
