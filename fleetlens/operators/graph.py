@@ -2,8 +2,8 @@
 
 Each round joins the newest frontier of (source, node, distance) to the edges
 once, drops pairs already reached (so the first, shortest distance is kept),
-and checkpoints the result to the session's checkpoint folder, keeping
-lineage short and letting a lost executor repeat only one round. A node that
+and writes only the new pairs, as one part of a table in the session's checkpoint
+folder. Lineage stays short and a lost executor repeats only one round. A node that
 reaches itself is on a cycle; sources still expanding at ``max_depth`` are
 flagged as cut off.
 """
@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fleetlens.session import ensure_checkpoint_dir
+from fleetlens.session import ensure_checkpoint_dir, shared_folder
 
 
 def dependency_impact(edges: DataFrame, max_depth: int = 32) -> DataFrame:
@@ -22,23 +23,23 @@ def dependency_impact(edges: DataFrame, max_depth: int = 32) -> DataFrame:
 
     ``edges`` has columns ``node`` (the dependant) and ``depends_on``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
     e = (edges.select(F.col("depends_on").alias("src"), F.col("node").alias("dst"))
          .filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()).checkpoint()
-    reached = e.select("src", "dst", F.lit(1).alias("distance")).checkpoint()
-    frontier = reached
-    depth = 1
-    while depth < max_depth:
+    folder = shared_folder(spark, "dependants")
+    pairs = T.StructType([*e.schema.fields, T.StructField("distance", T.IntegerType())])
+    new, depth = e, 1
+    while True:
+        new.write.parquet(f"{folder}/distance={depth}")
+        reached = spark.read.schema(pairs).parquet(folder)
+        frontier = reached.filter(F.col("distance") == depth)
+        if depth >= max_depth or frontier.isEmpty():
+            break
         step = (frontier.select("src", F.col("dst").alias("mid"))
                 .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
                 .select("src", "dst").distinct())
         new = step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
-        new = new.withColumn("distance", F.lit(depth + 1)).checkpoint()
-        if new.limit(1).count() == 0:
-            frontier = new
-            break
-        reached = reached.unionByName(new).checkpoint()
-        frontier = new
         depth += 1
     cut = (frontier.select("src").distinct().withColumn("cut_off", F.lit(True))
            if depth >= max_depth else None)

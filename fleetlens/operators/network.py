@@ -20,10 +20,6 @@ NAT_DEFAULTS = {
     "enable_nat_ssh": False,
 }
 
-# Address block used to pair subnets for the overlap check: two ranges can
-# only overlap if they share a block, so subnets meet on (network, block).
-OVERLAP_BLOCK_BITS = 12
-
 
 def _flag(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(NAT_DEFAULTS[name]))
@@ -66,6 +62,26 @@ def egress_cost(networks: DataFrame) -> DataFrame:
     return g.select("account_id", "nat_mode", "networks", "monthly_cost", "saving_if_instance")
 
 
+def overlapping_subnets(subnets: DataFrame) -> DataFrame:
+    """Pairs (``a_id`` < ``b_id``) of subnets of one network whose ranges share an address.
+
+    Address blocks are nested: two overlap only if one holds the other. Each subnet therefore
+    lists the blocks that could hold it, at most 33 whatever its size, and meets the subnets
+    that are exactly one of them. No range is compared that doesn't overlap.
+    """
+    size = F.length(F.bin(F.col("hi") - F.col("lo") + 1)) - 1  # a block has 2 ** size addresses
+    s = subnets.select("network_id", "subnet_id", "lo", size.alias("size"))
+    holders = s.select("network_id", F.col("subnet_id").alias("inner_id"), F.col("size").alias("inner_size"),
+                       F.col("lo").alias("inner_lo"), F.explode(F.sequence("size", F.lit(32))).alias("size"))
+    holders = holders.withColumn("lo", F.col("inner_lo") - F.expr("inner_lo % shiftleft(1L, size)"))
+    pairs = holders.join(s, ["network_id", "size", "lo"]).filter(
+        (F.col("inner_id") != F.col("subnet_id"))
+        # equal blocks hold each other, and are listed once
+        & ((F.col("inner_size") < F.col("size")) | (F.col("inner_id") < F.col("subnet_id"))))
+    return pairs.select("network_id", F.least("inner_id", "subnet_id").alias("a_id"),
+                        F.greatest("inner_id", "subnet_id").alias("b_id"))
+
+
 def audit_cidrs(networks: DataFrame) -> DataFrame:
     """Malformed ranges, subnets outside their network, overlapping subnets
     and overlapping peered networks (pairs with a_id < b_id)."""
@@ -84,17 +100,9 @@ def audit_cidrs(networks: DataFrame) -> DataFrame:
                          & ((F.col("sr.lo") < F.col("vr.lo")) | (F.col("sr.hi") > F.col("vr.hi"))))
     outside = outside.select(F.lit("outside_network").alias("finding"), "network_id",
                              F.col("subnet_id").alias("a_id"), null_l.alias("b_id"))
-    valid = sub.filter(F.col("sr").isNotNull()).select(
-        "network_id", "subnet_id", F.col("sr.lo").alias("lo"), F.col("sr.hi").alias("hi"))
-    blocks = valid.withColumn("block", F.explode(F.sequence(
-        F.shiftright("lo", OVERLAP_BLOCK_BITS), F.shiftright("hi", OVERLAP_BLOCK_BITS))))
-    a, b = blocks.alias("a"), blocks.alias("b")
-    pairs = a.join(b, (F.col("a.network_id") == F.col("b.network_id"))
-                   & (F.col("a.block") == F.col("b.block"))
-                   & (F.col("a.subnet_id") < F.col("b.subnet_id"))
-                   & (F.col("a.lo") <= F.col("b.hi")) & (F.col("b.lo") <= F.col("a.hi")))
-    overlap = pairs.select(F.lit("overlap").alias("finding"), F.col("a.network_id").alias("network_id"),
-                           F.col("a.subnet_id").alias("a_id"), F.col("b.subnet_id").alias("b_id"))
+    overlap = overlapping_subnets(sub.filter(F.col("sr").isNotNull()).select(
+        "network_id", "subnet_id", F.col("sr.lo").alias("lo"), F.col("sr.hi").alias("hi")))
+    overlap = overlap.select(F.lit("overlap").alias("finding"), "network_id", "a_id", "b_id")
     edges = net.select(F.col("network_id").alias("x"), F.explode("peerings.peer_network_id").alias("y"))
     edges = edges.filter(F.col("x") != F.col("y")).select(
         F.least("x", "y").alias("a_id"), F.greatest("x", "y").alias("b_id")).distinct()
