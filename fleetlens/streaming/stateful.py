@@ -1,6 +1,6 @@
 """Per-group state machines for ``applyInPandasWithState``.
 
-Each group (a probe series, an application) keeps only the rows the watermark
+Each group (a probe series, an hour of an application) keeps only the rows the watermark
 has not yet passed, plus a small summary of what came before. Rows the
 watermark has passed can no longer be joined by earlier late rows, so their
 results are final and emitted once. The rest yields a provisional snapshot of
@@ -97,57 +97,21 @@ def probe_alerts(key, pdfs, state, threshold: int = 3):
         "_final": [r[3] for r in rows], "_marker": [r[4] for r in rows]})
 
 
-SESSION_SCHEMA = "cluster_id bigint, app string, session_start timestamp, session_end timestamp, calls bigint"
-
-
-def activity_sessions(key, pdfs, state, gap_us: int):
-    """Sessions of calls whose spans [ts, ts + gap) overlap; a session is final
-    once the watermark passes its end."""
-    cluster_id, app = key
-    st = _load(state, {"s": []})
-    sessions = st["s"]
-    if not state.hasTimedOut:
-        for pdf in pdfs:
-            sessions += [[int(t), int(t), 1] for t in to_us(pdf["ts"])]
-    sessions.sort()
-    merged: list[list[int]] = []
-    for s in sessions:
-        if merged and s[0] < merged[-1][1] + gap_us:
-            m = merged[-1]
-            m[1], m[2] = max(m[1], s[1]), m[2] + s[2]
-        else:
-            merged.append(list(s))
-    wm = _watermark_us(state)
-    final = [s for s in merged if s[1] + gap_us <= wm]
-    keep = [s for s in merged if s[1] + gap_us > wm]
-    if keep:
-        _save(state, {"s": keep}, [s[1] + gap_us for s in keep])
-    else:
-        state.remove()
-    rows = [(s, True, False) for s in final] + [(s, False, False) for s in keep] + [(None, False, True)]
-    yield pd.DataFrame({
-        "cluster_id": [cluster_id] * len(rows), "app": [app] * len(rows),
-        "session_start": _ts([r[0][0] if r[0] else None for r in rows]),
-        "session_end": _ts([r[0][1] + gap_us if r[0] else None for r in rows]),
-        "calls": pd.array([r[0][2] if r[0] else None for r in rows], dtype="Int64"),
-        "_group": [f"{cluster_id}|{app}"] * len(rows),
-        "_final": [r[1] for r in rows], "_marker": [r[2] for r in rows]})
-
-
 BURST_SCHEMA = ("call_id bigint, cluster_id bigint, app string, ts timestamp, window_calls bigint, "
                 "window_failures bigint")
 
 
 def error_bursts(key, pdfs, state, span_us: int, min_calls: int, max_rate: float):
-    """Calls whose trailing window [ts - span, ts] of the application holds at
-    least ``min_calls`` calls with a failure share above ``max_rate``."""
-    cluster_id, app = key
+    """Calls of one span of an application whose trailing window [ts - span, ts] holds at
+    least ``min_calls`` calls with a failure share above ``max_rate``. Calls that are not
+    ``judged`` come from the span before and only fill the windows."""
+    cluster_id, app, span = key
     st = _load(state, {"c": []})
     calls = st["c"]
     if not state.hasTimedOut:
         for pdf in pdfs:
-            calls += [[int(t), int(i), bool(f), False]
-                      for t, i, f in zip(to_us(pdf["ts"]), pdf["call_id"], pdf["failed"])]
+            calls += [[int(t), int(i), bool(f), not j] for t, i, f, j in
+                      zip(to_us(pdf["ts"]), pdf["call_id"], pdf["failed"], pdf["judged"])]
     calls.sort()
     wm = _watermark_us(state)
     t = np.array([c[0] for c in calls], dtype="int64")
@@ -166,10 +130,9 @@ def error_bursts(key, pdfs, state, span_us: int, min_calls: int, max_rate: float
                 final.append((c[1], c[0], n, bad))
         elif hit:
             provisional.append((c[1], c[0], n, bad))
-    keep = [c for c in calls if not (c[3] and c[0] < wm - span_us)]
-    pending = [c[0] for c in keep if not c[3]]
-    if keep:
-        _save(state, {"c": keep}, pending)
+    end = (int(span) + 1) * span_us
+    if wm < end:
+        _save(state, st, [c[0] for c in calls if not c[3]] + [end])
     else:
         state.remove()
     rows = [(r, True, False) for r in final] + [(r, False, False) for r in provisional] + [(None, False, True)]
@@ -179,5 +142,5 @@ def error_bursts(key, pdfs, state, span_us: int, min_calls: int, max_rate: float
         "ts": _ts([r[0][1] if r[0] else None for r in rows]),
         "window_calls": pd.array([r[0][2] if r[0] else None for r in rows], dtype="Int64"),
         "window_failures": pd.array([r[0][3] if r[0] else None for r in rows], dtype="Int64"),
-        "_group": [f"{cluster_id}|{app}"] * len(rows),
+        "_group": [f"{cluster_id}|{app}|{span}"] * len(rows),
         "_final": [r[1] for r in rows], "_marker": [r[2] for r in rows]})

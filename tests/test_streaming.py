@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fleetlens.operators import calls as call_ops
@@ -87,6 +88,35 @@ def test_late_rows_are_dropped_and_counted(spark, scratch):
                    ((T0 + dt.timedelta(days=2)).date(), 2)}
 
 
+def test_late_queue_samples_count_once_each(spark, scratch):
+    src = os.path.join(scratch, "src")
+    at = lambda h: T0 + dt.timedelta(hours=h)
+    for rows in ([(1, at(0), 4), (2, at(48), 6)], [(3, at(49), 2)], [(4, at(1), 9), (5, at(49), 3), (6, at(2), None)]):
+        queue = [(i, ts, 1, "q", depth, 1, ts) for i, ts, depth in rows]
+        spark.createDataFrame(queue, SCHEMAS["queue_samples"]).coalesce(1).write.mode("append").parquet(src)
+    out, ck = _dirs(scratch, "backlog")
+    assert jobs.stream_backlog(spark, src, out, ck, files_per_batch=1).late_rows == 1
+    rows = jobs.result_stream_backlog(spark, out).collect()
+    assert sum(r.samples for r in rows) == 6 * 4 and max(r.peak_depth for r in rows) == 6
+
+
+def test_no_burst_state_holds_more_than_two_spans():
+    from fleetlens.streaming.stateful import error_bursts
+
+    class State:
+        exists, hasTimedOut, get, timeout = False, False, None, None
+        getCurrentWatermarkMs = lambda self: 0
+        setTimeoutTimestamp = lambda self, ms: setattr(self, "timeout", ms)
+        update = lambda self, value: setattr(self, "get", value)
+
+    state = State()
+    calls = pd.DataFrame({"ts": pd.to_datetime([0, 10, 3_700], unit="s"), "call_id": [1, 2, 3],
+                          "failed": [True, True, True], "judged": [False, False, True]})
+    (rows,) = error_bursts((1, "a", 1), [calls], state, 3_600_000_000, 1, 0.5)
+    assert [r for r in rows.call_id.tolist() if r is not pd.NA] == [3]
+    assert state.timeout <= 7_200_001
+
+
 def test_probe_alerts_match_batch_outages(spark, scratch):
     tables = data_dir("sf0.01")
     probes = read_table(spark, tables, "probe_results")
