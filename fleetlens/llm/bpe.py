@@ -13,12 +13,12 @@ Token ids are stored packed: four bytes per id, little-endian and unsigned.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
-import struct
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -32,7 +32,8 @@ from fleetlens.llm.frames import map_arrow, pick
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pieces whose ids one worker keeps, some hundred bytes each.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 300_000
+_CHARACTERS_AT_ONCE = 1_000_000
 
 _ENCODED = "doc_id long, token_ids binary, n_tokens long"
 _DECODED = f"{_ENCODED}, decoded binary"
@@ -88,16 +89,29 @@ class PieceEncoder:
         self.pieces, self.whole, self.known = pieces, whole, {}
         self.characters = dict(enumerate(byte_characters()))
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of one text."""
-        parts = self.pieces(text)
-        new = set(parts).difference(self.known)
-        if new:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of every text. New pieces are learned for many texts at once."""
+        # nothing here refers back to itself, yet the collector would walk all pieces each time
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        out: list[bytes] = []
+        at = 0
+        while at < len(texts):
+            parts, held = [], 0
+            while at < len(texts) and held < _CHARACTERS_AT_ONCE:
+                parts.append(self.pieces(texts[at]))
+                held += len(texts[at])
+                at += 1
             if len(self.known) > CACHED_PIECES:  # frequent pieces were met first
                 self.known = dict(islice(self.known.items(), CACHED_PIECES // 2))
-                new = set(parts).difference(self.known)
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, parts))
+            self._learn(set(chain.from_iterable(parts)).difference(self.known))
+            out += [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        return out
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces. Units end between a letter and a full stop or
@@ -115,8 +129,10 @@ class PieceEncoder:
             self.known[piece] = self.known[stem] + self.known[piece[len(stem):]]
 
     def _store(self, pieces: list[str], tokenizer, inputs: list[str]) -> None:
-        for piece, e in zip(pieces, tokenizer.encode_batch_fast(inputs, add_special_tokens=False)):
-            self.known[piece] = struct.pack(f"<{len(e.ids)}I", *e.ids)
+        found = [e.ids for e in tokenizer.encode_batch_fast(inputs, add_special_tokens=False)]
+        packed = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = (4 * np.cumsum([*map(len, found)])).tolist()
+        self.known.update(zip(pieces, (packed[a:b] for a, b in zip([0, *ends], ends))))
 
 
 @lru_cache(maxsize=1)  # kept by the worker process, so its tasks share one encoder
@@ -133,15 +149,17 @@ def word_encoder(definition: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
     def pieces(text: str) -> list[str]:
-        # a capital sigma's lower case depends on its place, which the tokenizer ignores
-        return (text if "\u03a3" in text else text.lower()).replace("\n", " ").split(" ")
+        # A capital sigma's lower case depends on its place, which the tokenizer ignores. Of
+        # the other capitals only the dotted I matters here: its lower case ends in a mark.
+        lower = text.replace("\u0130", "i\u0307") if "\u03a3" in text else text.lower()
+        return lower.replace("\n", " ").split(" ")
 
     return PieceEncoder(Tokenizer.from_str(definition), pieces,
-                        lambda p: p.isalpha() and p.islower() and is_normalized("NFC", p))
+                        lambda p: p.isalpha() and p.islower() and (p.isascii() or is_normalized("NFC", p)))
 
 
 def _encode(batch: pa.RecordBatch, encoder: PieceEncoder, end: bytes = b"") -> pa.RecordBatch:
-    ids = [encoder.encode(t or "") + end for t in batch["text"].to_pylist()]
+    ids = [i + end for i in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
     return pa.record_batch([batch["doc_id"], pa.array(ids, pa.binary()),
                             pa.array([len(i) // 4 for i in ids], pa.int64())],
                            names=["doc_id", "token_ids", "n_tokens"])
@@ -175,11 +193,15 @@ def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int | None = None
     """Packed ids of every document by a tokenizer JSON file whose vocabulary
     drops white space, with ``end_id`` after each document if given. Columns and
     edge cases as in :func:`encode_bytes`."""
+    return map_arrow(pick(docs, "doc_id", "text"), word_rows(tokenizer_path, end_id), _ENCODED)
+
+
+def word_rows(tokenizer_path: str, end_id: int | None = None) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """What :func:`encode_words` does to one batch of ``doc_id`` and ``text`` inside a task."""
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-    return map_arrow(pick(docs, "doc_id", "text"),
-                     lambda b: _encode(b, word_encoder(definition), end), _ENCODED)
+    return lambda batch: _encode(batch, word_encoder(definition), end)
 
 
 def decode_bytes(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -36,9 +36,10 @@ def store_tokens(spark: SparkSession, tables_dir: str, path: str | None = None,
     store, read it back, and report where each document lies and its checksum."""
     path = path or shared_folder(spark, "tokens")
     docs = pick(read_table(spark, tables_dir, "documents"), "doc_id", "text")
-    encoded = bpe.encode_words(docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id"),
-                               tokenizer_path or vocabulary("word_bpe_49k.json"), END_OF_DOCUMENT)
-    token_store.write_tokens(encoded, path)
+    # rows that share an id are in the order of their texts, so that positions never change
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    token_store.write_tokens(ordered, path, encode=bpe.word_rows(
+        tokenizer_path or vocabulary("word_bpe_49k.json"), END_OF_DOCUMENT))
     stored = token_store.read_tokens(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 

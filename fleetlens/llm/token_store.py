@@ -13,6 +13,8 @@ order and their id counts) and ``blocks``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -51,9 +53,11 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
     return np.ascontiguousarray(rows.T).view("<u4").reshape(-1)
 
 
-def write_tokens(encoded: DataFrame, path: str, bits: bool = False) -> None:
+def write_tokens(encoded: DataFrame, path: str, bits: bool = False,
+                 encode: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None) -> None:
     """Write ``encoded`` (``doc_id``, packed ``token_ids``), which must be sorted
-    by ``doc_id`` across and within its partitions, as a token store."""
+    by ``doc_id`` across and within its partitions, as a token store. With ``encode``, rows
+    hold something else, such as texts, of which it makes these two columns in the task."""
     ship_package(encoded.sparkSession)
 
     def rows(batches):
@@ -72,7 +76,7 @@ def write_tokens(encoded: DataFrame, path: str, bits: bool = False) -> None:
                                           "blocks"])
 
         held = 0
-        for batch in small_batches(batches):
+        for batch in map(encode, small_batches(batches)) if encode else small_batches(batches):
             for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["token_ids"].to_pylist()):
                 docs.append(doc_id)
                 ids.append(packed or b"")
@@ -83,7 +87,7 @@ def write_tokens(encoded: DataFrame, path: str, bits: bool = False) -> None:
         if docs:
             yield row()
 
-    (encoded.select("doc_id", "token_ids").mapInArrow(rows, _ROW)
+    (encoded.mapInArrow(rows, _ROW)
      .write.option("compression", "uncompressed").parquet(path))
 
 

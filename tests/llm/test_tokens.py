@@ -33,6 +33,16 @@ def test_byte_ids_equal_a_second_library(spark, rows):
         expected, key=lambda r: (r[0] is not None, r[0] or 0, str(tuple(map(_plain, r[1:])))))
 
 
+def test_word_ids_equal_the_library_for_rare_capitals():
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(WORDS)
+    with open(WORDS, encoding="utf-8") as f:
+        encoder = bpe.word_encoder(f.read())
+    texts = ["Σ İ.", "İ.", "ΑΣ, İIİ,", "Ǆ. Σ", "É. e\u0301. Σ É.", "K. \u212b, Σ K."]
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
 def _plain(v):
     return bytearray(v) if isinstance(v, bytes) else v
 
@@ -41,7 +51,7 @@ def test_token_spans_cover_split_characters():
     ranks = bpe.read_ranks(RANKS)
     tokens = bpe.ordered_tokens(ranks)
     text = "a 😀 é"
-    ids = bpe.rank_encoder(tokens).encode(text)
+    ids = bpe.rank_encoder(tokens).encode([text])[0]
     spans = bpe.token_spans(ids, tokens)
     assert spans[0] == (0, 1) and spans[-1][1] == len(text)
     assert all(a < b for a, b in spans) and {i for a, b in spans for i in range(a, b)} == set(range(5))
