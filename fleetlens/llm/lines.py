@@ -143,8 +143,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
 
     seen = materialize(map_arrow(docs.select(*row_id, "text"), suspects,
                                  "id long, hash long, key binary, places array<int>"), "lines")
-    repeated = (seen.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "hash")).alias("first"))
-                .filter(F.col("n") >= min_docs).drop("n"))
+    # stored first, so that Spark knows its size and can spread a very common line over tasks
+    repeated = materialize(
+        seen.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "hash")).alias("first"))
+        .filter(F.col("n") >= min_docs).drop("n"), "repeated-lines")
     dropped = seen.join(repeated, "key")
     if keep_first:
         first = F.struct("id", "hash") == F.col("first")

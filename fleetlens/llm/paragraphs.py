@@ -3,7 +3,8 @@
 A paragraph is a line of at least ``min_words`` words. Equal paragraphs are
 joined first. Of the others, those whose signatures agree in a band are compared
 exactly: first with one representative of the band's bucket, then, if nothing
-connects them with it, with the rest of the bucket. Similar paragraphs form groups over any
+connects them with it, with those of the bucket that a short sketch of their words does
+not rule out. Similar paragraphs form groups over any
 number of steps, and only the first paragraph of a group is kept.
 
 Documents can share a passage though no two of their lines are alike: inside longer
@@ -206,19 +207,22 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     rooted = materialize(
         met.join(known.toDF("para", "root"), "para", "left")
         .join(known.toDF("leader", "leader_root"), "leader", "left")
+        .join(texts.select("para", *_SKETCH), "para")
         .select("band", "mark", "para", F.coalesce("root", "para").alias("root"), "leader",
-                F.coalesce("leader_root", "leader").alias("leader_root")), "rooted")
-    apart = rooted.filter("root != leader_root").select("band", "mark", F.col("para").alias("a"),
-                                                        F.col("root").alias("a_root"))
-    rest = (apart.join(rooted.filter("para != leader"), ["band", "mark"]).filter("root != a_root")
-            .select(F.greatest("a", "para").alias("a"), F.least("a", "para").alias("b")))
+                F.coalesce("leader_root", "leader").alias("leader_root"), *_SKETCH), "rooted")
+    apart = rooted.filter("root != leader_root").select(
+        "band", "mark", *(F.col(c).alias(f"a_{c}") for c in ("para", "root", *_SKETCH)))
+    rest = (apart.join(rooted.filter("para != leader"), ["band", "mark"])
+            .filter((F.col("root") != F.col("a_root")) & _may_be_similar(similarity))
+            .select(F.greatest("a_para", "para").alias("a"), F.least("a_para", "para").alias("b")))
     roots = components(known.toDF("a", "b").unionByName(_similar(rest, texts, similarity)))
 
     grouped = (places.drop("bands").join(roots.withColumnRenamed("node", "para"), "para", "left")
                .withColumn("group_id", F.coalesce("root", "para")))
-    first = (grouped.filter("para is not null").groupBy("group_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line"))
-                  .alias("first")))
+    # stored first, so that Spark knows its size and can spread a large group over tasks
+    first = materialize(grouped.filter("para is not null").groupBy("group_id")
+                        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line"))
+                             .alias("first")), "first-paragraphs")
     whole = grouped.join(first, "group_id", "left").select(
         "doc_id", "line", "group_id", F.col("first.doc_id").alias("first_doc"),
         F.col("first.line").alias("first_line"))
@@ -241,12 +245,35 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFra
         sets = [np.unique(np.array([*map(xxhash.xxh64_intdigest, _shingles(w.split(b" ")))], np.uint64))
                 for w in batch["words"].to_pylist()]
         return pa.record_batch([batch["para"], pa.array([s.view(np.int64) for s in sets],
-                                                        pa.list_(pa.int64()))],
-                               names=["para", "shingles"])
+                                                        pa.list_(pa.int64())),
+                                pa.array([*map(len, sets)], pa.int32()), *map(pa.array, zip(*map(_odd_bits, sets)))],
+                               names=["para", "shingles", *_SKETCH])
 
     texts = map_arrow(docs, rows, "para long, words binary").join(wanted, "para", "left_semi")
     texts = texts.groupBy("para").agg(F.first("words").alias("words"))
-    return materialize(map_arrow(texts, split, "para long, shingles array<long>"), "shingles")
+    return materialize(map_arrow(texts, split, "para long, shingles array<long>, size int, low long, high long"),
+                       "shingles")
+
+
+#: What is known of a shingle set without the set: its size and which of 128 bits an odd
+#: number of its shingles have.
+_SKETCH = ("size", "low", "high")
+
+
+def _odd_bits(shingles: np.ndarray) -> tuple[int, int]:
+    bits = np.uint64(1) << (shingles & np.uint64(63))
+    upper = (shingles & np.uint64(64)) > 0
+    return tuple(int(np.bitwise_xor.reduce(bits[part], initial=np.uint64(0)).view(np.int64))
+                 for part in (~upper, upper))
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether sketches leave room for this similarity. Every bit in which they differ
+    stands for a shingle that only one of the sets has, and similar sets have few such."""
+    differ = F.bit_count(F.col("low").bitwiseXOR(F.col("a_low"))) + F.bit_count(
+        F.col("high").bitwiseXOR(F.col("a_high")))
+    most = (F.col("size") + F.col("a_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return (differ <= most) & (F.abs(F.col("size") - F.col("a_size")) <= most)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:

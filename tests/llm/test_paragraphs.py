@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from fleetlens.llm import paragraphs
 from tests.llm.helpers import ODD_TEXTS, documents
 
@@ -101,3 +103,18 @@ def test_passages_are_found_in_full_length(spark):
     assert {r.doc_id: {w for p in r.passages for w in range(p.start, p.end)} for r in found} == want
     assert all(a.end < b.start for r in found for a, b in zip(r.passages, r.passages[1:]))
     assert sum(map(bool, want.values())) > 10
+
+
+def test_sketches_never_rule_out_similar_sets(spark):
+    rng = np.random.default_rng(1)
+    rows, truth = [], []
+    for i in range(3000):
+        a = rng.choice(2 ** 62, rng.integers(1, 60), replace=False).astype(np.uint64)
+        swap = rng.integers(0, len(a) // 3 + 1)
+        b = np.concatenate([a[swap:], rng.integers(0, 2 ** 62, rng.integers(0, swap + 2)).astype(np.uint64)])
+        common = len(np.intersect1d(a, b))
+        truth.append(common / (len(a) + len(b) - common) >= 0.8)
+        rows.append((i, len(a), *paragraphs._odd_bits(a), len(b), *paragraphs._odd_bits(b)))
+    sketches = spark.createDataFrame(rows, "i int, size int, low long, high long, a_size int, a_low long, a_high long")
+    kept = {r.i for r in sketches.filter(paragraphs._may_be_similar(0.8)).collect()}
+    assert {i for i, t in enumerate(truth) if t} <= kept and len(kept) < 1.3 * sum(truth)
