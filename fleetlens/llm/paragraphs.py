@@ -222,10 +222,13 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     # stored first, so that Spark knows its size and can spread a large group over tasks
     first = materialize(grouped.filter("para is not null").groupBy("group_id")
                         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line"))
-                             .alias("first")), "first-paragraphs")
+                             .alias("first"), F.count("*").alias("n"))
+                        .filter("n > 1").select("group_id", "first"), "first-paragraphs")
+    own = F.col("first").isNull()
     whole = grouped.join(first, "group_id", "left").select(
-        "doc_id", "line", "group_id", F.col("first.doc_id").alias("first_doc"),
-        F.col("first.line").alias("first_line"))
+        "doc_id", "line", "group_id", F.when(own & F.col("line").isNotNull(), F.col("doc_id"))
+        .otherwise(F.col("first.doc_id")).alias("first_doc"),
+        F.when(own, F.col("line")).otherwise(F.col("first.line")).alias("first_line"))
     return whole.unionByName(shared_passages(docs), allowMissingColumns=True)
 
 
