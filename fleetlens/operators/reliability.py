@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.asof import asof_join
 from fleetlens.functions.dedup import app_key, earliest_copy, first_per_key, top_per_key
 from fleetlens.functions.windows import trailing_distinct
-from fleetlens.operators.calls import deployments
+from fleetlens.operators.calls import deployments, error_bursts
 
 SERIES = ["pod_id", "started_at", "probe"]
 
@@ -28,8 +28,13 @@ def probe_outages(probes: DataFrame, threshold: int = 3) -> DataFrame:
     """Maximal runs of at least ``threshold`` consecutive failed readiness or
     liveness probes: first failure, the failure that trips the alarm, the next
     ok probe (NULL while open) and the run length."""
+    return _outages(probes, threshold).select(*SERIES, "start_ts", "tripped_at", "recovered_at", "failures")
+
+
+def _outages(probes: DataFrame, threshold: int = 3) -> DataFrame:
+    """:func:`probe_outages` with the last failure and the cluster of the first."""
     p = earliest_copy(probes.select("probe_id", "ingested_at", "ts", "pod_id", "started_at",
-                                    "probe", "ok")
+                                    "probe", "ok", "cluster_id")
                       .filter(F.col("probe").isin("readiness", "liveness")), "probe_id")
     w = Window.partitionBy(*SERIES).orderBy("ts", "probe_id")
     p = p.withColumn("run", F.sum(F.col("ok").cast("int")).over(
@@ -38,14 +43,14 @@ def probe_outages(probes: DataFrame, threshold: int = 3) -> DataFrame:
     wr = Window.partitionBy(*SERIES, "run").orderBy("ts", "probe_id")
     fails = fails.withColumn("n", F.row_number().over(wr))
     runs = fails.groupBy(*SERIES, "run").agg(
-        F.count(F.lit(1)).alias("failures"), F.min("ts").alias("start_ts"),
+        F.count(F.lit(1)).alias("failures"), F.min("ts").alias("start_ts"), F.max("ts").alias("last_failure"),
+        F.min_by("cluster_id", "n").alias("cluster_id"),
         F.min(F.when(F.col("n") == threshold, F.col("ts"))).alias("tripped_at"))
     runs = runs.filter(F.col("failures") >= threshold)
     # the ok probe that ends run r is the one that raises the running count to r + 1
     oks = p.filter(F.col("ok")).select(*SERIES, (F.col("run") - 1).alias("run"),
                                        F.col("ts").alias("recovered_at"))
-    out = runs.join(oks, [*SERIES, "run"], "left")
-    return out.select(*SERIES, "start_ts", "tripped_at", "recovered_at", "failures")
+    return runs.join(oks, [*SERIES, "run"], "left")
 
 
 def startup_latency(probes: DataFrame, delay_s: int = 30, period_s: int = 10,
@@ -280,3 +285,43 @@ def log_patterns(logs: DataFrame) -> DataFrame:
         F.sum("lines").alias("lines"), F.count_distinct("pod_id").alias("pods"),
         F.count_distinct("cluster_id").alias("clusters"), F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"))
+
+
+#: Kinds of alerts, in the order that decides which came first at the same time.
+ALERTS = ("outage", "error_burst", "failed_sync")
+
+
+def fleet_alerts(probes: DataFrame, calls: DataFrame, sync_log: DataFrame, pods: DataFrame) -> DataFrame:
+    """Probe outages, error bursts and failed syncs as ``cluster_id``, ``app``, ``kind`` (its
+    place in ``ALERTS``), ``start`` and ``end``."""
+    outages = _outages(probes).join(pods.select("pod_id", "app"), "pod_id", "left").select(
+        "cluster_id", "app", F.lit(0).alias("kind"), F.col("start_ts").alias("start"),
+        F.coalesce("recovered_at", "last_failure").alias("end"))
+    moment = lambda df, kind: df.select("cluster_id", "app", F.lit(kind).alias("kind"),
+                                        F.col("ts").alias("start"), F.col("ts").alias("end"))
+    return (outages.unionByName(moment(error_bursts(calls), 1))
+            .unionByName(moment(sync_log.filter(F.col("phase").isin("Failed", "Error")), 2)))
+
+
+def incident_timeline(alerts: DataFrame, gap_s: int = 300) -> DataFrame:
+    """Incidents of each cluster: :func:`fleet_alerts` that overlap, or follow each other within
+    ``gap_s`` seconds, directly or through others.
+
+    Alerts that start in the same span of ``gap_s`` always belong together. They are summed up
+    first, so a cluster with very many alerts orders a few rows per hour, not all of them.
+    """
+    span = F.floor(F.unix_micros("start") / F.lit(gap_s * 1_000_000))
+    spans = alerts.groupBy("cluster_id", span.alias("span")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("start", "kind")).alias("first"),
+        *(F.count_if(F.col("kind") == i).alias(f"{kind}s") for i, kind in enumerate(ALERTS)),
+        F.collect_set("app").alias("apps"))
+    cluster = Window.partitionBy("cluster_id").orderBy("span")
+    until = F.max(F.unix_micros("end")).over(cluster.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.unix_micros("start") > until + gap_s * 1_000_000, F.lit(True)).cast("int")
+    grouped = spans.withColumn("begins", begins).withColumn("incident", F.sum("begins").over(cluster))
+    kinds = F.array(*map(F.lit, ALERTS))
+    return grouped.groupBy("cluster_id", "incident").agg(
+        F.min("start").alias("started_at"), F.max("end").alias("ended_at"),
+        F.get(kinds, F.min("first")["kind"]).alias("first_kind"),
+        *(F.sum(f"{kind}s").alias(f"{kind}s") for kind in ALERTS),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("apps")))).alias("apps")).drop("incident")

@@ -103,3 +103,8 @@ def peering_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workspace_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CPU and memory use of developer workspaces per owner and Docker mode."""
     return workspace.workspace_usage(read_table(spark, tables_dir, "workspace_sessions"))
+
+
+def workspace_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most workspaces, cores and memory in use at one moment of each day."""
+    return workspace.workspace_peak_demand(read_table(spark, tables_dir, "workspace_sessions"))

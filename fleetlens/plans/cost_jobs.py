@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import cost, usage
+from fleetlens.operators.ingest import llm_call_ingest
 from fleetlens.session import shared_folder
 from fleetlens.sources.sinks import read_runs, write_run
 from fleetlens.sources.tables import read_table
@@ -115,3 +116,10 @@ def monthly_chargeback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly bill per account and namespace, idle capacity included."""
     return cost.monthly_chargeback(read_table(spark, tables_dir, "pod_usage"),
                                    read_table(spark, tables_dir, "clusters"))
+
+
+def serving_unit_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infrastructure cost per token of every model, beside its list price."""
+    return cost.serving_unit_cost(read_table(spark, tables_dir, "pod_usage"),
+                                  read_table(spark, tables_dir, "clusters"),
+                                  llm_call_ingest(read_table(spark, tables_dir, "llm_calls")).clean)

@@ -69,3 +69,10 @@ def outage_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log messages that differ only in ids and numbers, with their spread and span."""
     return reliability.log_patterns(read_table(spark, tables_dir, "container_logs"))
+
+
+def incident_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages, error bursts and failed syncs of a cluster that belong together."""
+    tables = ("probe_results", "llm_calls", "sync_log", "pods")
+    return reliability.incident_timeline(
+        reliability.fleet_alerts(*(read_table(spark, tables_dir, t) for t in tables)))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["clusters", "applications", "pods", "pod_usage", "llm_calls", "probe_results",
           "queue_samples", "sync_log", "resource_states", "networks", "manifest_files",
-          "container_logs", "conversations"]
+          "container_logs", "conversations", "workspace_sessions"]
 
 
 def data_dir(scale: str) -> str:
