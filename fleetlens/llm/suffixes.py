@@ -40,21 +40,38 @@ GROUP_ROWS = 50_000
 #: missed is merged like others, with the same result.
 SAMPLED = 1 / 64
 _RUN_ROWS = 200_000
+_BITS = 7  # a range of bytes is its start, shifted by these bits, and its length
 _UNNAMED = 2 ** 63 - 1
 
 
-def anchors(text: bytes) -> np.ndarray:
-    """Positions of which every string of ``LENGTH`` bytes holds one, chosen by the
-    bytes around them alone."""
+def anchors(text: bytes) -> list[tuple[int, int, int]]:
+    """Anchors with the first and the last start of the strings they stand for.
+
+    Every string of ``LENGTH`` bytes has one anchor inside it, whose ``GRAM`` bytes
+    are chosen by the string alone. Where these bytes recur within the string, as in
+    text with a short period, one anchor stands for as many strings as it can.
+    """
     if len(text) < LENGTH:
-        return np.empty(0, np.int64)
-    data = np.frombuffer(text, np.uint8).astype(np.uint64)
-    n = len(data) - GRAM + 1
-    code = np.zeros(n, np.uint64)
-    for i in range(GRAM):
-        code = code * np.uint64(0x100000001B3) + data[i:i + n]
-    code = (code ^ code >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
-    return least_places(code, _REACH + 1)
+        return []
+    n = len(text) - GRAM + 1
+    words = np.ndarray((n + 8,), "<u8", text, 0, (1,))
+    code = words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    code = (code ^ code >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    ranked = code >> np.uint64(32) << np.uint64(32) | np.arange(n, dtype=np.uint64)
+    chosen = (_sliding(ranked, np.minimum, _REACH + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    last = np.append(np.flatnonzero(np.diff(chosen)), len(chosen) - 1)
+    places = chosen[last]
+    found = zip(places.tolist(), [0, *(last[:-1] + 1).tolist()], last.tolist())
+    if not (code[places[1:]] == code[places[:-1]]).any():
+        return [*found]
+    out: list[tuple[int, int, int]] = []
+    for at, start, end in found:
+        before, begin, _ = out[-1] if out else (at, -len(text), 0)
+        if at - begin <= _REACH and text[at:at + GRAM] == text[before:before + GRAM]:
+            out[-1] = at, begin, end
+        else:
+            out.append((at, start, end))
+    return out
 
 
 def least_places(code: np.ndarray, width: int) -> np.ndarray:
@@ -75,7 +92,7 @@ def _sliding(values: np.ndarray, best, width: int) -> np.ndarray:
 
 
 def _grams(text: bytes) -> list[bytes]:
-    return [text[p:p + GRAM] for p in anchors(text).tolist()]
+    return [text[p:p + GRAM] for p, _, _ in anchors(text)]
 
 
 def front_code(suffixes: list[bytes]) -> tuple[bytes, list[bytes]]:
@@ -147,34 +164,42 @@ def merge_runs(runs: list[tuple[bytes, list[bytes]]]) -> Iterator[tuple[int, int
             node //= 2
 
 
-def _earlier(group: list[tuple[bytes, bytes, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
-    """Ranges of bytes in strings that a document with a smaller id also holds, for
-    rows (suffix, bytes before it, id, text hash, position) with one anchor."""
-    if len({row[2] for row in group}) < 2:
-        return
-    if all(row[:2] == group[0][:2] for row in group):  # whole copies: one answer for all
-        least, most = LENGTH - len(group[0][0]), len(group[0][1])
-        source = min(row[2] for row in group)
-        for _, _, doc, code, at in group if least <= most else ():
-            if doc > source:
-                yield doc, code, at - most, at - least + LENGTH
-        return
-    open_at: dict[int, int] = {}
-    for back in range(_REACH, -2, -1):
+def _earlier(group: list[tuple[bytes, bytes, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Id, text hash and packed range of the bytes in strings that a document with a
+    smaller id also holds, for rows (suffix, bytes before it, id, text hash, position)
+    with one anchor.
+
+    Rows with equal bytes around the anchor are answered together: all but those with
+    the smallest id lose everything there.
+    """
+    least: dict[tuple[bytes, bytes], int] = {}
+    for suffix, left, doc, _, _ in group:
+        if least.get((suffix, left), doc) >= doc:
+            least[suffix, left] = doc
+    spans: dict[tuple[bytes, bytes], list[tuple[int, int]]] = {}
+    if len(least) > 1 and len({*least.values()}) > 1:
         first: dict[bytes, int] = {}
-        texts: list[bytes | None] = []
-        for suffix, left, doc, _, _ in group if back >= 0 else ():
-            whole = len(left) >= back and len(suffix) >= LENGTH - back
-            text = left[len(left) - back:] + suffix[:LENGTH - back] if whole else None
-            texts.append(text)
-            if whole and first.get(text, _UNNAMED) > doc:
-                first[text] = doc
-        for i, (_, _, doc, code, at) in enumerate(group):
-            hit = back >= 0 and texts[i] is not None and first.get(texts[i], _UNNAMED) < doc
-            if hit:
-                open_at.setdefault(i, back)
-            elif i in open_at:  # the string that began one byte earlier was the last
-                yield doc, code, at - open_at.pop(i), at - back - 1 + LENGTH
+        for (suffix, left), doc in least.items():
+            text = left + suffix
+            for i in range(len(text) - LENGTH + 1):
+                if first.setdefault(text[i:i + LENGTH], doc) > doc:
+                    first[text[i:i + LENGTH]] = doc
+        for (suffix, left), doc in least.items():
+            text, found = left + suffix, []
+            for i in range(len(text) - LENGTH + 1):
+                if first[text[i:i + LENGTH]] < doc:
+                    if found and found[-1][1] == i + LENGTH - 1:
+                        found[-1] = found[-1][0], i + LENGTH
+                    else:
+                        found.append((i, i + LENGTH))
+            spans[suffix, left] = found
+    for suffix, left, doc, code, at in group:
+        start = at - len(left)
+        if doc > least[suffix, left]:
+            yield doc, code, start << _BITS | len(left) + len(suffix)
+        else:
+            for i, end in spans.get((suffix, left), ()):
+                yield doc, code, start + i << _BITS | end - i
 
 
 def common_anchors(docs: DataFrame) -> set[bytes]:
@@ -208,29 +233,18 @@ def _common_ranges(places: DataFrame) -> DataFrame:
            .groupBy(*around).agg(F.collect_set("back").alias("backs")))
     answers = materialize(contexts.join(own, around, "left"), "answers")
     ranges = F.expr(f"""if(id > least,
-        array(struct(at - length(before) as start, at + length(suffix) as end)),
-        transform(backs, b -> struct(at - b as start, at - b + {LENGTH} as end)))""")
-    return (places.join(answers, around).select("id", "hash", F.explode(ranges).alias("range"))
-            .select("id", "hash", "range.start", "range.end"))
+        array(shiftleft(at - length(before), {_BITS}) + length(before) + length(suffix)),
+        transform(backs, b -> shiftleft(at - b, {_BITS}) + {LENGTH}))""")
+    return places.join(answers, around).select("id", "hash", F.explode(ranges).alias("range"))
 
 
-def remove_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """Every document without the bytes in strings of ``LENGTH`` bytes that also begin
-    in a document with a smaller ``doc_id``: ``doc_id``, ``kept`` (bytes),
-    ``n_bytes`` before, ``n_removed`` and ``n_spans`` (removed stretches).
-
-    Strings are judged on the input, may overlap and never cross documents. NULL is
-    empty. Rows without ``doc_id`` come after all others. Repeated rows do not
-    remove each other.
-    """
-    docs = pick(docs, "doc_id", "text")
-    spark = docs.sparkSession
-    ship_package(spark)
-    sent = spark.sparkContext.broadcast(repeated_filter(docs, bits, _grams))
+def _ranges(docs: DataFrame, bits: int) -> DataFrame:
+    """For rows (``id``, ``hash``, ``text``) the sorted ``ranges`` of bytes to remove,
+    packed as numbers, of every ``id`` and ``hash`` that has any."""
+    sent = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, bits, _grams))
     common = common_anchors(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    row_id = [F.coalesce("doc_id", F.lit(_UNNAMED)).alias("id"), F.xxhash64("text").alias("hash")]
     columns = ["bucket", "shared", "rest", "left", "id", "hash", "at"]
 
     def send(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +256,8 @@ def remove_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
             suffixes, left, ids, codes, at, _ = zip(*part)
             shared, rest = front_code([*suffixes])
             values = (bucket, shared, rest, left, ids, codes, at)
-            types = (pa.int64(), pa.binary(), *[pa.list_(pa.binary())] * 2, *[pa.list_(pa.int64())] * 3)
+            types = (pa.int64(), pa.binary(), *[pa.list_(pa.binary())] * 2, pa.list_(pa.int64()),
+                     pa.list_(pa.int32()), pa.list_(pa.int64()))
             yield pa.record_batch([pa.array([v], t) for v, t in zip(values, types)], names=columns)
 
     def runs(batches):
@@ -250,62 +265,82 @@ def remove_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
         for batch in small_batches(batches, 50):
             for doc, code, text in zip(batch["id"].to_pylist(), batch["hash"].to_pylist(),
                                        text_bytes(batch["text"])):
-                places = anchors(text).tolist()
-                if not places:
-                    continue
-                known = filter_places([text[p:p + GRAM] for p in places], bits)
-                for p, spot, hit in zip(places, known[:, 0].tolist(), test_filter(held, known).tolist()):
-                    if hit and text[p:p + GRAM] not in common:
-                        rows.append((text[p:p + LENGTH], text[max(0, p - _REACH):p], doc, code, p, spot))
-            if len(rows) >= _RUN_ROWS:
-                yield from send(rows)
-                rows = []
+                every = anchors(text)
+                for i in range(0, len(every), _RUN_ROWS):
+                    places = every[i:i + _RUN_ROWS]
+                    known = filter_places([text[p:p + GRAM] for p, _, _ in places], bits)
+                    hits = test_filter(held, known).tolist()
+                    for (p, start, end), spot, hit in zip(places, known[:, 0].tolist(), hits):
+                        if hit and text[p:p + GRAM] not in common:
+                            rows.append((text[p:end + LENGTH], text[start:p], doc, code, p, spot))
+                    if len(rows) >= _RUN_ROWS:
+                        yield from send(rows)
+                        rows = []
         yield from send(rows)
 
     def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(text[p:p + LENGTH], text[max(0, p - _REACH):p], doc, code, p)
+        rows = [(text[p:end + LENGTH], text[start:p], doc, code, p)
                 for doc, code, text in zip(batch["id"].to_pylist(), batch["hash"].to_pylist(),
                                            text_bytes(batch["text"]))
-                for p in anchors(text).tolist() if text[p:p + GRAM] in common]
+                for p, start, end in anchors(text) if text[p:p + GRAM] in common]
         columns = zip(*rows) if rows else ((),) * 5
-        types = (pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+        types = (pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int64())
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
                                names=["suffix", "before", "id", "hash", "at"])
 
     def merge(table: pa.Table) -> pa.Table:
-        parts = table.to_pylist()
+        parts = [[*row.values()] for row in table.select(columns[1:]).to_pylist()]
         out: list[tuple] = []
         group: list[tuple] = []
-        for run, place, suffix, shared in merge_runs([(p["shared"], p["rest"]) for p in parts]):
+        for run, place, suffix, shared in merge_runs([(p[0], p[1]) for p in parts]):
             if shared < GRAM:
-                out += _earlier(group)
+                if len(group) > 1:
+                    out += _earlier(group)
                 group = []
-            p = parts[run]
-            group.append((suffix, p["left"][place], p["id"][place], p["hash"][place], p["at"][place]))
+            _, _, left, ids, codes, at = parts[run]
+            group.append((suffix, left[place], ids[place], codes[place], at[place]))
         out += _earlier(group)
-        columns = zip(*out) if out else ((), (), (), ())
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["id", "hash", "start", "end"])
+        found = zip(*out) if out else ((), (), ())
+        return pa.table([pa.array(c, t) for c, t in zip(found, (pa.int64(), pa.int32(), pa.int64()))],
+                        names=["id", "hash", "range"])
 
-    sorted_runs = docs.select(*row_id, "text").mapInArrow(
+    sorted_runs = docs.mapInArrow(
         runs, "bucket long, shared binary, rest array<binary>, left array<binary>, id array<long>, "
-              "hash array<long>, at array<long>")
-    found = sorted_runs.groupBy("bucket").applyInArrow(merge, "id long, hash long, start long, end long")
+              "hash array<int>, at array<long>")
+    found = sorted_runs.groupBy("bucket").applyInArrow(merge, "id long, hash int, range long")
     if common:
         found = found.unionByName(_common_ranges(map_arrow(
-            docs.select(*row_id, "text"), spread,
-            "suffix binary, before binary, id long, hash long, at long")))
-    ranges = found.groupBy("id", "hash").agg(F.sort_array(F.collect_set(F.struct("start", "end")))
-                                             .alias("ranges"))
+            docs, spread, "suffix binary, before binary, id long, hash int, at long")))
+    return found.groupBy("id", "hash").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
+
+
+def remove_repeats(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """Every document without the bytes in strings of ``LENGTH`` bytes that also begin
+    in a document with a smaller ``doc_id``: ``doc_id``, ``kept`` (bytes),
+    ``n_bytes`` before, ``n_removed`` and ``n_spans`` (removed stretches).
+
+    Strings are judged on the input, may overlap and never cross documents. NULL is
+    empty. Rows without ``doc_id`` come after all others. Repeated rows do not
+    remove each other. Rows with one ``doc_id`` are told apart by 32 bits of a hash
+    of their text.
+    """
+    docs = pick(docs, "doc_id", "text")
+    ship_package(docs.sparkSession)
+    row_id = [F.coalesce("doc_id", F.lit(_UNNAMED)).alias("id"),
+              F.expr("int(xxhash64(text) >> 32)").alias("hash")]
+    # stored before the texts are sent, so that the suffixes need not be kept meanwhile
+    ranges = materialize(_ranges(docs.select(*row_id, "text"), bits), "repeats")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         kept, before, removed, spans = [], [], [], []
         for text, ranges in zip(text_bytes(batch["text"]), batch["ranges"].to_pylist()):
             parts, at, n = [], 0, 0
             for r in ranges or ():
-                if r["start"] > at or not n:
-                    parts.append(text[at:r["start"]])
+                start = r >> _BITS
+                if start > at or not n:
+                    parts.append(text[at:start])
                     n += 1
-                at = max(at, r["end"])
+                at = max(at, start + r % (1 << _BITS))
             parts.append(text[at:])
             kept.append(b"".join(parts))
             before.append(len(text))

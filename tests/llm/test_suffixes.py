@@ -26,7 +26,7 @@ def test_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(suffixes, "BUCKET_BYTES", 50_000)
     rng = random.Random(8)
     base = ["".join(rng.choices("abé d\n", k=400)) for _ in range(6)]
-    rows = [*enumerate([*ODD_TEXTS[:10], "aé" * 300, "aé" * 300, base[0]], 100)]
+    rows = [*enumerate([*ODD_TEXTS[:10], "aé" * 300, "aé" * 300, "é" + "aé" * 90, base[0]], 100)]
     for i in range(60):
         parts = []
         for _ in range(rng.randint(0, 4)):
@@ -52,6 +52,18 @@ def test_merge_equals_sort():
             assert b[3] == suffixes._common(a[2], b[2], 0)
 
 
+def test_every_string_has_one_anchor():
+    rng = random.Random(11)
+    texts = [bytes(rng.choices(b"abcdef gh", k=n)) for n in (49, 50, 51, 400)]
+    for text in [*texts, b"ab" * 3000, b"a" * 500, b"abc" * 40 + texts[3] + b"abc" * 40]:
+        covered = []
+        for at, start, end in suffixes.anchors(text):
+            assert end <= at <= start + 34
+            covered += range(start, end + 1)
+        assert covered == [*range(len(text) - 49)]
+    assert len(suffixes.anchors(b"ab" * 3000)) < 6000 / 30
+
+
 def test_empty_table(spark):
     assert suffixes.remove_repeats(documents(spark, [], 1), 1 << 20).count() == 0
 
