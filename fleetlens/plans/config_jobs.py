@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import config, network, workspace
+from fleetlens.operators import capacity, config, network, workspace
 from fleetlens.sources.tables import read_table
 
 
@@ -108,3 +108,10 @@ def workspace_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workspace_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most workspaces, cores and memory in use at one moment of each day."""
     return workspace.workspace_peak_demand(read_table(spark, tables_dir, "workspace_sessions"))
+
+
+def node_loss_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the loss of each node would take, day by day, and whether the others could carry it."""
+    return capacity.node_loss_impact(read_table(spark, tables_dir, "pod_usage"),
+                                     read_table(spark, tables_dir, "pods"),
+                                     read_table(spark, tables_dir, "clusters"))
