@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import values
+from fleetlens.operators import secret_rotation, values
 from fleetlens.sources.tables import read_table
 
 
@@ -36,3 +36,9 @@ def resource_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documented_values_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settings in which deployed chart values depart from the documented ones."""
     return values.documented_values_drift(read_table(spark, tables_dir, "applications"))
+
+
+def secret_rotation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age and sharing of every secret in chart values and cluster objects, never its value."""
+    return secret_rotation.secret_rotation_audit(read_table(spark, tables_dir, "applications"),
+                                                 read_table(spark, tables_dir, "resource_states"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import yaml
@@ -65,16 +65,17 @@ def leaves(doc, prefix: str = ""):
 
 
 def flatten_batches(batches: Iterator[pd.DataFrame], text_col: str,
-                    key_cols: list[str]) -> Iterator[pd.DataFrame]:
+                    key_cols: list[str], read: Callable[[str], object] | None = None,
+                    ) -> Iterator[pd.DataFrame]:
     """Rows of ``key_cols`` + path, value, error: one per leaf, or one error
-    row when the text is not a YAML document."""
+    row when ``read`` (by default the YAML parser) cannot read the text."""
     for pdf in batches:
         out = {c: [] for c in key_cols}
         out.update(path=[], value=[], error=[])
         keys = pdf[key_cols].to_dict("records")
         for key, text in zip(keys, pdf[text_col]):
             try:
-                rows = list(leaves(parse(text))) if text is not None else []
+                rows = list(leaves((read or parse)(text))) if text is not None else []
                 err = None
             except PARSE_ERRORS as exc:
                 rows, err = [(None, None)], f"{type(exc).__name__}: {exc}"
