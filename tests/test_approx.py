@@ -6,7 +6,9 @@ import math
 
 import pytest
 
+from fleetlens.operators.usage import approx_distinct_pods
 from fleetlens.plans import call_jobs, cost_jobs
+from fleetlens.sources.tables import read_table
 from tests.helpers import data_dir, duckdb_rows
 
 EXACT_PODS = """
@@ -26,6 +28,13 @@ def test_distinct_pods_within_five_percent(spark, odd_dir, scale):
     assert all(abs(got[k] - want[k]) <= 0.05 * want[k] for k in want)
 
 
+def test_sketches_of_few_pods_are_small(spark):
+    """Sketches of a fixed size would take the same memory for every group, however few its pods."""
+    usage = read_table(spark, data_dir("sf0.01"), "pod_usage")
+    plan = approx_distinct_pods(usage)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
 def _rank_ok(values, q, got):
     """``got`` is an observed value whose rank lies within 0.01 n of ceil(q n)."""
     n = len(values)
