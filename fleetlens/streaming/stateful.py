@@ -14,6 +14,8 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 STATE_SCHEMA = "blob string"
 
@@ -102,7 +104,8 @@ BURST_SCHEMA = ("call_id bigint, cluster_id bigint, app string, ts timestamp, wi
 
 
 def error_bursts(key, pdfs, state, span_us: int, min_calls: int, max_rate: float):
-    """Calls of one span of an application whose trailing window [ts - span, ts] holds at
+    """For streams that hold their own state per span, instead of the windows of
+    :func:`judge_windows`: calls of one span of an application whose trailing window [ts - span, ts] holds at
     least ``min_calls`` calls with a failure share above ``max_rate``. Calls that are not
     ``judged`` come from the span before and only fill the windows."""
     cluster_id, app, span = key
@@ -144,3 +147,28 @@ def error_bursts(key, pdfs, state, span_us: int, min_calls: int, max_rate: float
         "window_failures": pd.array([r[0][3] if r[0] else None for r in rows], dtype="Int64"),
         "_group": [f"{cluster_id}|{app}|{span}"] * len(rows),
         "_final": [r[1] for r in rows], "_marker": [r[2] for r in rows]})
+
+
+def judge_windows(batch: pa.RecordBatch, span_us: int, min_calls: int, max_rate: float) -> pa.RecordBatch:
+    """The bursts of many windows at once. A window holds the ``calls`` of two spans of an
+    application from ``window_start`` on; those of the second span are judged, each by
+    the calls of the span that ends with it."""
+    calls = batch["calls"]
+    row = pc.list_parent_indices(calls).to_numpy()
+    at, call_id, failed = (part.to_numpy(zero_copy_only=False) for part in pc.list_flatten(calls).flatten())
+    since = at - batch["window_start"].cast(pa.int64()).to_numpy()[row]
+    # windows stand behind one another on one time line, too far apart to reach each other
+    place = row * (4 * span_us) + since
+    order = np.argsort(place, kind="stable")
+    place, failures = place[order], np.cumsum([0, *failed[order]])
+    first, end = np.searchsorted(place, place - span_us, "left"), np.searchsorted(place, place, "right")
+    n, bad = end - first, failures[end] - failures[first]
+    hit = np.flatnonzero((since[order] >= span_us) & (n >= min_calls) & (bad > max_rate * n))
+    found = order[hit]
+    bursts = pa.StructArray.from_arrays(
+        [*map(pa.array, (at[found], call_id[found], n[hit], bad[hit]))],
+        names=["at", "call_id", "window_calls", "window_failures"])
+    offsets = np.searchsorted(row[found], np.arange(batch.num_rows + 1)).astype(np.int32)
+    return pa.record_batch([batch["cluster_id"], batch["app"], batch["window_start"],
+                            pa.ListArray.from_arrays(pa.array(offsets), bursts)],
+                           names=["cluster_id", "app", "window_start", "bursts"])

@@ -7,6 +7,7 @@ import json
 import os
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetlens.operators import calls as call_ops
@@ -117,6 +118,22 @@ def test_no_burst_state_holds_more_than_two_spans():
     assert state.timeout <= 7_200_001
 
 
+def test_many_burst_windows_are_judged_at_once():
+    from fleetlens.streaming.stateful import judge_windows
+    hour = 3_600_000_000
+    # made-up calls, as (time, id, failed)
+    context = [(hour - 2, 1, True), (hour - 1, 2, True), (hour // 2, 3, False)]
+    judged = [(2 * hour - 2, 5, True), (hour + 5, 4, True), (2 * hour - 1, 6, False)]
+    calls = [[dict(zip(("at", "call_id", "failed"), c)) for c in w] for w in (judged + context, [], context + judged)]
+    batch = pa.record_batch({"cluster_id": pa.array([1, 1, 2]), "app": pa.array(["a", "b", "a"]),
+                             "window_start": pa.array([0, hour, 0], pa.timestamp("us", "UTC")),
+                             "calls": pa.array(calls, pa.list_(pa.struct(
+                                 {"at": pa.int64(), "call_id": pa.int64(), "failed": pa.bool_()})))})
+    found = judge_windows(batch, hour, 4, 0.5)["bursts"].to_pylist()
+    bursts = [(hour + 5, 4, 4, 3), (2 * hour - 2, 5, 4, 4), (2 * hour - 1, 6, 4, 3)]
+    assert [[tuple(b.values()) for b in w] for w in found] == [bursts, [], bursts]
+
+
 def test_probe_alerts_match_batch_outages(spark, scratch):
     tables = data_dir("sf0.01")
     probes = read_table(spark, tables, "probe_results")
