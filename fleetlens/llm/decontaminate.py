@@ -213,5 +213,8 @@ def remove_passages(found: DataFrame, max_words: int = 0, max_share: float = 0.5
         return pa.record_batch([*batch.columns[:-2], pa.array(texts, pa.string())], names=kept_names)
 
     mostly_own = found.filter(hit_words() <= F.lit(max_share) * F.col("n_words"))
-    return map_arrow(mostly_own.select(*kept_names, "spans"), rows,
+    # stored first: a task that both finds and removes passages keeps two Python workers busy,
+    # and executors hold on to the memory of all workers they ever needed at a time
+    stored = materialize(mostly_own.select(*kept_names, "spans"), "passages")
+    return map_arrow(stored, rows,
                      typed(found, kept_names).removesuffix(", "))

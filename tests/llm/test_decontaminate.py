@@ -57,3 +57,9 @@ def test_removal(spark):
     none = bench.limit(0)
     assert find_passages(documents(spark, docs), none).filter("size(spans) > 0").count() == 0
     assert remove_passages(find_passages(documents(spark, [], 1), bench)).count() == 0
+
+
+def test_no_task_finds_and_removes_passages_at_once(spark):
+    found = find_passages(documents(spark, [(1, "a b c")]), spark.createDataFrame([(1, "b c")], "item_id long, text string"))
+    plan = remove_passages(found)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
