@@ -12,6 +12,8 @@ lines, over a line break, or in lines too short to count as paragraphs. All word
 document are therefore also read as one sequence. Short passages of it, which begin where
 the words themselves tell, show where two documents may share text; there, every stretch
 of ``SHARED_WORDS`` words is compared, so that repeats are found in their full length.
+Stretches are compared in blocks first, since most repeats are longer than one; only those
+of different blocks are then compared one by one.
 """
 
 from __future__ import annotations
@@ -98,56 +100,166 @@ def shared_passages(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
 
     def suspects(batch: pa.RecordBatch) -> pa.RecordBatch:
         held = np.frombuffer(sent.value, np.uint8)
-        rows, places, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        rows, places, parts = [], [], []
         for i, text in enumerate(text_bytes(batch["text"])):
             codes = _codes(text)
             starts, found = passages(codes)
             if not found:
                 continue
-            _, kind, often = np.unique(found, return_inverse=True, return_counts=True)
-            starts = starts[test_filter(held, filter_places(found, bits)) | (often[kind] > 1)]
-            near = starts[:, None] - np.arange(SHARED_WORDS - PASSAGE_WORDS + 1)
-            near = np.unique(near[(near >= 0) & (near <= len(codes) - SHARED_WORDS)])
-            rows.append(np.full(len(near), i))
-            places.append(near)
-            keys.append(stretches(codes, SHARED_WORDS)[near])
-        rows = pa.array(np.concatenate(rows))
-        return pa.record_batch([batch["doc_id"].take(rows), batch["hash"].take(rows),
-                                pa.array(np.concatenate(places).astype(np.int32)),
-                                pa.array(np.concatenate(keys).view(np.int64))],
-                               names=["doc_id", "hash", "at", "stretch"])
-
-    def join_up(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row = pc.list_parent_indices(batch["places"]).to_numpy()
-        first_doc, at, first_at = pc.list_flatten(batch["places"]).flatten()
-        at, source = at.to_numpy(), first_doc.fill_null(-1 << 63).to_numpy()
-        unnamed = first_doc.is_null().to_numpy(zero_copy_only=False)
-        order = np.lexsort((at, source, unnamed, row))
-        new = np.zeros(len(order), bool)
-        new[:1] = True
-        for values in (row, source, unnamed):
-            new[1:] |= np.diff(values[order]) != 0
-        new[1:] |= np.diff(at[order]) > 1
-        begin = np.flatnonzero(new)
-        end = at[order[np.append(begin[1:], len(order)) - 1]] + SHARED_WORDS
-        begin = order[begin]
-        return pa.record_batch([batch["doc_id"].take(pa.array(row[begin])), pa.array(at[begin]),
-                                pa.array(end.astype(np.int32)), first_doc.take(pa.array(begin)),
-                                first_at.take(pa.array(begin))],
-                               names=["doc_id", "start", "end", "first_doc", "first_start"])
+            again = test_filter(held, filter_places(found, bits))
+            if len(set(found)) < len(found):
+                again |= _several(np.frombuffer(b"".join(found), np.uint64))
+            near = _stretches_around(starts[again], len(codes))
+            keys = stretches(codes, SHARED_WORDS)[near]
+            begin = block_starts(near, keys)
+            data, cuts = keys.tobytes(), (8 * begin).tolist()
+            parts += [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]
+            places.append(near[begin])
+            rows.append(np.full(len(begin), i))
+        rows, places = (np.concatenate([np.empty(0, np.int64), *x]) for x in (rows, places))
+        rows = pa.array(rows)
+        blocks = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, parts)), np.int64)
+        return pa.record_batch([batch["doc_id"].take(rows), batch["hash"].take(rows), pa.array(places, pa.int32()),
+                                pa.array(blocks), pa.array(parts, pa.binary())],
+                               names=["doc_id", "hash", "at", "block", "text"])
 
     found = materialize(map_arrow(docs.withColumn("hash", F.xxhash64("text")), suspects,
-                                  "doc_id long, hash long, at int, stretch long"), "stretches")
+                                  "doc_id long, hash long, at int, block long, text binary"), "blocks")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at")
-    firsts = materialize(found.groupBy("stretch").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                         .filter("n > 1").select("stretch", "first"), "first-stretches")
-    later = found.join(firsts, "stretch").filter(place != F.col("first"))
-    by_text = later.groupBy("doc_id", "hash").agg(F.collect_set(
-        F.struct(F.col("first.doc_id").alias("first_doc"), "at", F.col("first.at").alias("first_at"))).alias("places"))
-    return map_arrow(by_text.select("doc_id", "places"), join_up,
+    # equal blocks hold equal stretches, so one of each is enough to find where these stand first
+    distinct = materialize(found.groupBy("block").agg(F.min(place).alias("first"), F.count("*").alias("n"),
+                                                      F.first("text").alias("text")), "distinct-blocks")
+    elsewhere = _first_elsewhere(distinct, bits)
+    sized = distinct.select("block", "first", "n", F.expr("int(octet_length(text) div 8)").alias("size"))
+    firsts = materialize(map_arrow(
+        sized.join(elsewhere, "block", "left").filter("n > 1 or others is not null")
+        .select("block", "first", "size", "others"), _first_ranges, "block long, ranges array<struct<"
+        "skip: int, size: int, first_doc: long, first_at: int>>"), "first-places")
+    later = (found.select("doc_id", "hash", "at", "block").join(firsts, "block")
+             .select("doc_id", "hash", "at", F.inline("ranges"))
+             .withColumn("at", F.col("at") + F.col("skip"))
+             .filter(~(F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("at") == F.col("first_at")))))
+    by_text = later.groupBy("doc_id", "hash").agg(
+        F.collect_set(F.struct("first_doc", "at", "first_at", "size")).alias("places"))
+    return map_arrow(by_text.select("doc_id", "places"), _join_up,
                      "doc_id long, start int, end int, first_doc long, first_start int")
 
 
+def _stretches_around(starts: np.ndarray, words: int) -> np.ndarray:
+    """Where the stretches begin that hold a passage from ``starts``, in a document of so many words."""
+    change = np.zeros(words + 1, np.int32)
+    np.add.at(change, np.maximum(starts - (SHARED_WORDS - PASSAGE_WORDS), 0), 1)
+    np.add.at(change, starts + 1, -1)
+    return np.flatnonzero(np.cumsum(change)[:words - SHARED_WORDS + 1])
+
+
+def _several(keys: np.ndarray) -> np.ndarray:
+    """Which keys are there more than once."""
+    _, kind, often = np.unique(keys, return_inverse=True, return_counts=True)
+    return often[kind] > 1
+
+
+def block_starts(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where to cut a document's stretches into blocks: at gaps, and where the words
+    themselves tell, so that copies of a text are cut alike."""
+    cut = (keys ^ keys >> np.uint64(32)) * np.uint64(_FACTOR) >> np.uint64(60) == 0
+    cut[1:] |= np.diff(places) > 1
+    cut[:1] = True
+    return np.flatnonzero(cut)
+
+
+def _repeated_parts(rows: DataFrame, bits: int, kept: str) -> DataFrame:
+    """The 8-byte parts of ``text`` that may stand in it or in other rows again: the first
+    column (``kept`` is its name and type), ``skip`` (parts before this one) and ``part``.
+    Parts that stand nowhere else are mostly left out, so that few have to be exchanged."""
+    split = lambda text: [text[i:i + 8] for i in range(0, len(text), 8)]
+    sent = rows.sparkSession.sparkContext.broadcast(repeated_filter(rows, bits, split))
+    name = kept.split()[0]
+
+    def repeated(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = text_bytes(batch["text"])
+        keys = [k for t in texts for k in split(t)]
+        sizes = np.array([len(t) // 8 for t in texts], np.int64)
+        row = np.repeat(np.arange(len(texts)), sizes)
+        skip = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+        parts = np.frombuffer(b"".join(texts), np.int64)
+        if keys:
+            held = np.frombuffer(sent.value, np.uint8)
+            again = np.flatnonzero(test_filter(held, filter_places(keys, bits)) | _several(parts))
+        else:
+            again = row
+        return pa.record_batch([batch[name].take(pa.array(row[again])), pa.array(skip[again], pa.int32()),
+                                pa.array(parts[again])],
+                               names=[name, "skip", "part"])
+
+    return map_arrow(rows.select(name, "text"), repeated, f"{kept}, skip int, part long")
+
+
+def _first_elsewhere(distinct: DataFrame, bits: int) -> DataFrame:
+    """Per ``block``, those of its stretches that several blocks or places of one hold
+    (``others``), with their first place."""
+    named = distinct.select(F.struct("block", "first").alias("of"), "text")
+    kept = "of struct<block: long, first: struct<unnamed: boolean, doc_id: long, at: int>>"
+    found = materialize(_repeated_parts(named, bits, kept).select("of.*", "skip", F.col("part").alias("stretch")),
+                        "stretches")
+    place = F.struct("first.unnamed", "first.doc_id", (F.col("first.at") + F.col("skip")).alias("at"))
+    firsts = materialize(found.groupBy("stretch").agg(F.min(place).alias("least"), F.count("*").alias("n"))
+                         .filter("n > 1").select("stretch", "least"), "first-stretches")
+    return (found.join(firsts, "stretch").filter(place != F.col("least")).groupBy("block")
+            .agg(F.collect_list(F.struct("skip", "least.doc_id", "least.at")).alias("others")))
+
+
+def _first_ranges(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Per block, ranges of stretches whose first places follow each other too."""
+    size = batch["size"].to_numpy()
+    ends = np.cumsum(size)
+    row = np.repeat(np.arange(len(size)), size)
+    skip = np.arange(len(row)) - (ends - size)[row]
+    _, doc, at = batch["first"].flatten()
+    unnamed = doc.is_null().to_numpy(zero_copy_only=False)[row]
+    doc, at = doc.fill_null(0).to_numpy()[row], at.to_numpy()[row] + skip
+    others = pc.list_flatten(batch["others"])
+    if len(others):
+        other_skip, other_doc, other_at = others.flatten()
+        moved = (ends - size)[pc.list_parent_indices(batch["others"]).to_numpy()] + other_skip.to_numpy()
+        unnamed[moved] = other_doc.is_null().to_numpy(zero_copy_only=False)
+        doc[moved], at[moved] = other_doc.fill_null(0).to_numpy(), other_at.to_numpy()
+    new = np.zeros(len(row), bool)
+    new[:1] = True
+    for values in (row, doc, unnamed, at - skip):
+        new[1:] |= np.diff(values) != 0
+    begin = np.flatnonzero(new)
+    ranges = pa.StructArray.from_arrays(
+        [pa.array(skip[begin], pa.int32()), pa.array(np.diff(np.append(begin, len(row))), pa.int32()),
+         pa.array(doc[begin], pa.int64(), mask=unnamed[begin]), pa.array(at[begin], pa.int32())],
+        names=["skip", "size", "first_doc", "first_at"])
+    offsets = np.searchsorted(row[begin], np.arange(len(size) + 1))
+    return pa.record_batch([batch["block"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ranges)],
+                           names=["block", "ranges"])
+
+
+def _join_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Ranges of one document that meet and have the same first document, as one."""
+    row = pc.list_parent_indices(batch["places"]).to_numpy()
+    first_doc, at, first_at, size = pc.list_flatten(batch["places"]).flatten()
+    at, source = at.to_numpy(), first_doc.fill_null(-1 << 63).to_numpy()
+    after = at + size.to_numpy()
+    unnamed = first_doc.is_null().to_numpy(zero_copy_only=False)
+    order = np.lexsort((at, source, unnamed, row))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for values in (row, source, unnamed):
+        new[1:] |= np.diff(values[order]) != 0
+    new[1:] |= at[order][1:] > after[order][:-1]
+    begin = np.flatnonzero(new)
+    end = after[order[np.append(begin[1:], len(order)) - 1]] + SHARED_WORDS - 1
+    begin = order[begin]
+    return pa.record_batch([batch["doc_id"].take(pa.array(row[begin])), pa.array(at[begin]),
+                            pa.array(end.astype(np.int32)), first_doc.take(pa.array(begin)),
+                            first_at.take(pa.array(begin))],
+                           names=["doc_id", "start", "end", "first_doc", "first_start"])
+
+
 def _signatures(paragraphs: list[list[bytes]], bands: int) -> np.ndarray:
     """One hash per band for every paragraph."""
     parts = [_shingles(words) for words in paragraphs]
@@ -162,7 +274,8 @@ def _signatures(paragraphs: list[list[bytes]], bands: int) -> np.ndarray:
     return out.T
 
 
-def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 20) -> DataFrame:
+def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 20,
+                    bits: int = FILTER_BITS) -> DataFrame:
     """Every paragraph with its group: ``doc_id``, ``line`` (its number in the text),
     ``group_id``, ``first_doc`` and ``first_line`` (the kept paragraph). Rows with
     ``start`` and ``end`` are passages instead, which may run over line breaks; see
@@ -183,18 +296,19 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
         found = [(i, *p) for i, lines in enumerate(texts) for p in _paragraphs(lines, min_words)]
         ids, n = batch["doc_id"].to_pylist(), batch.num_rows
         keys = [_key(words) for _, _, words in found]
-        marks = _signatures([w for _, _, w in found], bands).view(np.int64).tolist() if found else []
+        marks = [m.tobytes() for m in _signatures([w for _, _, w in found], bands)] if found else []
         return pa.record_batch(
             [pa.array([*ids, *(ids[i] for i, *_ in found)], pa.int64()),
              pa.array([*repeat(None, n), *(r[1] for r in found)], pa.int32()),
              pa.array([*repeat(None, n), *keys], pa.int64()),
-             pa.array([*repeat(None, n), *marks], pa.list_(pa.int64()))],
+             pa.array([*repeat(None, n), *marks], pa.binary())],
             names=["doc_id", "line", "para", "bands"])
 
-    places = materialize(map_arrow(docs, sign, "doc_id long, line int, para long, bands array<long>"),
+    places = materialize(map_arrow(docs, sign, "doc_id long, line int, para long, bands binary"),
                          "paragraphs")
-    distinct = places.filter("bands is not null").groupBy("para").agg(F.first("bands").alias("bands"))
-    members = distinct.select("para", F.posexplode("bands").alias("band", "mark"))
+    distinct = materialize(places.filter("bands is not null").groupBy("para").agg(F.first("bands").alias("text")),
+                           "distinct-paragraphs")
+    members = materialize(_repeated_parts(distinct, bits, "para long").toDF("para", "band", "mark"), "members")
     buckets = members.groupBy("band", "mark").agg(F.min("para").alias("leader"), F.count("*").alias("n"))
     met = materialize(members.join(buckets.filter("n > 1"), ["band", "mark"]), "buckets")
 
@@ -229,7 +343,7 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
         "doc_id", "line", "group_id", F.when(own & F.col("line").isNotNull(), F.col("doc_id"))
         .otherwise(F.col("first.doc_id")).alias("first_doc"),
         F.when(own, F.col("line")).otherwise(F.col("first.line")).alias("first_line"))
-    return whole.unionByName(shared_passages(docs), allowMissingColumns=True)
+    return whole.unionByName(shared_passages(docs, bits), allowMissingColumns=True)
 
 
 def _key(words: list[bytes]) -> int:

@@ -118,3 +118,18 @@ def test_sketches_never_rule_out_similar_sets(spark):
     sketches = spark.createDataFrame(rows, "i int, size int, low long, high long, a_size int, a_low long, a_high long")
     kept = {r.i for r in sketches.filter(paragraphs._may_be_similar(0.8)).collect()}
     assert {i for i, t in enumerate(truth) if t} <= kept and len(kept) < 1.3 * sum(truth)
+
+
+def test_copies_are_stored_as_blocks_of_stretches(spark, monkeypatch):
+    stored, store = [], paragraphs.materialize
+
+    def counted(df, name):
+        out = store(df, name)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(paragraphs, "materialize", counted)
+    text = " ".join(f"w{i}" for i in range(2000))
+    found = paragraphs.shared_passages(documents(spark, [(i, text) for i in range(20)]), 1 << 20)
+    assert sorted(map(tuple, found.collect())) == [(i, 0, 2000, 0, 0) for i in range(1, 20)]
+    assert sum(stored) < 20 * (2000 - paragraphs.SHARED_WORDS) / 4
