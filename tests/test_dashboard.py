@@ -77,6 +77,21 @@ def test_result_is_the_same_for_any_arrival(spark, some_days, scratch, expected,
     assert_same_rows(got.collect(), expected, "dashboard")
 
 
+def test_no_record_is_kept_as_stream_state(spark, some_days, scratch):
+    folders = [os.path.join(scratch, t) for t in TABLES]
+    deliver(spark, some_days, folders, 50, 0, 3)
+    queries = dashboard.start_fleet_dashboard(spark, *folders, read_table(spark, some_days, "clusters"),
+                                              os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+    try:
+        take_in(queries)
+        progress = [p for query in queries for p in query.recentProgress]
+        assert sum(p["numInputRows"] for p in progress) > 0
+        assert not any(p["stateOperators"] for p in progress)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_an_earlier_copy_moves_a_record_to_its_own_hour(spark, scratch):
     clusters = spark.createDataFrame([(1, 2, 3), (2, 2, 3)], "cluster_id bigint, cpu_price bigint, mem_price bigint")
     schema = "sample_id long, at string, cluster_id long, duration_s long, ingested string"
