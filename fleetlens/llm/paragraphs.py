@@ -2,7 +2,7 @@
 
 A paragraph is a line of at least ``min_words`` words. Equal paragraphs are
 joined first. Of the others, those whose signatures agree in a band are compared
-exactly: first with one representative of the band's bucket, then, if nothing
+exactly: first with the most central one of the band's bucket, then, if nothing
 connects them with it, with those of the bucket that a short sketch of their words does
 not rule out. Similar paragraphs form groups over any
 number of steps, and only the first paragraph of a group is kept.
@@ -309,8 +309,7 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     distinct = materialize(places.filter("bands is not null").groupBy("para").agg(F.first("bands").alias("text")),
                            "distinct-paragraphs")
     members = materialize(_repeated_parts(distinct, bits, "para long").toDF("para", "band", "mark"), "members")
-    buckets = members.groupBy("band", "mark").agg(F.min("para").alias("leader"), F.count("*").alias("n"))
-    met = materialize(members.join(buckets.filter("n > 1"), ["band", "mark"]), "buckets")
+    met = _with_leaders(members)
 
     texts = _shingle_sets(docs, met.select("para").distinct(), min_words)
     pairs = met.filter("para != leader").select(F.col("para").alias("a"), F.col("leader").alias("b"))
@@ -327,7 +326,9 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     apart = rooted.filter("root != leader_root").select(
         "band", "mark", *(F.col(c).alias(f"a_{c}") for c in ("para", "root", *_SKETCH)))
     rest = (apart.join(rooted.filter("para != leader"), ["band", "mark"])
-            .filter((F.col("root") != F.col("a_root")) & _may_be_similar(similarity))
+            .filter((F.col("root") != F.col("a_root")) & _may_be_similar(similarity)
+                    # two that are both apart meet twice
+                    & ((F.col("root") == F.col("leader_root")) | (F.col("para") < F.col("a_para"))))
             .select(F.greatest("a_para", "para").alias("a"), F.least("a_para", "para").alias("b")))
     roots = components(known.toDF("a", "b").unionByName(_similar(rest, texts, similarity)))
 
@@ -346,6 +347,19 @@ def near_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 2
     return whole.unionByName(shared_passages(docs, bits), allowMissingColumns=True)
 
 
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Members of buckets of several paragraphs, each with its bucket's ``leader``: the one
+    that meets most others in all of its bands. Edited copies of a text are more like the
+    text than like each other, so it leaves the fewest to be compared with one another."""
+    bucket = ["band", "mark"]
+    met = materialize(members.join(members.groupBy(bucket).agg(F.count("*").alias("n")).filter("n > 1"), bucket),
+                      "met")
+    company = met.groupBy("para").agg(F.sum("n").alias("company"))
+    leaders = met.join(company, "para").groupBy(bucket).agg(
+        F.max(F.struct("company", "para")).alias("most")).select(*bucket, F.col("most.para").alias("leader"))
+    return materialize(met.drop("n").join(leaders, bucket), "buckets")
+
+
 def _key(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words)) - 2 ** 63
 

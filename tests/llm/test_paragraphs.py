@@ -133,3 +133,18 @@ def test_copies_are_stored_as_blocks_of_stretches(spark, monkeypatch):
     found = paragraphs.shared_passages(documents(spark, [(i, text) for i in range(20)]), 1 << 20)
     assert sorted(map(tuple, found.collect())) == [(i, 0, 2000, 0, 0) for i in range(1, 20)]
     assert sum(stored) < 20 * (2000 - paragraphs.SHARED_WORDS) / 4
+
+
+def test_edited_copies_are_compared_with_their_original_only(spark, monkeypatch):
+    text = [f"word{i}" for i in range(60)]
+    edited = [[*text[:i], f"edit{i}", *text[i + 1:]] for i in range(5, 55)]  # 0.84 like the text, not like each other
+    compared, similar = [], paragraphs._similar
+
+    def counted(pairs, *args):
+        compared.append(pairs.distinct().count())
+        return similar(pairs, *args)
+
+    monkeypatch.setattr(paragraphs, "_similar", counted)
+    found = paragraphs.near_paragraphs(documents(spark, [*enumerate(" ".join(w) for w in [*edited, text])]))
+    assert {r.first_doc for r in found.filter("line is not null").collect()} == {0}
+    assert sum(compared) < 3 * len(edited) and compared[1] == 0
