@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import map_arrow, materialize, pick, small_batches, text_bytes, typed
+from fleetlens.llm.frames import (brief_shuffles, map_arrow, materialize, pick, small_batches, text_bytes,
+                                   typed)
 from fleetlens.session import ship_package
 
 #: Bits of each filter. With many more lines than an eighth of them, more lines
@@ -103,7 +104,9 @@ def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS,
             lambda table: merge(table.select(["segment", "task", "once", "twice"])), schema)
     out = np.zeros(max(bits // 8, _SEGMENT), np.uint8)
     unpack = zstandard.ZstdDecompressor().decompress
-    for row in parts.select("segment", "twice").collect():
+    with brief_shuffles(docs.sparkSession):
+        merged = parts.select("segment", "twice").collect()
+    for row in merged:
         out[row.segment * _SEGMENT:(row.segment + 1) * _SEGMENT] = np.frombuffer(
             unpack(bytes(row.twice)), np.uint8)
     return out[:bits // 8].tobytes()
