@@ -8,6 +8,7 @@ filter knows can be repeats; they alone are shuffled and counted exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,8 +54,10 @@ def _set(held: np.ndarray, places: np.ndarray) -> None:
 
 
 def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS,
-                    keys_of: Callable[[bytes], Iterable[bytes]] = line_keys) -> bytes:
+                    keys_of: Callable[[list[bytes]], Iterable[Iterable[bytes]]] = partial(map, line_keys)
+                    ) -> bytes:
     """A Bloom filter of all keys, by default of lines, that two or more documents hold.
+    ``keys_of`` gives the keys of each of some texts.
 
     Tasks fill both filters from their own documents. Merging two pairs marks as
     repeated what either knows as such and what both have seen.
@@ -65,10 +68,10 @@ def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS,
     def fill(batches):
         once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in small_batches(batches):
-            keys = [k for t in text_bytes(batch["text"]) for k in set(keys_of(t)) if k]
+            keys = [k for found in keys_of(text_bytes(batch["text"])) for k in set(found) if k]
             if keys:
-                order = sorted(keys)
-                inside = [a for a, b in zip(order, order[1:]) if a == b]
+                seen: set[bytes] = set()
+                inside = [k for k in keys if k in seen or seen.add(k)]
                 places = filter_places(keys, bits)
                 _set(twice, places[test_filter(once, places)])
                 if inside:

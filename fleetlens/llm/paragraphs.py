@@ -19,6 +19,8 @@ of different blocks are then compared one by one.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import lru_cache, partial
 from itertools import repeat
 
 import numpy as np
@@ -28,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import map_arrow, materialize, pick, text_bytes
+from fleetlens.llm.frames import map_arrow, materialize, pick, portions, text_bytes
 from fleetlens.llm.graph import components
 from fleetlens.llm.lines import filter_places, repeated_filter, test_filter
 from fleetlens.llm.suffixes import least_places
@@ -42,6 +44,8 @@ PASSAGE_WORDS = 20
 #: stretches be compared but changes no result.
 FILTER_BITS = 1 << 28
 _FACTOR = 0x9E3779B97F4A7C15
+_LETTERS = 1 << 17  # bytes whose words are hashed together
+_IN_WORD = bytes(not bytes([b]).isspace() for b in range(256))
 
 
 def bands_for(similarity: float, recall: float = 0.998, rows: int = _ROWS) -> int:
@@ -62,29 +66,61 @@ def _shingles(words: list[bytes]) -> list[bytes]:
     return [*map(b" ".join, zip(*(words[i:] for i in range(SHINGLE))))]
 
 
-def _codes(text: bytes) -> np.ndarray:
-    words = text.lower().split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+@lru_cache(2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a factor, and those of its inverse."""
+    return tuple(np.cumprod(np.full(n, f, np.uint64)) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
 
 
-def stretches(codes: np.ndarray, words: int) -> np.ndarray:
-    """One hash for every ``words`` codes in a row."""
-    if len(codes) < words:
-        return np.empty(0, np.uint64)
-    powers = lambda base: np.cumprod(np.full(len(codes), base, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers(_FACTOR))])
-    return (sums[words:] - sums[:-words]) * powers(pow(_FACTOR, -1, 1 << 64))[:len(codes) - words + 1]
+def stretches(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the codes from each start to before its end, wherever they stand."""
+    powers, inverse = _powers(1 << len(codes).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers[:len(codes)])])
+    return (sums[ends] - sums[starts]) * inverse[starts]
 
 
-def passages(codes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Where the passages of a document begin, and their keys: at the least hash of three
-    words among all places from which a shared stretch could hold a whole passage."""
+def _codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of the texts, and for each text where its words end."""
+    joined = b"\n".join(texts).lower()
+    inside = np.frombuffer(joined.translate(_IN_WORD), np.uint8)
+    starts, ends = np.flatnonzero(np.diff(inside, prepend=0, append=0)).reshape(-1, 2).T
+    letters, codes, i = np.frombuffer(joined, np.uint8), np.empty(len(starts), np.uint64), 0
+    while i < len(starts):  # a long text by parts, since letters take eight bytes each here
+        begin = starts[i]
+        j = max(i + 1, int(np.searchsorted(ends, begin + _LETTERS)))
+        part = letters[begin:ends[j - 1]].astype(np.uint64) + np.uint64(1)
+        codes[i:j] = stretches(part, starts[i:j] - begin, ends[i:j] - begin)
+        i = j
+    codes = (codes ^ codes >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return codes ^ codes >> np.uint64(29), np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+
+
+def _whole(ends: np.ndarray) -> np.ndarray:
+    """At which words of texts, which end at ``ends``, a stretch begins that does not leave its text."""
+    left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(ends[-1])
+    return left >= SHARED_WORDS
+
+
+def passages(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Where the passages of texts begin, and their keys: at the least hash of three words
+    among all places from which a shared stretch could hold a whole passage."""
     if len(codes) < SHARED_WORDS:
         return np.empty(0, np.int64), []
     near = (codes[:-2] * np.uint64(3) + codes[1:-1]) * np.uint64(5) + codes[2:]
     near = (near ^ near >> np.uint64(31)) * np.uint64(_FACTOR)
-    starts = least_places(near[:len(codes) - PASSAGE_WORDS + 1], SHARED_WORDS - PASSAGE_WORDS + 1)
-    return starts, [k.tobytes() for k in stretches(codes, PASSAGE_WORDS)[starts]]
+    starts = least_places(near[:len(codes) - PASSAGE_WORDS + 1], SHARED_WORDS - PASSAGE_WORDS + 1,
+                          _whole(ends)[:len(codes) - SHARED_WORDS + 1])
+    data = stretches(codes, starts, starts + PASSAGE_WORDS).tobytes()
+    return starts, [data[i:i + 8] for i in range(0, len(data), 8)]
+
+
+def _passage_keys(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The keys of every text's passages."""
+    for _, part in portions(texts):
+        codes, ends = _codes(part)
+        starts, keys = passages(codes, ends)
+        cuts = np.searchsorted(starts, ends).tolist()
+        yield from (keys[a:b] for a, b in zip([0, *cuts], cuts))
 
 
 def shared_passages(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
@@ -96,26 +132,25 @@ def shared_passages(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """
     docs = pick(docs, "doc_id", "text")
     sent = docs.sparkSession.sparkContext.broadcast(
-        repeated_filter(docs, bits, lambda text: passages(_codes(text))[1]))
+        repeated_filter(docs, bits, _passage_keys))
 
     def suspects(batch: pa.RecordBatch) -> pa.RecordBatch:
         held = np.frombuffer(sent.value, np.uint8)
         rows, places, parts = [], [], []
-        for i, text in enumerate(text_bytes(batch["text"])):
-            codes = _codes(text)
-            starts, found = passages(codes)
+        for first, texts in portions(text_bytes(batch["text"])):
+            codes, ends = _codes(texts)
+            starts, found = passages(codes, ends)
             if not found:
                 continue
-            again = test_filter(held, filter_places(found, bits))
-            if len(set(found)) < len(found):
-                again |= _several(np.frombuffer(b"".join(found), np.uint64))
-            near = _stretches_around(starts[again], len(codes))
-            keys = stretches(codes, SHARED_WORDS)[near]
+            again = test_filter(held, filter_places(found, bits)) | _several(np.frombuffer(b"".join(found), np.uint64))
+            near = _stretches_around(starts[again], ends)
+            keys = stretches(codes, near, near + SHARED_WORDS)
             begin = block_starts(near, keys)
             data, cuts = keys.tobytes(), (8 * begin).tolist()
             parts += [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]
-            places.append(near[begin])
-            rows.append(np.full(len(begin), i))
+            row = np.searchsorted(ends, near[begin], "right")
+            places.append(near[begin] - np.append(0, ends)[row])
+            rows.append(first + row)
         rows, places = (np.concatenate([np.empty(0, np.int64), *x]) for x in (rows, places))
         rows = pa.array(rows)
         blocks = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, parts)), np.int64)
@@ -145,12 +180,13 @@ def shared_passages(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
                      "doc_id long, start int, end int, first_doc long, first_start int")
 
 
-def _stretches_around(starts: np.ndarray, words: int) -> np.ndarray:
-    """Where the stretches begin that hold a passage from ``starts``, in a document of so many words."""
-    change = np.zeros(words + 1, np.int32)
-    np.add.at(change, np.maximum(starts - (SHARED_WORDS - PASSAGE_WORDS), 0), 1)
+def _stretches_around(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the stretches begin that hold a passage from ``starts``, in texts whose words end at ``ends``."""
+    change = np.zeros(ends[-1] + 1, np.int32)
+    begins = np.append(0, ends)[np.searchsorted(ends, starts, "right")]
+    np.add.at(change, np.maximum(starts - (SHARED_WORDS - PASSAGE_WORDS), begins), 1)
     np.add.at(change, starts + 1, -1)
-    return np.flatnonzero(np.cumsum(change)[:words - SHARED_WORDS + 1])
+    return np.flatnonzero((np.cumsum(change)[:-1] > 0) & _whole(ends))
 
 
 def _several(keys: np.ndarray) -> np.ndarray:
@@ -173,7 +209,7 @@ def _repeated_parts(rows: DataFrame, bits: int, kept: str) -> DataFrame:
     column (``kept`` is its name and type), ``skip`` (parts before this one) and ``part``.
     Parts that stand nowhere else are mostly left out, so that few have to be exchanged."""
     split = lambda text: [text[i:i + 8] for i in range(0, len(text), 8)]
-    sent = rows.sparkSession.sparkContext.broadcast(repeated_filter(rows, bits, split))
+    sent = rows.sparkSession.sparkContext.broadcast(repeated_filter(rows, bits, partial(map, split)))
     name = kept.split()[0]
 
     def repeated(batch: pa.RecordBatch) -> pa.RecordBatch:

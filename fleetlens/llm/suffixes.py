@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import map_arrow, materialize, pick, small_batches, text_bytes
+from fleetlens.llm.frames import map_arrow, materialize, pick, portions, small_batches, text_bytes
 from fleetlens.llm.lines import filter_places, repeated_filter, test_filter
 from fleetlens.session import ship_package
 
@@ -51,32 +51,50 @@ def anchors(text: bytes) -> list[tuple[int, int, int]]:
     are chosen by the string alone. Where these bytes recur within the string, as in
     text with a short period, one anchor stands for as many strings as it can.
     """
-    if len(text) < LENGTH:
-        return []
-    n = len(text) - GRAM + 1
-    words = np.ndarray((n + 8,), "<u8", text, 0, (1,))
+    return [*zip(*(found.tolist() for found in _anchors_of([text])[1:4]))]
+
+
+def _anchors_of(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as one, what :func:`anchors` finds in each of them as places in that, and
+    where each text ends."""
+    joined, ends = b"".join(texts), np.cumsum([*map(len, texts)])
+    left = np.repeat(ends, [*map(len, texts)]) - np.arange(len(joined))
+    starts = np.flatnonzero(left >= LENGTH)
+    if not len(starts):
+        return joined, starts, starts, starts, ends
+    n = len(joined) - GRAM + 1
+    words = np.ndarray((n + 8,), "<u8", joined, 0, (1,))
     code = words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
     code = (code ^ code >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
     ranked = code >> np.uint64(32) << np.uint64(32) | np.arange(n, dtype=np.uint64)
-    chosen = (_sliding(ranked, np.minimum, _REACH + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    chosen = (_sliding(ranked, np.minimum, _REACH + 1)[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     last = np.append(np.flatnonzero(np.diff(chosen)), len(chosen) - 1)
-    places = chosen[last]
-    found = zip(places.tolist(), [0, *(last[:-1] + 1).tolist()], last.tolist())
-    if not (code[places[1:]] == code[places[:-1]]).any():
-        return [*found]
-    out: list[tuple[int, int, int]] = []
-    for at, start, end in found:
-        before, begin, _ = out[-1] if out else (at, -len(text), 0)
-        if at - begin <= _REACH and text[at:at + GRAM] == text[before:before + GRAM]:
-            out[-1] = at, begin, end
-        else:
-            out.append((at, start, end))
-    return out
+    places, end = chosen[last], starts[last]
+    begin = starts[np.append(0, last[:-1] + 1)]
+    stays = np.ones(len(places), bool)
+    for i in (np.flatnonzero(code[places[1:]] == code[places[:-1]]) + 1).tolist():
+        at, before = places[i], places[i - 1]
+        if at - begin[i - 1] <= _REACH and joined[at:at + GRAM] == joined[before:before + GRAM]:
+            begin[i], stays[i - 1] = begin[i - 1], False
+    return joined, places[stays], begin[stays], end[stays], ends
+
+
+def _grams_at(text: bytes, places: np.ndarray) -> list[bytes]:
+    return np.ndarray((max(len(text) - GRAM + 1, 0),), f"V{GRAM}", text, 0, (1,))[places].tolist()
+
 
+def _gram_keys(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The first bytes of every text's suffixes."""
+    for _, part in portions(texts):
+        joined, places, _, _, ends = _anchors_of(part)
+        grams, cuts = _grams_at(joined, places), np.searchsorted(places, ends).tolist()
+        yield from (grams[a:b] for a, b in zip([0, *cuts], cuts))
 
-def least_places(code: np.ndarray, width: int) -> np.ndarray:
-    """Places whose code is the least of some ``width`` neighbours in a row."""
-    least = _sliding(code, np.minimum, width)
+
+def least_places(code: np.ndarray, width: int, counts: np.ndarray) -> np.ndarray:
+    """Places whose code is the least of some ``width`` neighbours in a row. Only rows of
+    neighbours count that begin where ``counts`` is true."""
+    least = np.where(counts, _sliding(code, np.minimum, width), np.uint64(0))
     pad = np.zeros(width - 1, np.uint64)
     return np.flatnonzero(_sliding(np.concatenate([pad, least, pad]), np.maximum, width) == code)
 
@@ -91,10 +109,6 @@ def _sliding(values: np.ndarray, best, width: int) -> np.ndarray:
     return values
 
 
-def _grams(text: bytes) -> list[bytes]:
-    return [text[p:p + GRAM] for p, _, _ in anchors(text)]
-
-
 def front_code(suffixes: list[bytes]) -> tuple[bytes, list[bytes]]:
     """For each sorted suffix the bytes shared with the one before, and the rest."""
     shared, rest, before = bytearray(), [], b""
@@ -205,7 +219,7 @@ def _earlier(group: list[tuple[bytes, bytes, int, int, int]]) -> Iterator[tuple[
 def common_anchors(docs: DataFrame) -> set[bytes]:
     """The first ``GRAM`` bytes of suffixes of which there are about ``GROUP_ROWS`` or more."""
     def grams(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [g for text in text_bytes(batch["text"]) for g in _grams(text)]
+        found = [g for grams in _gram_keys(text_bytes(batch["text"])) for g in grams]
         return pa.record_batch([pa.array(found, pa.binary())], names=["gram"])
 
     sample = docs.select("text").filter(F.rand(7) < SAMPLED)
@@ -241,7 +255,7 @@ def _common_ranges(places: DataFrame) -> DataFrame:
 def _ranges(docs: DataFrame, bits: int) -> DataFrame:
     """For rows (``id``, ``hash``, ``text``) the sorted ``ranges`` of bytes to remove,
     packed as numbers, of every ``id`` and ``hash`` that has any."""
-    sent = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, bits, _grams))
+    sent = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, bits, _gram_keys))
     common = common_anchors(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
@@ -263,16 +277,21 @@ def _ranges(docs: DataFrame, bits: int) -> DataFrame:
     def runs(batches):
         held, rows = np.frombuffer(sent.value, np.uint8), []
         for batch in small_batches(batches, 50):
-            for doc, code, text in zip(batch["id"].to_pylist(), batch["hash"].to_pylist(),
-                                       text_bytes(batch["text"])):
-                every = anchors(text)
-                for i in range(0, len(every), _RUN_ROWS):
-                    places = every[i:i + _RUN_ROWS]
-                    known = filter_places([text[p:p + GRAM] for p, _, _ in places], bits)
-                    hits = test_filter(held, known).tolist()
-                    for (p, start, end), spot, hit in zip(places, known[:, 0].tolist(), hits):
-                        if hit and text[p:p + GRAM] not in common:
-                            rows.append((text[p:end + LENGTH], text[start:p], doc, code, p, spot))
+            ids, codes = batch["id"].to_pylist(), batch["hash"].to_pylist()
+            for first, texts in portions(text_bytes(batch["text"])):
+                joined, *every, ends = _anchors_of(texts)
+                text_starts = [0, *ends.tolist()]
+                for i in range(0, len(every[0]), _RUN_ROWS):
+                    places, begins, lasts = (x[i:i + _RUN_ROWS] for x in every)
+                    grams = _grams_at(joined, places)
+                    known = filter_places(grams, bits)
+                    hits = np.flatnonzero(test_filter(held, known))
+                    of = np.searchsorted(ends, places[hits], "right")
+                    for hit, text, p, start, end, spot in zip(*(x.tolist() for x in (
+                            hits, of, places[hits], begins[hits], lasts[hits], known[hits, 0]))):
+                        if grams[hit] not in common:
+                            rows.append((joined[p:end + LENGTH], joined[start:p], ids[first + text],
+                                         codes[first + text], p - text_starts[text], spot))
                     if len(rows) >= _RUN_ROWS:
                         yield from send(rows)
                         rows = []

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from fleetlens.llm import paragraphs
+from fleetlens.llm import frames, paragraphs
 from tests.llm.helpers import ODD_TEXTS, documents
 
 
@@ -148,3 +148,29 @@ def test_edited_copies_are_compared_with_their_original_only(spark, monkeypatch)
     found = paragraphs.near_paragraphs(documents(spark, [*enumerate(" ".join(w) for w in [*edited, text])]))
     assert {r.first_doc for r in found.filter("line is not null").collect()} == {0}
     assert sum(compared) < 3 * len(edited) and compared[1] == 0
+
+
+def test_words_of_many_texts_are_hashed_together(monkeypatch):
+    rng = random.Random(3)
+    texts = [b"", b" \t\n", b"One  two\vONE\0 one", b"x " * 60, b"y" * 5000 + b" z",
+             *(b" ".join(rng.choices([b"a", b"bc", b"\xc3\xa9", b"D"], k=k)) for k in (49, 50, 51, 400))]
+    codes, ends = paragraphs._codes(texts)
+    words = [w for t in texts for w in t.lower().split()]
+    assert ends.tolist() == np.cumsum([len(t.split()) for t in texts]).tolist()
+    assert len({*zip(words, codes.tolist())}) == len({*words}) == len({*codes.tolist()})
+    calls, hashed = [], paragraphs._codes
+    monkeypatch.setattr(paragraphs, "_codes", lambda part: calls.append(len(part)) or hashed(part))
+    together = [*paragraphs._passage_keys(texts)]
+    assert calls == [len(texts)]
+    assert together == [k for t in texts for k in paragraphs._passage_keys([t])]
+    monkeypatch.setattr(paragraphs, "_LETTERS", 100)
+    monkeypatch.setattr(frames, "PORTION_BYTES", 100)
+    assert together == [*paragraphs._passage_keys(texts)]
+
+
+def test_parts_that_rows_of_several_tasks_hold_are_found(spark):
+    texts = [(i, b"own%05d" % i + b"shared01" + b"last%04d" % i) for i in range(6)]
+    rows = spark.createDataFrame(texts, "id long, text binary").repartition(6, "id")
+    found = paragraphs._repeated_parts(rows, 1 << 20, "id long").collect()
+    shared = int(np.frombuffer(b"shared01", np.int64)[0])
+    assert sorted(map(tuple, found)) == [(i, 1, shared) for i in range(6)]
